@@ -58,15 +58,17 @@ def tokenize(c: Column, latin_only: bool = False) -> Column:
 def filter_tokens(tokens: Column, stop_words: Sequence[str] = (), min_len: int = 3) -> Column:
     """Keep tokens of at least ``min_len`` characters that are not stop words.
 
-    The stop words become one array literal, evaluated in the JVM with no
-    shuffle or Python worker; callers bound its size (see ``operators.text``).
+    The stop words become one ``IN`` list, which the optimizer turns into a
+    hash-set lookup evaluated in the JVM: no shuffle, no Python worker, and
+    no linear scan of the list per token.  Callers bound the list's size
+    (see ``operators.text.word_list``).
     """
-    stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))]) if stop_words else None
+    stops = sorted(set(stop_words))
 
     def keep(t: Column) -> Column:
         ok = F.length(t) >= min_len
-        if stops is not None:
-            ok = ok & ~F.array_contains(stops, t)
+        if stops:
+            ok = ok & ~t.isin(stops)
         return ok
 
     return F.filter(tokens, keep)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import col
 from sparkscrub.functions.text import clean_text_column, prepared_tokens
+from sparkscrub.operators.relational import join_null_safe
 
 # Word lists become literals in the plan; beyond this size they are refused.
 MAX_LEXICON_ROWS = 1_000_000
@@ -27,17 +28,50 @@ def word_list(df: DataFrame, column: str, limit: int = MAX_LEXICON_ROWS) -> list
     return sorted(r["w"] for r in words.collect())
 
 
+def _per_distinct_text(
+    df: DataFrame, column: str, make, texts: DataFrame | None, name: str
+) -> DataFrame:
+    """Evaluate ``make(text)`` once per distinct text and join it back.
+
+    Descriptive columns repeat the same few texts on many rows, so the
+    regular expressions run once per distinct text instead of once per row.
+    The distinct texts come from a partial aggregate; the join back is
+    broadcast by adaptive execution when the distinct set turns out small
+    and a sort-merge join otherwise.  ``texts`` may name another DataFrame
+    holding every text of ``df`` (a cheaper upstream scan, say).
+    """
+    source = df if texts is None else texts
+    lookup = source.select(col(column)).distinct().withColumn(name, make(col(column)))
+    return join_null_safe(df, lookup, [column], "left")
+
+
 def clean_text(
     df: DataFrame,
     cols: Sequence[str],
     stop_words: Sequence[str] = (),
     null_as: str | None = None,
     latin_only: bool = False,
+    distinct: bool = False,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
-    """Clean each text column in place: one projection, no shuffle."""
-    return df.withColumns(
-        {c: clean_text_column(col(c), stop_words, latin_only, null_as) for c in cols}
-    )
+    """Clean each text column in place.
+
+    By default this is one projection with no shuffle.  With ``distinct``
+    each distinct text is cleaned once and joined back, which pays off for
+    columns that repeat a small set of texts.
+    """
+    if not distinct:
+        return df.withColumns(
+            {c: clean_text_column(col(c), stop_words, latin_only, null_as) for c in cols}
+        )
+    out = df
+    for c in cols:
+        def make(x, c=c):
+            return clean_text_column(x, stop_words, latin_only, null_as)
+
+        out = _per_distinct_text(out, c, make, texts.select(col(c)) if texts is not None else None, "__clean")
+        out = out.withColumn(c, F.col("__clean")).drop("__clean")
+    return out
 
 
 def text_tokens(
@@ -46,9 +80,18 @@ def text_tokens(
     stop_words: Sequence[str] = (),
     latin_only: bool = False,
     name: str = "tokens",
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add the filtered token list of ``column`` (null text gives null)."""
-    return df.withColumn(name, prepared_tokens(col(column), stop_words, latin_only))
+    """Add the filtered token list of ``column`` (null text gives null).
+
+    ``distinct`` tokenises each distinct text once and joins the lists back.
+    """
+    def make(x):
+        return prepared_tokens(x, stop_words, latin_only)
+
+    if not distinct:
+        return df.withColumn(name, make(col(column)))
+    return _per_distinct_text(df, column, make, None, name)
 
 
 def lexicon_map(df: DataFrame, kind: str, limit: int = MAX_LEXICON_ROWS) -> dict[str, str]:
@@ -88,21 +131,27 @@ def normalize_tokens(df: DataFrame, column: str, lexicon: DataFrame, steps: Sequ
     return df.withColumn(column, out)
 
 
-def token_counts(df: DataFrame, column: str) -> DataFrame:
+def token_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Per distinct token: total occurrences and number of rows containing it.
 
-    One explode of tagged entries -- every token once as an occurrence and
-    each row's distinct tokens once as a row hit -- and one partial aggregate,
-    so frequent tokens are combined map-side.
+    ``weight`` names a column giving how many input rows each row stands for
+    (rows collapsed to their distinct text, say).  One explode of tagged
+    entries -- every token once as an occurrence and each row's distinct
+    tokens once as a row hit -- and one partial aggregate, so frequent
+    tokens are combined map-side.
     """
     tokens = col(column)
+    w = F.lit(1).cast("long") if weight is None else col(weight).cast("long")
     tagged = F.concat(
         F.transform(tokens, lambda t: F.struct(t.alias("t"), F.lit(1).alias("o"), F.lit(0).alias("r"))),
         F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("t"), F.lit(0).alias("o"), F.lit(1).alias("r"))),
     )
     return (
         df.where(tokens.isNotNull())
-        .select(F.explode(tagged).alias("e"))
+        .select(F.explode(tagged).alias("e"), w.alias("__w"))
         .groupBy(F.col("e.t").alias("token"))
-        .agg(F.sum("e.o").cast("long").alias("occurrences"), F.sum("e.r").cast("long").alias("rows"))
+        .agg(
+            F.sum(F.col("e.o") * F.col("__w")).cast("long").alias("occurrences"),
+            F.sum(F.col("e.r") * F.col("__w")).cast("long").alias("rows"),
+        )
     )

@@ -16,6 +16,7 @@ from sparkscrub.operators.aggregates import box_stats, group_mean, group_median
 from sparkscrub.operators.duplicates import distinct_rows, drop_all_duplicates, duplicate_rows
 from sparkscrub.operators.impute import impute
 from sparkscrub.operators.knn import knn_scores
+from sparkscrub.operators.records import impute_then_resolve
 from sparkscrub.operators.outliers import drop_knn_outliers, keep_z_inliers
 from sparkscrub.operators.relational import exclude_values, join_null_safe, keep_groups
 from sparkscrub.operators.resolve import resolve_duplicates
@@ -73,13 +74,13 @@ def ingest_indicator_rows(spark: SparkSession, table_dir: str) -> DataFrame:
 def clean_indicator_text(spark: SparkSession, table_dir: str) -> DataFrame:
     """Source and methods prepared for search; all other columns unchanged."""
     df = indicator_rows(spark, table_dir).drop("reported_at")
-    return clean_text(df, TEXT_COLUMNS, stop_words(spark, table_dir))
+    return clean_text(df, TEXT_COLUMNS, stop_words(spark, table_dir), distinct=True)
 
 
 def clean_indicator_text_nan_compat(spark: SparkSession, table_dir: str) -> DataFrame:
     """As ``clean_indicator_text``, with missing text first written as 'nan'."""
     df = indicator_rows(spark, table_dir).drop("reported_at")
-    return clean_text(df, TEXT_COLUMNS, stop_words(spark, table_dir), null_as="nan")
+    return clean_text(df, TEXT_COLUMNS, stop_words(spark, table_dir), null_as="nan", distinct=True)
 
 
 def impute_indicator_values(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -166,12 +167,14 @@ def indicator_conflict_report(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def indicator_text_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = text_tokens(indicator_rows(spark, table_dir), "source", stop_words(spark, table_dir))
+    df = text_tokens(indicator_rows(spark, table_dir), "source", stop_words(spark, table_dir), distinct=True)
     return df.select("place", "indicator", "tokens")
 
 
 def indicator_text_tokens_latin(spark: SparkSession, table_dir: str) -> DataFrame:
-    df = text_tokens(indicator_rows(spark, table_dir), "source", stop_words(spark, table_dir), latin_only=True)
+    df = text_tokens(
+        indicator_rows(spark, table_dir), "source", stop_words(spark, table_dir), latin_only=True, distinct=True
+    )
     return df.select("place", "indicator", "tokens")
 
 
@@ -181,7 +184,10 @@ def normalize_indicator_tokens(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def source_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return token_counts(indicator_text_tokens(spark, table_dir), "tokens")
+    """Token counts over all rows, from each distinct source text weighted by its rows."""
+    texts = indicator_rows(spark, table_dir).groupBy("source").agg(F.count(F.lit(1)).alias("__rows"))
+    tokens = text_tokens(texts, "source", stop_words(spark, table_dir))
+    return token_counts(tokens, "tokens", weight="__rows")
 
 
 # --- the cleaning job and its two branches --------------------------------
@@ -194,14 +200,15 @@ def clean_indicators(raw: DataFrame, stops: list[str]) -> DataFrame:
     resolution, restriction.  Text cleaning is a per-row map of columns that
     imputation and resolution only carry (or null, and clean(null) is null),
     so it is applied last, to the surviving rows only; the result is the
-    same.  The restriction stays after resolution: the rows it removes still
-    feed the medians and the conflict pool.
+    same.  Each distinct raw text is cleaned once and joined to the
+    survivors.  Imputation and resolution are decided together on the
+    distinct key-value pairs (``impute_then_resolve``).  The restriction stays after resolution: the rows it removes
+    still feed the medians and the conflict pool.
     """
     df = merge_labels(raw.drop("reported_at"))
-    df = impute(df, "value", K4, "median")
-    df = resolve_duplicates(df, K6, "value")
+    df = impute_then_resolve(df, K6, K4, "value", "median")
     df = restrict_to_studied(df)
-    return clean_text(df, TEXT_COLUMNS, stops).select(*CLEANED_COLUMNS)
+    return clean_text(df, TEXT_COLUMNS, stops, distinct=True, texts=raw).select(*CLEANED_COLUMNS)
 
 
 def clean_city_indicators(spark: SparkSession, table_dir: str) -> DataFrame:
