@@ -198,3 +198,17 @@ def run_hospital_job(spark: SparkSession, table_dir: str, out_dir: str) -> dict[
         paths[name] = f"{out_dir}/{name}"
         df.write.parquet(paths[name])
     return paths
+
+
+def hospital_measure_repair_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged sheet with missing and negative measure cells predicted by regression.
+
+    Negative cells count as missing.  Each measure is predicted from the
+    provider's other measures and its state by a linear model fitted on the
+    providers where that measure is known; known cells are kept.
+    """
+    from sparkscrub.operators.models import fit_measure_regressions, predict_measures
+
+    wide = nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
+    fitted = fit_measure_regressions(wide, HOSPITAL_MEASURES)
+    return predict_measures(wide, fitted, HOSPITAL_MEASURES)

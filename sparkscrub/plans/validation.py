@@ -133,3 +133,92 @@ def flight_majority_accuracy(spark: SparkSession, table_dir: str) -> DataFrame:
     ).withColumn(
         "accuracy", F.try_divide(F.col("matched").cast("double"), F.col("proposed").cast("double"))
     )
+
+
+def canonical_cells(reports: DataFrame) -> DataFrame:
+    """Reported cells with each value in canonical form (see ``functions.flights``)."""
+    from sparkscrub.functions.flights import canonical_value
+
+    cells = reported_cells(reports)
+    return cells.withColumn("value", canonical_value(F.col("attribute"), F.col("value")))
+
+
+def flight_truth_discovery(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Estimated true value per flight and attribute, from source agreement alone.
+
+    The ground truth is not used to estimate; it is joined afterwards so each
+    estimate carries ``truth`` and ``matches_truth`` (null where no truth is
+    known) for evaluation.
+    """
+    from sparkscrub.operators.truth import discover_truth
+
+    estimates, _ = discover_truth(canonical_cells(flight_reports(spark, table_dir)))
+    truth = (
+        read_table(spark, table_dir, "flight_truth")
+        .where(F.col("correct_val").isNotNull())
+        .select(F.col("tid").alias("flight"), "attribute", F.col("correct_val").alias("truth"))
+        .distinct()
+    )
+    return estimates.join(truth, ["flight", "attribute"], "left").withColumn(
+        "matches_truth", F.when(F.col("truth").isNotNull(), F.col("value") == F.col("truth"))
+    )
+
+
+def flight_cell_features(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Reported cells with features for judging whether each is correct.
+
+    Per cell: source, attribute, whether the text has the truth's format,
+    and how many sources' rows agree with it before and after putting
+    values in canonical form.  ``label`` is 1.0 when the cell equals the
+    ground truth and null where the truth does not cover it.
+    """
+    from sparkscrub.functions.flights import TRUTH_TIME_FORMAT, canonical_value
+
+    cells = reported_cells(flight_reports(spark, table_dir)).where(F.col("value").isNotNull())
+    cells = cells.withColumn("canon", canonical_value(F.col("attribute"), F.col("value")))
+    per_value = cells.groupBy("flight", "attribute", "value").agg(F.count(F.lit(1)).alias("same_text"))
+    per_canon = cells.groupBy("flight", "attribute", "canon").agg(F.count(F.lit(1)).alias("same_canon"))
+    per_cell = cells.groupBy("flight", "attribute").agg(F.count(F.lit(1)).alias("reports"))
+    truth = (
+        read_table(spark, table_dir, "flight_truth")
+        .where(F.col("correct_val").isNotNull())
+        .select(F.col("tid").alias("flight"), "attribute", "correct_val")
+        .distinct()
+    )
+    f = (
+        cells.join(per_value, ["flight", "attribute", "value"])
+        .join(per_canon, ["flight", "attribute", "canon"], "left")
+        .join(per_cell, ["flight", "attribute"])
+        .join(truth, ["flight", "attribute"], "left")
+    )
+    return f.select(
+        "src",
+        "flight",
+        "attribute",
+        "value",
+        (F.col("value").rlike(TRUTH_TIME_FORMAT) | F.col("attribute").endswith("_gate")).cast("double").alias("truth_format"),
+        (F.col("same_text") / F.col("reports")).alias("text_share"),
+        F.coalesce(F.col("same_canon") / F.col("reports"), F.lit(0.0)).alias("canon_share"),
+        F.col("reports").cast("double").alias("reports"),
+        F.when(F.col("correct_val").isNotNull(), (F.col("value") == F.col("correct_val")).cast("double")).alias("label"),
+    )
+
+
+FLIGHT_CATEGORICAL = ["src", "attribute"]
+FLIGHT_NUMERIC = ["truth_format", "text_share", "canon_share", "reports"]
+
+
+def flight_cell_correctness_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Probability that each reported cell is correct, from a model fitted on the truth.
+
+    The model is fitted on the cells the ground truth covers and scores
+    every reported cell, including those of flights the truth does not know.
+    """
+    from sparkscrub.operators.models import fit_cell_classifier, probability_of_one
+
+    features = flight_cell_features(spark, table_dir)
+    model = fit_cell_classifier(features.where(F.col("label").isNotNull()), FLIGHT_CATEGORICAL, FLIGHT_NUMERIC)
+    scored = probability_of_one(model.transform(features))
+    return scored.select(
+        "src", "flight", "attribute", "value", "label", "p_correct", (F.col("prediction") == 1.0).alias("predicted_correct")
+    )
