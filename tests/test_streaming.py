@@ -61,3 +61,43 @@ def test_flight_stream_restart_neither_loses_nor_repeats(spark, odd_dir, scratch
     start_flag_flights_stream(spark, inbox, truth, out, checkpoint, max_files_per_trigger=1).awaitTermination()
     problems = compare(spark.read.parquet(out), odd_dir, SQL["flag_correct_flights"])
     assert not problems, "\n".join(problems)
+
+
+def _made_up_reports(spark, rows):
+    # Made-up indicator reports for the test; text columns carry simple markup.
+    from sparkscrub.schemas import INDICATOR_ROWS
+    import datetime as dt
+
+    full = [
+        (c, i, y, g, r, p, v, "<b>Rates</b> from http://x.org", None, dt.datetime(2019, 1, 1))
+        for c, i, y, g, r, p, v in rows
+    ]
+    return spark.createDataFrame(full, INDICATOR_ROWS)
+
+
+def test_late_report_rewrites_only_its_bucket(spark, scratch_dir):
+    from sparkscrub.plans.indicators import clean_indicators
+    from sparkscrub.streaming.indicators import MANIFEST
+
+    first = [
+        ("Cat", f"Ind{i}", "2013", "Male", "Black", f"Place{j}", float(i * 10 + j) if j != 2 else None)
+        for i in range(12)
+        for j in range(4)
+    ] + [("Cat", "Ind0", "2013", "Male", "Black", "Place0", 99.0)]  # a conflicting report
+    late = [("Cat", "Ind5", "2013", "Male", "Black", "Place2", 57.0)]
+    stops = ["the", "and", "from"]
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    work, checkpoint = os.path.join(scratch_dir, "work"), os.path.join(scratch_dir, "checkpoint")
+    _arrive(_made_up_reports(spark, first), inbox, "indicator_rows", 0)
+    start_indicator_stream(spark, inbox, stops, work, checkpoint).awaitTermination()
+    _arrive(_made_up_reports(spark, late), inbox, "indicator_rows", 1)
+    start_indicator_stream(spark, inbox, stops, work, checkpoint).awaitTermination()
+    m0 = {r.bucket: r.version for r in spark.read.schema(MANIFEST).parquet(os.path.join(work, "manifest", "v=0")).collect()}
+    m1 = {r.bucket: r.version for r in spark.read.schema(MANIFEST).parquet(os.path.join(work, "manifest", "v=1")).collect()}
+    changed = [b for b in m1 if m1[b] != m0.get(b)]
+    assert len(changed) == 1 and len(m1) == len(m0) > 1
+    expected = clean_indicators(_made_up_reports(spark, first + late), stops)
+    got = read_cleaned(spark, work)
+    key = lambda r: tuple((x is None, str(x)) for x in r)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, expected.collect()), key=key)
