@@ -82,7 +82,9 @@ def distinct_value_scores(
     sizes = d.groupBy(*[col(c) for c in by]).agg(
         F.sum("__m").alias("group_size"), F.count(F.lit(1)).alias("__nd")
     )
-    if bucket_rows is None:
+    # One small job decides whether any group needs splitting; only then is
+    # the value-range plan (quantile cuts, edge copies) built.
+    if bucket_rows is None or sizes.where(F.col("__nd") > bucket_rows).limit(1).count() == 0:
         scored = d.withColumn("__s", _scores_in_window(d, by, k))
     else:
         scored = _bucketed_scores(d, sizes, by, k, bucket_rows)

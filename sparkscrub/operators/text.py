@@ -18,14 +18,14 @@ MAX_LEXICON_ROWS = 1_000_000
 def word_list(df: DataFrame, column: str, limit: int = MAX_LEXICON_ROWS) -> list[str]:
     """Fetch a small word list (stop words, say) after checking its size.
 
-    The count runs first, so an unexpectedly large table is refused before
-    any of it reaches the driver.
+    At most ``limit + 1`` distinct words are fetched, so an unexpectedly
+    large table is refused without bringing it to the driver.
     """
     words = df.select(col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
-    n = words.count()
-    if n > limit:
-        raise ValueError(f"word list {column!r} has {n} entries, over the limit of {limit}")
-    return sorted(r["w"] for r in words.collect())
+    rows = words.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"word list {column!r} has more than {limit} entries")
+    return sorted(r["w"] for r in rows)
 
 
 def _per_distinct_text(
@@ -95,13 +95,12 @@ def text_tokens(
 
 
 def lexicon_map(df: DataFrame, kind: str, limit: int = MAX_LEXICON_ROWS) -> dict[str, str]:
-    """The ``token -> form`` entries of one ``kind`` of a word-form lexicon."""
-    rows = df.where(F.col("kind") == kind).select("token", "form").distinct()
-    n = rows.count()
-    if n > limit:
-        raise ValueError(f"lexicon kind {kind!r} has {n} entries, over the limit of {limit}")
+    """The ``token -> form`` entries of one ``kind`` of a word-form lexicon (size-checked)."""
+    rows = df.where(F.col("kind") == kind).select("token", "form").distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"lexicon kind {kind!r} has more than {limit} entries")
     out: dict[str, str] = {}
-    for r in rows.collect():
+    for r in rows:
         if r["token"] in out and out[r["token"]] != r["form"]:
             raise ValueError(f"lexicon gives two {kind} forms for {r['token']!r}")
         out[r["token"]] = r["form"]

@@ -40,6 +40,8 @@ Z_MAX = 3.0
 KNN_K = 3
 KNN_MAX_SCORE = 2.0
 KNN_MIN_GROUP = 4
+# Breakdown groups with more distinct values than this are scored in value ranges.
+KNN_BUCKET_ROWS = 1_000_000
 
 
 def indicator_rows(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -241,7 +243,7 @@ def z_inliers(cleaned: DataFrame) -> DataFrame:
 
 
 def knn_inliers(cleaned: DataFrame) -> DataFrame:
-    kept = drop_knn_outliers(cleaned, "value", G4, KNN_MAX_SCORE, KNN_K, KNN_MIN_GROUP)
+    kept = drop_knn_outliers(cleaned, "value", G4, KNN_MAX_SCORE, KNN_K, KNN_MIN_GROUP, KNN_BUCKET_ROWS)
     ids = category_ids(cleaned, G4).drop("key_text")
     out = join_null_safe(kept, ids, G4, "left")
     return out.select("category_id", "indicator", "year", "gender", "race_ethnicity", "value")
@@ -261,7 +263,7 @@ def city_category_ids(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def city_knn_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     cleaned = _cleaned_shared(spark, table_dir).where(col("value").isNotNull())
-    scored = knn_scores(cleaned, "value", G4, KNN_K)
+    scored = knn_scores(cleaned, "value", G4, KNN_K, KNN_BUCKET_ROWS)
     return scored.select(*G4, "place", "value", "group_size", "score")
 
 
@@ -273,7 +275,7 @@ def place_outlier_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per place: cleaned rows, and those each outlier branch removes."""
     cleaned = _cleaned_shared(spark, table_dir)
     z = zscore(cleaned, "value", G4, ddof=1, name="__z")
-    flagged = knn_scores(z, "value", G4, KNN_K, score="__s", size="__n")
+    flagged = knn_scores(z, "value", G4, KNN_K, KNN_BUCKET_ROWS, score="__s", size="__n")
     z_out = ~F.coalesce(F.col("__z") < Z_MAX, F.lit(False))
     knn_out = F.coalesce((F.col("__n") >= KNN_MIN_GROUP) & (F.col("__s") > KNN_MAX_SCORE), F.lit(False))
     return flagged.groupBy("place").agg(
