@@ -267,6 +267,17 @@ def city_knn_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return scored.select(*G4, "place", "value", "group_size", "score")
 
 
+def city_knn_scores_bucketed(spark: SparkSession, table_dir: str, bucket_rows: int = 4) -> DataFrame:
+    """``city_knn_scores`` computed in value ranges of at most ``bucket_rows`` distinct values.
+
+    The split is how breakdown groups that hold most rows are scored; the
+    scores equal the whole-group ones row for row.
+    """
+    cleaned = _cleaned_shared(spark, table_dir).where(col("value").isNotNull())
+    scored = knn_scores(cleaned, "value", G4, KNN_K, bucket_rows)
+    return scored.select(*G4, "place", "value", "group_size", "score")
+
+
 def city_knn_inliers(spark: SparkSession, table_dir: str) -> DataFrame:
     return knn_inliers(_cleaned_shared(spark, table_dir))
 

@@ -222,3 +222,32 @@ def flight_cell_correctness_model(spark: SparkSession, table_dir: str) -> DataFr
     return scored.select(
         "src", "flight", "attribute", "value", "label", "p_correct", (F.col("prediction") == 1.0).alias("predicted_correct")
     )
+
+
+def flight_source_weights(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per source: cells reported, agreement with the discovered values and final vote weight.
+
+    The weights are what truth discovery learns about each feed; a team uses
+    them to decide which sources to trust.  ``truth_accuracy`` is the share of
+    the source's canonical cells equal to the ground truth, for evaluation.
+    """
+    from sparkscrub.operators.truth import discover_truth
+
+    cells = canonical_cells(flight_reports(spark, table_dir)).where(F.col("value").isNotNull())
+    _, weights = discover_truth(cells)
+    truth = (
+        read_table(spark, table_dir, "flight_truth")
+        .where(F.col("correct_val").isNotNull())
+        .select(F.col("tid").alias("flight"), "attribute", F.col("correct_val").alias("truth"))
+        .distinct()
+    )
+    judged = cells.join(truth, ["flight", "attribute"], "left").groupBy("src").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.try_divide(
+            F.sum((F.col("value") == F.col("truth")).cast("double")),
+            F.count("truth").cast("double"),
+        ).alias("truth_accuracy"),
+    )
+    return judged.join(weights.withColumnRenamed("accuracy", "agreement"), "src").select(
+        "src", "cells", "agreement", "weight", "truth_accuracy"
+    )

@@ -61,3 +61,12 @@ def test_repair_model_keeps_known_cells(spark, small_dir):
     known = before.where("deaths_count is not null").select("provider_id", "deaths_count").distinct()
     joined = out.select("provider_id", F.col("deaths_count").alias("d2")).join(known, "provider_id")
     assert joined.where("d2 is null").count() == 0
+
+
+def test_source_weights_follow_truth_accuracy(spark, small_dir):
+    w = validation.flight_source_weights(spark, small_dir).collect()
+    assert len(w) > 2
+    best = max(w, key=lambda r: r.weight)
+    mean_acc = sum(r.truth_accuracy for r in w) / len(w)
+    assert best.truth_accuracy >= mean_acc
+    assert all(r.weight > 0 for r in w)
