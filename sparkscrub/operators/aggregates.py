@@ -92,16 +92,18 @@ def quartiles(
     )
 
 
-def box_stats(df: DataFrame, by: Sequence[str], value: str, whisker: float = 1.5) -> DataFrame:
+def box_stats(
+    df: DataFrame, by: Sequence[str], value: str, whisker: float = 1.5, approx: bool = False
+) -> DataFrame:
     """Box-plot numbers per group, the statistics behind a box plot.
 
     ``n``, quartiles by linear interpolation, whiskers at the extreme values
     within ``whisker`` IQRs of the box (never inside it) and the count of
     fliers outside that range.  Null values are ignored; null keys are an
-    ordinary group.
+    ordinary group.  ``approx`` takes the quartiles from a quantile sketch.
     """
     by = list(by)
-    q = quartiles(df, by, value)
+    q = quartiles(df, by, value, approx=approx)
     rows = join_null_safe(df.where(col(value).isNotNull()).select(*[col(c) for c in by], col(value)), q, by)
     iqr = F.col("q3") - F.col("q1")
     lo = F.col("q1") - whisker * iqr

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
+from sparkscrub.operators.aggregates import APPROX_ACCURACY
 from sparkscrub.operators.relational import join_null_safe
 
 
-def impute(df: DataFrame, value: str, by: Sequence[str], stat: str = "median") -> DataFrame:
+def impute(
+    df: DataFrame, value: str, by: Sequence[str], stat: str = "median", approx: bool = False
+) -> DataFrame:
     """Fill null ``value`` cells from their group, else from a pooled statistic.
 
     * A null in a group (of ``by``, no null part) that has some value gets the
@@ -21,8 +24,10 @@ def impute(df: DataFrame, value: str, by: Sequence[str], stat: str = "median") -
       null key part -- get the pool's median or mean; with an empty pool they
       stay null.  Rows with a null key part never join the pool.
 
-    One output row per input row; only ``value`` changes.  Group statistics
-    are partial aggregates; the pool statistic is a weighted percentile over
+    One output row per input row; only ``value`` changes.  With ``approx``
+    the group medians come from a fixed-size quantile sketch (one of the
+    group's values within 1/10000 of the middle rank), for groups with very
+    many distinct values.  Group statistics are partial aggregates; the pool statistic is a weighted percentile over
     distinct values (each group's fill counts once per null it filled),
     computed once by a one-row aggregate.  Only the rows with a null value are
     joined to the group statistics.
@@ -31,7 +36,10 @@ def impute(df: DataFrame, value: str, by: Sequence[str], stat: str = "median") -
         raise ValueError("stat must be 'median' or 'mean'")
     by = list(by)
     v = col(value)
-    center = F.median(v) if stat == "median" else F.avg(v)
+    if stat == "median":
+        center = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approx else F.median(v)
+    else:
+        center = F.avg(v)
     full = all_not_null(by)
     stats = (
         df.where(full)

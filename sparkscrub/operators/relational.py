@@ -95,3 +95,13 @@ def key_count(by: Sequence[str]) -> Column:
     Used for record keys, whose groups are small by nature.
     """
     return F.count(F.lit(1)).over(Window.partitionBy(*[col(c) for c in by]))
+
+
+def drop_incomplete(df: DataFrame, entity: str, category: str, value: str, required: str) -> DataFrame:
+    """Remove all rows of every entity that has a null ``required`` measure row.
+
+    For long tables (entity, category, value).  Entities without a row for
+    that measure stay; null entity ids match each other.
+    """
+    bad = df.where((col(category) == F.lit(required)) & col(value).isNull()).select(col(entity))
+    return anti_join(df, bad, [entity])

@@ -16,7 +16,9 @@ def nullify(df: DataFrame, cols: Sequence[str], invalid: Callable[[Column], Colu
     return df.withColumns({c: F.when(~F.coalesce(bad(col(c)), F.lit(False)), col(c)) for c in cols})
 
 
-def repair_negatives(df: DataFrame, cols: Sequence[str], null_as: float | None = None) -> DataFrame:
+def repair_negatives(
+    df: DataFrame, cols: Sequence[str], null_as: float | None = None, approx: bool = False
+) -> DataFrame:
     """Replace negative cells by the column median of the valid cells.
 
     The median (interpolated) of each column is taken over its non-negative,
@@ -25,12 +27,16 @@ def repair_negatives(df: DataFrame, cols: Sequence[str], null_as: float | None =
     counts in the median, and at the end every cell equal to it, parked or
     real, becomes null -- the behaviour of parking nulls at a sentinel.
 
-    All medians come from one aggregate over the table.
+    All medians come from one aggregate over the table; ``approx`` swaps the
+    exact medians for fixed-size quantile sketches.
     """
     cols = list(cols)
     cells = {c: (F.coalesce(col(c), F.lit(float(null_as))) if null_as is not None else col(c)) for c in cols}
+    def center(c: Column) -> Column:
+        return F.percentile_approx(c, 0.5, 10000) if approx else F.median(c)
+
     medians = scalar_values(
-        df.agg(*[F.median(F.when(cells[c] >= 0, cells[c])).alias(f"m{i}") for i, c in enumerate(cols)])
+        df.agg(*[center(F.when(cells[c] >= 0, cells[c])).alias(f"m{i}") for i, c in enumerate(cols)])
     )
     repaired = {}
     for i, c in enumerate(cols):

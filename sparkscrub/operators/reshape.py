@@ -29,12 +29,18 @@ def to_wide(
     attribute: str,
     value: str,
     attributes: Sequence[str],
+    order_by: str | None = None,
 ) -> DataFrame:
     """One row per ``index``; one column per listed attribute, named by it.
 
     A cell holds the non-null value given for it (repeated cells agree or are
     null); it is null when there is none.  Listed attributes with no cell are
     kept as all-null columns.  With the attribute list given, the pivot is one
-    hash aggregate of conditional maxima.
+    hash aggregate of conditional maxima.  With ``order_by`` a cell takes the
+    first non-null value in that column's order instead.
     """
-    return df.groupBy(col(index)).pivot(attribute, list(attributes)).agg(F.max(col(value)))
+    if order_by is None:
+        cell = F.max(col(value))
+    else:
+        cell = F.min_by(col(value), F.when(col(value).isNotNull(), col(order_by)))
+    return df.groupBy(col(index)).pivot(attribute, list(attributes)).agg(cell)

@@ -13,7 +13,7 @@ from sparkscrub.functions.columns import col
 from sparkscrub.operators.aggregates import box_stats, group_sum, quartiles, share_of_total
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, z_outliers
-from sparkscrub.operators.relational import anti_join, exclude_values, join_null_safe, union_all
+from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, join_null_safe, union_all
 from sparkscrub.operators.repair import nullify, repair_negatives
 from sparkscrub.operators.reshape import to_long
 from sparkscrub.operators.scores import category_ids
@@ -59,18 +59,6 @@ def hospital_long_form(spark: SparkSession, table_dir: str) -> DataFrame:
     return to_long(merge_hospital_sheets(spark, table_dir), HOSPITAL_IDS, HOSPITAL_MEASURES)
 
 
-def drop_incomplete(
-    df: DataFrame, entity: str, category: str, value: str, required: str
-) -> DataFrame:
-    """Remove all rows of every entity that has a null ``required`` measure row.
-
-    Entities without a row for that measure stay.  Null entity ids match each
-    other.
-    """
-    bad = df.where((col(category) == F.lit(required)) & col(value).isNull()).select(col(entity))
-    return anti_join(df, bad, [entity])
-
-
 def drop_incomplete_providers(spark: SparkSession, table_dir: str) -> DataFrame:
     return drop_incomplete(hospital_long_form(spark, table_dir), "provider_id", "category", "value", REQUIRED_MEASURE)
 

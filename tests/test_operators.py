@@ -13,13 +13,12 @@ from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows,
 from sparkscrub.operators.impute import impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, keep_z_inliers
-from sparkscrub.operators.relational import anti_join, exclude_values, keep_groups
+from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, keep_groups
 from sparkscrub.operators.repair import nullify, repair_negatives
 from sparkscrub.operators.reshape import to_long, to_wide
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, zscore
 from sparkscrub.operators.validation import flag_correct
-from sparkscrub.plans.hospitals import drop_incomplete
 
 STOPS = ["the", "and", "of", "an", "a"]
 
@@ -251,3 +250,22 @@ def test_zscore_whole_table_population(spark):
     z = [r.z for r in zscore(df, "v", (), ddof=0).collect()]
     assert z[0] == pytest.approx(-1.0) and z[1] == pytest.approx(1.0) and z[2] is None
     assert not any(isinstance(x, float) and math.isnan(x) for x in z)
+
+
+def test_approximate_modes_pick_data_values(spark):
+    df = spark.createDataFrame([("g", float(v)) for v in range(1, 101)] + [("g", None)], "g string, v double")
+    from collections import Counter
+
+    out = Counter(r.v for r in impute(df, "v", ["g"], approx=True).collect())
+    added = out - Counter(float(v) for v in range(1, 101))
+    assert sum(added.values()) == 1 and set(added) <= {50.0, 51.0}
+    neg = spark.createDataFrame([(float(v),) for v in (1, 2, 3, -5)], "m double")
+    assert [r.m for r in repair_negatives(neg, ["m"], approx=True).collect()][-1] == 2.0
+    b = box_stats(df, ["g"], "v", approx=True).collect()[0]
+    assert b.n == 100 and b.median in (50.0, 51.0)
+
+
+def test_to_wide_first_by_order(spark):
+    cells = spark.createDataFrame([(1, "a", "late", 2), (1, "a", "early", 1), (1, "a", None, 0)],
+                                  "tid int, attribute string, v string, o int")
+    assert to_wide(cells, "tid", "attribute", "v", ["a"], order_by="o").collect()[0].a == "early"
