@@ -5,6 +5,8 @@ nearest neighbours, and total the deaths per state for each branch.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,27 @@ KNN_BUCKET_ROWS = 1_000_000
 LONG_COLUMNS = HOSPITAL_IDS + ["category", "value"]
 
 
+@dataclass(frozen=True)
+class HospitalConfig:
+    """Column names and thresholds of the hospital measure job and its branches."""
+
+    ids: tuple[str, ...] = tuple(HOSPITAL_IDS)
+    entity: str = "provider_id"
+    measures: tuple[str, ...] = tuple(HOSPITAL_MEASURES)
+    required: str = REQUIRED_MEASURE
+    kept_measures: tuple[str, ...] = tuple(KEPT_MEASURES)
+    rollup_entity: int = ROLLUP_PROVIDER
+    deaths_category: str = DEATHS
+    total_by: str = "state"
+    z_max: float = Z_MAX
+    knn_k: int = KNN_K
+    knn_max_score: float = KNN_MAX_SCORE
+    knn_bucket_rows: int | None = KNN_BUCKET_ROWS
+
+
+HOSPITAL = HospitalConfig()
+
+
 def merge_hospital_sheets(spark: SparkSession, table_dir: str) -> DataFrame:
     """Both sheets appended by name, exact repeats and the roll-up row removed."""
     sheets = union_all(
@@ -63,7 +86,7 @@ def drop_incomplete_providers(spark: SparkSession, table_dir: str) -> DataFrame:
     return drop_incomplete(hospital_long_form(spark, table_dir), "provider_id", "category", "value", REQUIRED_MEASURE)
 
 
-def clean_measures(wide: DataFrame) -> DataFrame:
+def clean_measures(wide: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
     """Repaired wide sheet -> the long table of the outlier branches.
 
     A provider row lacks the required measure exactly when its wide cell is
@@ -71,10 +94,11 @@ def clean_measures(wide: DataFrame) -> DataFrame:
     kept measure columns are unpivoted: the same rows as unpivoting all
     sixteen and filtering, at six sixteenths of the volume.
     """
-    repaired = repair_negatives(wide, HOSPITAL_MEASURES)
-    bad = repaired.where(col(REQUIRED_MEASURE).isNull()).select("provider_id")
-    complete = anti_join(repaired, bad, ["provider_id"])
-    return to_long(complete, HOSPITAL_IDS, KEPT_MEASURES)
+    c = config
+    repaired = repair_negatives(wide, c.measures)
+    bad = repaired.where(col(c.required).isNull()).select(col(c.entity))
+    complete = anti_join(repaired, bad, [c.entity])
+    return to_long(complete, c.ids, c.kept_measures)
 
 
 def clean_hospital_measures(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -85,8 +109,9 @@ def _long_shared(spark: SparkSession, table_dir: str) -> DataFrame:
     return materialize(clean_hospital_measures(spark, table_dir), "hospital-long")
 
 
-def z_inliers(long: DataFrame) -> DataFrame:
-    return drop_z_outliers(long, "value", ["category"], Z_MAX, keys=Z_KEYS)
+def z_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
+    """Long rows without z-score outliers per category, nor rows equal to one on the ids."""
+    return drop_z_outliers(long, "value", ["category"], config.z_max, keys=list(config.ids) + ["category"])
 
 
 def knn_scored(long: DataFrame, bucket_rows: int | None = KNN_BUCKET_ROWS) -> DataFrame:
@@ -96,14 +121,17 @@ def knn_scored(long: DataFrame, bucket_rows: int | None = KNN_BUCKET_ROWS) -> Da
     return scored.join(ids, "category").select("provider_id", "state", "category", "category_id", "value", "score")
 
 
-def knn_inliers(long: DataFrame) -> DataFrame:
-    kept = drop_knn_outliers(long, "value", ["category"], KNN_MAX_SCORE, KNN_K, bucket_rows=KNN_BUCKET_ROWS)
-    return kept.select("state", "category", "value")
+def knn_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
+    """Long rows the neighbour test keeps, per category."""
+    c = config
+    kept = drop_knn_outliers(long, "value", ["category"], c.knn_max_score, c.knn_k, bucket_rows=c.knn_bucket_rows)
+    return kept.select(c.total_by, "category", "value")
 
 
-def state_deaths(rows: DataFrame) -> DataFrame:
-    deaths = rows.where(col("category") == F.lit(DEATHS))
-    return group_sum(deaths, ["state"], "value", "deaths")
+def state_deaths(rows: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
+    """Sum of the deaths category per state (non-null states; all-null sums to 0)."""
+    deaths = rows.where(col("category") == F.lit(config.deaths_category))
+    return group_sum(deaths, [config.total_by], "value", "deaths")
 
 
 def hospital_z_inliers(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -170,16 +198,18 @@ def hospital_branch_disagreement(spark: SparkSession, table_dir: str) -> DataFra
     return flags.where(F.col("removed_by_z") != F.col("removed_by_knn"))
 
 
-def run_hospital_job(spark: SparkSession, table_dir: str, out_dir: str) -> dict[str, str]:
+def run_hospital_job(
+    spark: SparkSession, table_dir: str, out_dir: str, config: HospitalConfig = HOSPITAL
+) -> dict[str, str]:
     """Write the long table, then both branches and their state totals from it."""
     long_path = f"{out_dir}/long"
-    clean_hospital_measures(spark, table_dir).write.parquet(long_path)
+    clean_measures(merge_hospital_sheets(spark, table_dir), config).write.parquet(long_path)
     long = spark.read.parquet(long_path)
     outputs = {
-        "z_inliers": z_inliers(long),
-        "z_state_share": share_of_total(state_deaths(z_inliers(long)), "deaths"),
-        "knn_inliers": knn_inliers(long),
-        "knn_state_share": share_of_total(state_deaths(knn_inliers(long)), "deaths"),
+        "z_inliers": z_inliers(long, config),
+        "z_state_share": share_of_total(state_deaths(z_inliers(long, config), config), "deaths"),
+        "knn_inliers": knn_inliers(long, config),
+        "knn_state_share": share_of_total(state_deaths(knn_inliers(long, config), config), "deaths"),
     }
     paths = {"long": long_path}
     for name, df in outputs.items():

@@ -7,6 +7,8 @@ nearest-neighbour branch; the branches are never chained.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,31 @@ KNN_MIN_GROUP = 4
 KNN_BUCKET_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class CityConfig:
+    """Column names and thresholds of the indicator cleaning job and its branches."""
+
+    value: str = "value"
+    text_columns: tuple[str, ...] = tuple(TEXT_COLUMNS)
+    label_column: str = "indicator"
+    group_keys: tuple[str, ...] = tuple(K4)
+    record_keys: tuple[str, ...] = tuple(K6)
+    breakdown: tuple[str, ...] = tuple(G4)
+    year_column: str = "year"
+    years: tuple[str, ...] = tuple(STUDIED_YEARS)
+    rollups: tuple[tuple[str, str], ...] = tuple(ROLLUPS.items())
+    dropped: tuple[str, ...] = ("reported_at",)
+    output_columns: tuple[str, ...] = tuple(CLEANED_COLUMNS)
+    z_max: float = Z_MAX
+    knn_k: int = KNN_K
+    knn_max_score: float = KNN_MAX_SCORE
+    knn_min_group: int = KNN_MIN_GROUP
+    knn_bucket_rows: int | None = KNN_BUCKET_ROWS
+
+
+CITY = CityConfig()
+
+
 def indicator_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "indicator_rows")
 
@@ -60,9 +87,9 @@ def merge_labels(df: DataFrame, column: str = "indicator") -> DataFrame:
     )
 
 
-def restrict_to_studied(df: DataFrame) -> DataFrame:
-    """Years 2012 to 2014 as exact text, without the gender and race roll-ups."""
-    return exclude_values(df.where(col("year").isin(STUDIED_YEARS)), ROLLUPS)
+def restrict_to_studied(df: DataFrame, config: CityConfig = CITY) -> DataFrame:
+    """The studied years as exact text, without the gender and race roll-ups."""
+    return exclude_values(df.where(col(config.year_column).isin(list(config.years))), dict(config.rollups))
 
 
 # --- single operators over the raw reports --------------------------------
@@ -195,7 +222,7 @@ def source_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- the cleaning job and its two branches --------------------------------
 
 
-def clean_indicators(raw: DataFrame, stops: list[str]) -> DataFrame:
+def clean_indicators(raw: DataFrame, stops: list[str], config: CityConfig = CITY) -> DataFrame:
     """The whole cleaning job over raw reports.
 
     The contracted order is text, label merge, imputation, duplicate
@@ -207,25 +234,30 @@ def clean_indicators(raw: DataFrame, stops: list[str]) -> DataFrame:
     distinct key-value pairs (``impute_then_resolve``).  The restriction stays after resolution: the rows it removes
     still feed the medians and the conflict pool.
     """
-    df = merge_labels(raw.drop("reported_at"))
-    df = impute_then_resolve(df, K6, K4, "value", "median")
-    df = restrict_to_studied(df)
-    return clean_text(df, TEXT_COLUMNS, stops, distinct=True, texts=raw).select(*CLEANED_COLUMNS)
+    c = config
+    df = merge_labels(raw.drop(*c.dropped), c.label_column)
+    df = impute_then_resolve(df, c.record_keys, c.group_keys, c.value, "median")
+    df = restrict_to_studied(df, c)
+    return clean_text(df, c.text_columns, stops, distinct=True, texts=raw).select(*c.output_columns)
 
 
 def clean_city_indicators(spark: SparkSession, table_dir: str) -> DataFrame:
     return clean_indicators(indicator_rows(spark, table_dir), stop_words(spark, table_dir))
 
 
-def run_city_indicator_job(spark: SparkSession, table_dir: str, out_dir: str) -> dict[str, str]:
+def run_city_indicator_job(
+    spark: SparkSession, table_dir: str, out_dir: str, config: CityConfig = CITY
+) -> dict[str, str]:
     """Write the cleaned table, then both branches from the written table."""
     cleaned_path = f"{out_dir}/cleaned"
-    clean_city_indicators(spark, table_dir).write.parquet(cleaned_path)
+    clean_indicators(indicator_rows(spark, table_dir), stop_words(spark, table_dir), config).write.parquet(
+        cleaned_path
+    )
     cleaned = spark.read.parquet(cleaned_path)
     outputs = {
-        "z_inliers": z_inliers(cleaned),
-        "z_box_stats": box_stats(z_inliers(cleaned), G4, "value"),
-        "knn_inliers": knn_inliers(cleaned),
+        "z_inliers": z_inliers(cleaned, config),
+        "z_box_stats": box_stats(z_inliers(cleaned, config), config.breakdown, config.value),
+        "knn_inliers": knn_inliers(cleaned, config),
     }
     paths = {"cleaned": cleaned_path}
     for name, df in outputs.items():
@@ -238,15 +270,20 @@ def _cleaned_shared(spark: SparkSession, table_dir: str) -> DataFrame:
     return materialize(clean_city_indicators(spark, table_dir), "cleaned-indicators")
 
 
-def z_inliers(cleaned: DataFrame) -> DataFrame:
-    return keep_z_inliers(cleaned, "value", G4, Z_MAX)
+def z_inliers(cleaned: DataFrame, config: CityConfig = CITY) -> DataFrame:
+    """Cleaned rows whose z-score within their breakdown group is below the threshold."""
+    return keep_z_inliers(cleaned, config.value, config.breakdown, config.z_max)
 
 
-def knn_inliers(cleaned: DataFrame) -> DataFrame:
-    kept = drop_knn_outliers(cleaned, "value", G4, KNN_MAX_SCORE, KNN_K, KNN_MIN_GROUP, KNN_BUCKET_ROWS)
-    ids = category_ids(cleaned, G4).drop("key_text")
-    out = join_null_safe(kept, ids, G4, "left")
-    return out.select("category_id", "indicator", "year", "gender", "race_ethnicity", "value")
+def knn_inliers(cleaned: DataFrame, config: CityConfig = CITY) -> DataFrame:
+    """Cleaned rows the neighbour test keeps, numbered by breakdown group."""
+    c = config
+    kept = drop_knn_outliers(
+        cleaned, c.value, c.breakdown, c.knn_max_score, c.knn_k, c.knn_min_group, c.knn_bucket_rows
+    )
+    ids = category_ids(cleaned, c.breakdown).drop("key_text")
+    out = join_null_safe(kept, ids, c.breakdown, "left")
+    return out.select("category_id", "indicator", "year", "gender", "race_ethnicity", c.value)
 
 
 def city_z_inliers(spark: SparkSession, table_dir: str) -> DataFrame:
