@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.functions.columns import col
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.relational import anti_join
 from sparkscrub.operators.scores import zscore
