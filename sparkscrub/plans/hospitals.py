@@ -66,6 +66,12 @@ def merge_hospital_sheets(spark: SparkSession, table_dir: str) -> DataFrame:
     return exclude_values(sheets.distinct(), {"provider_id": ROLLUP_PROVIDER})
 
 
+def write_merged_sheets(spark: SparkSession, table_dir: str, out_path: str, mode: str = "errorifexists") -> str:
+    """Write the merged wide table (both sheets read with the declared schema)."""
+    merge_hospital_sheets(spark, table_dir).write.mode(mode).parquet(out_path)
+    return out_path
+
+
 def nullify_negative_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     return nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
 

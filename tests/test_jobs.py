@@ -38,3 +38,36 @@ def test_city_config_years(spark, odd_dir, scratch_dir):
     out = clean_indicators(indicator_rows(spark, odd_dir), stop_words(spark, odd_dir), cfg)
     years = {r.year for r in out.select("year").distinct().collect()}
     assert years == {"2015"}
+
+
+def test_ingest_reports_counts(spark, odd_dir, scratch_dir):
+    from sparkscrub.sources.tables import ingest_table
+
+    out = os.path.join(scratch_dir, "typed")
+    counts = ingest_table(spark, odd_dir, "indicator_rows", out)
+    assert counts["rows_read"] == counts["rows_written"] == spark.read.parquet(out).count()
+    problems = compare(spark.read.parquet(out), odd_dir, SQL["ingest_indicator_rows"])
+    assert not problems, "\n".join(problems)
+
+
+def test_merged_sheets_written(spark, odd_dir, scratch_dir):
+    from sparkscrub.plans.hospitals import write_merged_sheets
+
+    path = write_merged_sheets(spark, odd_dir, os.path.join(scratch_dir, "merged"))
+    problems = compare(spark.read.parquet(path), odd_dir, SQL["merge_hospital_sheets"])
+    assert not problems, "\n".join(problems)
+
+
+def test_flagged_flights_csv(spark, odd_dir, scratch_dir):
+    from pyspark.sql import types as T
+
+    from sparkscrub.plans.validation import export_flagged_flights
+    from sparkscrub.schemas import FLIGHT_REPORTS
+    from sparkscrub.sources.tables import read_csv
+
+    path = os.path.join(scratch_dir, "flights.csv")
+    export_flagged_flights(spark, odd_dir, path)
+    schema = T.StructType(list(FLIGHT_REPORTS.fields) + [T.StructField("correct_flg", T.StringType())])
+    back = read_csv(spark, path, schema, na_values=("",))
+    problems = compare(back, odd_dir, SQL["flag_correct_flights"])
+    assert not problems, "\n".join(problems)
