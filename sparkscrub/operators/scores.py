@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkscrub.config import materialize
 from sparkscrub.functions.columns import all_not_null, col, concat_key, scalar_values
 from sparkscrub.operators.relational import join_null_safe
 
@@ -39,6 +40,42 @@ def zscore(
     return joined.withColumn(name, z).drop("__mean", "__sd")
 
 
+def dense_rank_distinct(
+    df: DataFrame, column: str, name: str = "rank", descending: bool = True
+) -> DataFrame:
+    """Number the distinct values of ``column`` 1, 2, ... in sort order.
+
+    The distinct values are range-partitioned and sorted inside each range,
+    so no task ever holds more than its own slice; each value then gets its
+    position within the slice plus the number of values in all earlier
+    slices.  The offsets come from a table with one row per slice, the only
+    data that is ranked in one place.  The numbered values are written once
+    below the shared folder, so the positions are fixed even if a task is
+    re-run.  Nulls sort last in either direction.
+    """
+    order = col(column).desc_nulls_last() if descending else col(column).asc_nulls_last()
+    values = df.select(col(column)).distinct()
+    numbered = materialize(
+        values.repartitionByRange(order)
+        .sortWithinPartitions(order)
+        .withColumn("__id", F.monotonically_increasing_id()),
+        "ranked-values",
+    )
+    # monotonically_increasing_id puts the partition index in the upper bits
+    # and the position inside the partition in the lower 33 bits.
+    part = F.shiftright(F.col("__id"), 33)
+    pos = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    slices = numbered.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select("__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    # One row per slice: the number of partitions bounds this side.
+    return (
+        numbered.withColumn("__p", part)
+        .join(F.broadcast(offsets), "__p")
+        .select(col(column), (F.col("__off") + pos + 1).cast("long").alias(name))
+    )
+
+
 def category_ids(
     df: DataFrame, by: Sequence[str], name: str = "category_id", key_name: str = "key_text"
 ) -> DataFrame:
@@ -47,10 +84,12 @@ def category_ids(
     ``key_text`` joins the parts with no separator, writing null as ``nan``;
     the id is the dense rank of that text in descending code-point order,
     from 1, so different groups with equal text share an id.  Only the
-    distinct keys are ranked: the single-partition sort covers one row per
-    group, never the data rows.
+    distinct key texts are ranked, with a distributed sort
+    (``dense_rank_distinct``), and the ids are joined back to the groups.
     """
     by = list(by)
     keys = df.select(*[col(c) for c in by]).distinct().withColumn(key_name, concat_key(by))
-    w = Window.orderBy(F.col(key_name).desc())
-    return keys.withColumn(name, F.dense_rank().over(w).cast("int"))
+    ids = dense_rank_distinct(keys, key_name, "__rank", descending=True)
+    return keys.join(ids, key_name).select(
+        *[col(c) for c in by], col(key_name), F.col("__rank").cast("int").alias(name)
+    )

@@ -11,6 +11,7 @@ from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows
 from sparkscrub.operators.impute import impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.resolve import resolve_duplicates
+from sparkscrub.operators.scores import category_ids, dense_rank_distinct
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -81,3 +82,31 @@ def test_resolution_does_not_depend_on_partitioning(spark, rows, parts):
     one = Counter(map(tuple, resolve_duplicates(df.repartition(1), ["g"], "v").collect()))
     many = Counter(map(tuple, resolve_duplicates(df.repartition(parts), ["g"], "v").collect()))
     assert one == many
+
+
+texts = st.lists(st.one_of(st.none(), st.text(alphabet="abcé ", max_size=3)), min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(texts, st.integers(1, 7), st.booleans())
+def test_distributed_rank_equals_sorted_positions(spark, values, parts, descending):
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        df = spark.createDataFrame([(v,) for v in values], "t string").repartition(parts)
+        got = {r.t: r.rank for r in dense_rank_distinct(df, "t", "rank", descending).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    present = sorted({v for v in values if v is not None}, reverse=descending)
+    want = {v: i + 1 for i, v in enumerate(present)}
+    if None in values:
+        want[None] = len(present) + 1
+    assert got == want
+
+
+def test_category_ids_over_many_partitions(spark):
+    keys = [(f"k{i % 53:03d}", "x" if i % 3 else None) for i in range(600)]
+    df = spark.createDataFrame(keys, "a string, b string").repartition(9)
+    got = {(r.a, r.b): r.category_id for r in category_ids(df, ["a", "b"]).collect()}
+    text = {k: k[0] + (k[1] if k[1] is not None else "nan") for k in set(keys)}
+    order = sorted(set(text.values()), reverse=True)
+    assert got == {k: order.index(t) + 1 for k, t in text.items()}
