@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Union
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,68 @@ from sparkscrub.functions.columns import col
 from sparkscrub.functions.text import clean_text_column, prepared_tokens
 from sparkscrub.operators.relational import join_null_safe
 
-# Word lists become literals in the plan; beyond this size they are refused.
+# Word lists up to this size become literals in the plan; larger ones are
+# joined to the tokens instead.
 MAX_LEXICON_ROWS = 1_000_000
 
+# A word list: literal words, or a one-column DataFrame of words too many to
+# hold as literals.
+Words = Union[Sequence[str], DataFrame]
 
-def word_list(df: DataFrame, column: str, limit: int = MAX_LEXICON_ROWS) -> list[str]:
-    """Fetch a small word list (stop words, say) after checking its size.
 
-    At most ``limit + 1`` distinct words are fetched, so an unexpectedly
-    large table is refused without bringing it to the driver.
+def word_list(df: DataFrame, column: str, limit: int = MAX_LEXICON_ROWS) -> Words:
+    """A word list (stop words, say), as literals when it is small.
+
+    At most ``limit + 1`` distinct words are fetched.  Up to ``limit`` the
+    sorted words are returned and become a hash-set lookup inside the plan;
+    beyond it the distinct words stay a one-column DataFrame (``word``), and
+    the text operators remove them with a join instead.
     """
-    words = df.select(col(column).alias("w")).where(F.col("w").isNotNull()).distinct()
+    words = df.select(col(column).alias("word")).where(F.col("word").isNotNull()).distinct()
     rows = words.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"word list {column!r} has more than {limit} entries")
-    return sorted(r["w"] for r in rows)
+        return words
+    return sorted(r["word"] for r in rows)
+
+
+def _rebuild_lists(df: DataFrame, column: str, step) -> DataFrame:
+    """Rewrite the token lists of ``column`` through a join on their tokens.
+
+    Each distinct list is exploded with the positions of its tokens;
+    ``step`` maps the exploded rows (``__list``, ``__pos``, ``__tok``) by
+    joining a word table, and may drop rows.  The lists are then rebuilt in
+    position order and joined back on the original list.  One list is one
+    row's text, so no group outgrows a row; repeated lists are exploded once.
+    Null stays null and a list left without tokens becomes empty.
+    """
+    lists = df.select(col(column).alias("__list")).where(F.col("__list").isNotNull()).distinct()
+    exploded = lists.select("__list", F.posexplode("__list").alias("__pos", "__tok"))
+    rebuilt = (
+        step(exploded)
+        .groupBy("__list")
+        .agg(F.sort_array(F.collect_list(F.struct("__pos", "__tok"))).alias("__s"))
+        .select("__list", F.col("__s.__tok").alias("__new"))
+    )
+    empty = F.array().cast(df.schema[column].dataType)
+    return (
+        df.join(rebuilt, col(column) == F.col("__list"), "left")
+        .withColumn(column, F.when(col(column).isNotNull(), F.coalesce(F.col("__new"), empty)))
+        .drop("__list", "__new")
+    )
+
+
+def drop_listed_tokens(df: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Remove from each list of ``column`` every token found in ``words`` (column ``word``)."""
+    listed = words.select(F.col("word").alias("__tok"))
+    return _rebuild_lists(df, column, lambda ex: ex.join(listed, "__tok", "left_anti"))
+
+
+def _joined_tokens(
+    texts: DataFrame, column: str, stop_words: DataFrame, latin_only: bool, null_as: str | None, name: str
+) -> DataFrame:
+    """Token lists of ``column`` with a large stop-word table removed by a join."""
+    base = texts.withColumn(name, prepared_tokens(col(column), (), latin_only, null_as))
+    return drop_listed_tokens(base, name, stop_words)
 
 
 def _per_distinct_text(
@@ -48,7 +96,7 @@ def _per_distinct_text(
 def clean_text(
     df: DataFrame,
     cols: Sequence[str],
-    stop_words: Sequence[str] = (),
+    stop_words: Words = (),
     null_as: str | None = None,
     latin_only: bool = False,
     distinct: bool = False,
@@ -58,8 +106,17 @@ def clean_text(
 
     By default this is one projection with no shuffle.  With ``distinct``
     each distinct text is cleaned once and joined back, which pays off for
-    columns that repeat a small set of texts.
+    columns that repeat a small set of texts.  A stop-word DataFrame (a list
+    too large for literals) is removed by a join, per distinct text.
     """
+    if isinstance(stop_words, DataFrame):
+        out = df
+        for c in cols:
+            source = (df if texts is None else texts).select(col(c)).distinct()
+            lookup = _joined_tokens(source, c, stop_words, latin_only, null_as, "__tok")
+            lookup = lookup.select(col(c), F.array_join("__tok", " ").alias("__clean"))
+            out = join_null_safe(out, lookup, [c], "left").withColumn(c, F.col("__clean")).drop("__clean")
+        return out
     if not distinct:
         return df.withColumns(
             {c: clean_text_column(col(c), stop_words, latin_only, null_as) for c in cols}
@@ -77,7 +134,7 @@ def clean_text(
 def text_tokens(
     df: DataFrame,
     column: str,
-    stop_words: Sequence[str] = (),
+    stop_words: Words = (),
     latin_only: bool = False,
     name: str = "tokens",
     distinct: bool = False,
@@ -85,7 +142,12 @@ def text_tokens(
     """Add the filtered token list of ``column`` (null text gives null).
 
     ``distinct`` tokenises each distinct text once and joins the lists back.
+    A stop-word DataFrame is removed by a join, per distinct text.
     """
+    if isinstance(stop_words, DataFrame):
+        source = df.select(col(column)).distinct()
+        lookup = _joined_tokens(source, column, stop_words, latin_only, None, name)
+        return join_null_safe(df, lookup, [column], "left")
     def make(x):
         return prepared_tokens(x, stop_words, latin_only)
 
@@ -94,11 +156,15 @@ def text_tokens(
     return _per_distinct_text(df, column, make, None, name)
 
 
-def lexicon_map(df: DataFrame, kind: str, limit: int = MAX_LEXICON_ROWS) -> dict[str, str]:
-    """The ``token -> form`` entries of one ``kind`` of a word-form lexicon (size-checked)."""
+def lexicon_map(df: DataFrame, kind: str, limit: int = MAX_LEXICON_ROWS) -> dict[str, str] | None:
+    """The ``token -> form`` entries of one ``kind`` of a word-form lexicon.
+
+    ``None`` when there are more than ``limit`` entries: the caller then
+    joins the lexicon instead of holding it as a literal map.
+    """
     rows = df.where(F.col("kind") == kind).select("token", "form").distinct().limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"lexicon kind {kind!r} has more than {limit} entries")
+        return None
     out: dict[str, str] = {}
     for r in rows:
         if r["token"] in out and out[r["token"]] != r["form"]:
@@ -114,20 +180,48 @@ def _replace_from(lookup):
     return replace
 
 
-def normalize_tokens(df: DataFrame, column: str, lexicon: DataFrame, steps: Sequence[str] = ("stem", "lemma")) -> DataFrame:
+def _forms_by_join(df: DataFrame, column: str, lexicon: DataFrame, kind: str) -> DataFrame:
+    """One normalisation step with the lexicon joined to the exploded tokens."""
+    forms = (
+        lexicon.where(F.col("kind") == kind)
+        .select(F.col("token").alias("__tok"), F.col("form").alias("__form"))
+        .distinct()
+    )
+    if forms.groupBy("__tok").count().where(F.col("count") > 1).limit(1).count():
+        raise ValueError(f"lexicon gives two {kind} forms for one token")
+    return _rebuild_lists(
+        df,
+        column,
+        lambda ex: ex.join(forms, "__tok", "left").select(
+            "__list", "__pos", F.coalesce("__form", "__tok").alias("__tok")
+        ),
+    )
+
+
+def normalize_tokens(
+    df: DataFrame,
+    column: str,
+    lexicon: DataFrame,
+    steps: Sequence[str] = ("stem", "lemma"),
+    limit: int = MAX_LEXICON_ROWS,
+) -> DataFrame:
     """Replace each token by its form of each kind in ``steps``, in order.
 
     Exact matches only; unknown tokens stay.  Order, repeats and list length
-    are kept, null stays null.  Each step is a map literal looked up inside
-    the array transform, so no token is exploded or shuffled.
+    are kept, null stays null.  A step with at most ``limit`` entries is a
+    map literal looked up inside the array transform, so no token is
+    exploded or shuffled; a larger one is joined to the exploded tokens of
+    each distinct list.
     """
-    out = col(column)
+    out = df
     for kind in steps:
-        m = lexicon_map(lexicon, kind)
-        if not m:
-            continue
-        out = F.transform(out, _replace_from(F.create_map(*[F.lit(x) for kv in sorted(m.items()) for x in kv])))
-    return df.withColumn(column, out)
+        m = lexicon_map(lexicon, kind, limit)
+        if m is None:
+            out = _forms_by_join(out, column, lexicon, kind)
+        elif m:
+            lookup = F.create_map(*[F.lit(x) for kv in sorted(m.items()) for x in kv])
+            out = out.withColumn(column, F.transform(col(column), _replace_from(lookup)))
+    return out
 
 
 def token_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:

@@ -24,6 +24,7 @@ from sparkscrub.operators.relational import exclude_values, join_null_safe, keep
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, zscore
 from sparkscrub.operators.text import (
+    Words,
     clean_text,
     normalize_tokens,
     text_tokens,
@@ -75,7 +76,7 @@ def indicator_rows(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "indicator_rows")
 
 
-def stop_words(spark: SparkSession, table_dir: str) -> list[str]:
+def stop_words(spark: SparkSession, table_dir: str) -> Words:
     return word_list(read_table(spark, table_dir, "stop_words"), "word")
 
 
@@ -222,7 +223,7 @@ def source_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- the cleaning job and its two branches --------------------------------
 
 
-def clean_indicators(raw: DataFrame, stops: list[str], config: CityConfig = CITY) -> DataFrame:
+def clean_indicators(raw: DataFrame, stops: Words, config: CityConfig = CITY) -> DataFrame:
     """The whole cleaning job over raw reports.
 
     The contracted order is text, label merge, imputation, duplicate
