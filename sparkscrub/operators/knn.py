@@ -82,30 +82,38 @@ def distinct_value_scores(
     sizes = d.groupBy(*[col(c) for c in by]).agg(
         F.sum("__m").alias("group_size"), F.count(F.lit(1)).alias("__nd")
     )
-    # One small job decides whether any group needs splitting; only then is
-    # the value-range plan (quantile cuts, edge copies) built.
-    if bucket_rows is None or sizes.where(F.col("__nd") > bucket_rows).limit(1).count() == 0:
+    # One small job finds the most distinct values in a group; only when it
+    # exceeds ``bucket_rows`` is the value-range plan (quantile cuts, edge
+    # copies) built, with enough ranges that each holds about that many.
+    most = 0 if bucket_rows is None else sizes.agg(F.max("__nd")).collect()[0][0] or 0
+    if bucket_rows is None or most <= bucket_rows:
         scored = d.withColumn("__s", _scores_in_window(d, by, k))
     else:
-        scored = _bucketed_scores(d, sizes, by, k, bucket_rows)
+        scored = _bucketed_scores(d, sizes, by, k, bucket_rows, -(-most // bucket_rows))
     out = join_null_safe(scored, sizes.drop("__nd"), by, "inner")
     score = F.when(F.col("group_size") >= k, F.col("__s") / F.lit(float(k)))
     return out.select(*[col(c) for c in by], F.col("__v").alias(value), "group_size", score.alias("score"))
 
 
 def _bucketed_scores(
-    d: DataFrame, sizes: DataFrame, by: Sequence[str], k: int, bucket_rows: int
+    d: DataFrame, sizes: DataFrame, by: Sequence[str], k: int, bucket_rows: int, n_ranges: int
 ) -> DataFrame:
-    """Distinct-value scores computed per value range of each large group."""
+    """Distinct-value scores computed per value range of each large group.
+
+    ``n_ranges`` ranges are cut at approximate quantiles of each large group,
+    so the largest group's ranges hold about ``bucket_rows`` distinct values
+    each.  Uneven cuts only change the work per task, never the scores.
+    """
     need = k - 1
     # Cut points only for groups with more distinct values than one range holds.
-    n_cuts = 64
-    probs = [i / n_cuts for i in range(1, n_cuts)]
+    n_ranges = max(2, n_ranges)
+    probs = [i / n_ranges for i in range(1, n_ranges)]
+    accuracy = max(QUANTILE_ACCURACY, 4 * n_ranges)
     big = sizes.where(F.col("__nd") > bucket_rows).select(*[col(c) for c in by], "__nd")
     cuts = (
         join_null_safe(d, big, by, "left_semi")
         .groupBy(*[col(c) for c in by])
-        .agg(F.percentile_approx("__v", probs, QUANTILE_ACCURACY).alias("__cuts"))
+        .agg(F.percentile_approx("__v", probs, accuracy).alias("__cuts"))
     )
     with_cuts = join_null_safe(d, cuts, by, "left")
     bucketed = with_cuts.withColumn(
