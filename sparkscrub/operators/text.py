@@ -12,9 +12,10 @@ from sparkscrub.functions.columns import col
 from sparkscrub.functions.text import clean_text_column, prepared_tokens
 from sparkscrub.operators.relational import join_null_safe
 
-# Word lists up to this size become literals in the plan; larger ones are
-# joined to the tokens instead.
-MAX_LEXICON_ROWS = 1_000_000
+# Word lists up to this size become literals in the plan.  The plan travels
+# with every task, so larger lists are joined to the tokens instead, where
+# adaptive execution broadcasts or shuffles them by their measured size.
+MAX_LEXICON_ROWS = 20_000
 
 # A word list: literal words, or a one-column DataFrame of words too many to
 # hold as literals.
