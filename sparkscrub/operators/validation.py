@@ -1,4 +1,4 @@
-"""Checking rows against a ground truth stored one cell per row."""
+"""Checking rows against a ground truth stored one cell per row, and comparing table versions."""
 
 from __future__ import annotations
 
@@ -50,3 +50,41 @@ def cell_differences(
         F.col("r.errors").alias("errors"),
         F.try_divide(F.col("r.errors").cast("double"), F.col("cells").cast("double")).alias("error_rate"),
     )
+
+
+def changed_cells(
+    old: DataFrame,
+    new: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    old_name: str = "old_value",
+    new_name: str = "new_value",
+    value_type: str | None = None,
+) -> DataFrame:
+    """Cells that differ between two versions of a table: ``key``, ``column``, old, new.
+
+    Rows are paired by ``key`` (nulls equal); keys present in only one
+    version are not changes.  A cell differs unless both versions are null
+    or equal.  The compared cells are cast to one type (``value_type``, else
+    the type of the first column) so they fit one column.  One join, then
+    each pair of rows is filtered to its changed cells before the explode,
+    so unchanged rows emit nothing.
+    """
+    columns = list(columns)
+    vtype = value_type or old.schema[columns[0]].dataType.simpleString()
+    o = old.select(col(key), *[col(c).cast(vtype).alias(f"__o{i}") for i, c in enumerate(columns)])
+    n = new.select(col(key), *[col(c).cast(vtype).alias(f"__n{i}") for i, c in enumerate(columns)])
+    joined = join_null_safe(o, n, [key], "inner")
+    cells = F.array(
+        *[
+            F.struct(F.lit(c).alias("column"), F.col(f"__o{i}").alias("o"), F.col(f"__n{i}").alias("n"))
+            for i, c in enumerate(columns)
+        ]
+    )
+    changed = F.filter(cells, lambda s: ~s["o"].eqNullSafe(s["n"]))
+    return joined.select(col(key), F.explode(changed).alias("__c")).select(
+        col(key),
+        F.col("__c.column").alias("column"),
+        F.col("__c.o").alias(old_name),
+        F.col("__c.n").alias(new_name),
+    )

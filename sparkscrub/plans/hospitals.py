@@ -19,6 +19,7 @@ from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_
 from sparkscrub.operators.repair import nullify, repair_negatives
 from sparkscrub.operators.reshape import to_long
 from sparkscrub.operators.scores import category_ids
+from sparkscrub.operators.validation import changed_cells
 from sparkscrub.schemas import HOSPITAL_IDS, HOSPITAL_MEASURES, REQUIRED_MEASURE
 from sparkscrub.sources.tables import read_table
 
@@ -66,6 +67,26 @@ def merge_hospital_sheets(spark: SparkSession, table_dir: str) -> DataFrame:
     return exclude_values(sheets.distinct(), {"provider_id": ROLLUP_PROVIDER})
 
 
+def hospital_sheet_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Measure cells that the second sheet revises for a provider of the first.
+
+    The merge keeps both rows of such a provider (they are not exact
+    repeats), so every downstream total counts the provider twice; this
+    lists where the two sheets disagree, one row per provider and measure,
+    with both figures and the change from the first sheet to the second.
+    """
+    first = exclude_values(read_table(spark, table_dir, "hospital_sheet_all").distinct(), {"provider_id": ROLLUP_PROVIDER})
+    second = exclude_values(read_table(spark, table_dir, "hospital_sheet_amc"), {"provider_id": ROLLUP_PROVIDER})
+    changed = changed_cells(first, second, "provider_id", HOSPITAL_MEASURES, "value_all", "value_amc")
+    return changed.select(
+        "provider_id",
+        F.col("column").alias("measure"),
+        "value_all",
+        "value_amc",
+        (F.col("value_amc") - F.col("value_all")).alias("change"),
+    )
+
+
 def write_merged_sheets(spark: SparkSession, table_dir: str, out_path: str, mode: str = "errorifexists") -> str:
     """Write the merged wide table (both sheets read with the declared schema)."""
     merge_hospital_sheets(spark, table_dir).write.mode(mode).parquet(out_path)

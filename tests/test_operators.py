@@ -18,6 +18,7 @@ from sparkscrub.operators.repair import nullify, repair_negatives
 from sparkscrub.operators.reshape import to_long, to_wide
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, zscore
+from sparkscrub.operators.validation import changed_cells
 from sparkscrub.operators.validation import flag_correct
 
 STOPS = ["the", "and", "of", "an", "a"]
@@ -269,3 +270,19 @@ def test_to_wide_first_by_order(spark):
     cells = spark.createDataFrame([(1, "a", "late", 2), (1, "a", "early", 1), (1, "a", None, 0)],
                                   "tid int, attribute string, v string, o int")
     assert to_wide(cells, "tid", "attribute", "v", ["a"], order_by="o").collect()[0].a == "early"
+
+
+def test_changed_cells_pairs_rows_by_key(spark):
+    old = spark.createDataFrame(
+        [(1, 1.0, None), (2, 2.0, 5.0), (3, 3.0, 3.0), (None, 0.0, 0.0)], "k long, a double, b double"
+    )
+    new = spark.createDataFrame(
+        [(1, 1.0, 4.0), (2, 2.5, None), (3, 3.0, 3.0), (4, 9.0, 9.0), (None, 1.0, 0.0)], "k long, a double, b double"
+    )
+    got = rows(changed_cells(old, new, "k", ["a", "b"]), "k", "column", "old_value", "new_value")
+    assert got == [
+        (1, "b", None, 4.0),
+        (2, "a", 2.0, 2.5),
+        (2, "b", 5.0, None),
+        (None, "a", 0.0, 1.0),
+    ]
