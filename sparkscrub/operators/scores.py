@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.config import materialize
@@ -48,10 +48,10 @@ def dense_rank_distinct(
     The distinct values are range-partitioned and sorted inside each range,
     so no task ever holds more than its own slice; each value then gets its
     position within the slice plus the number of values in all earlier
-    slices.  The offsets come from a table with one row per slice, the only
-    data that is ranked in one place.  The numbered values are written once
-    below the shared folder, so the positions are fixed even if a task is
-    re-run.  Nulls sort last in either direction.
+    slices.  As in ``RDD.zipWithIndex``, only the slice sizes -- one number
+    per partition -- reach the driver, which turns them into offsets.  The
+    numbered values are written once below the shared folder, so positions
+    stay fixed if a task is re-run.  Nulls sort last in either direction.
     """
     order = col(column).desc_nulls_last() if descending else col(column).asc_nulls_last()
     values = df.select(col(column)).distinct()
@@ -65,15 +65,15 @@ def dense_rank_distinct(
     # and the position inside the partition in the lower 33 bits.
     part = F.shiftright(F.col("__id"), 33)
     pos = F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
-    slices = numbered.groupBy(part.alias("__p")).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("__p", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    # One row per slice: the number of partitions bounds this side.
-    return (
-        numbered.withColumn("__p", part)
-        .join(F.broadcast(offsets), "__p")
-        .select(col(column), (F.col("__off") + pos + 1).cast("long").alias(name))
-    )
+    sizes = dict(numbered.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, total = [], 0
+    for p in range(max(sizes, default=-1) + 1):
+        offsets.append(total)
+        total += sizes.get(p, 0)
+    if not offsets:
+        return numbered.select(col(column), F.lit(None).cast("long").alias(name))
+    start = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
+    return numbered.select(col(column), (start + pos + 1).cast("long").alias(name))
 
 
 def category_ids(
