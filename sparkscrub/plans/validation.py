@@ -5,6 +5,8 @@ them, and measure cells, sources and majority-vote repairs against the truth.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,56 @@ from sparkscrub.schemas import (
 from sparkscrub.sources.tables import read_csv, read_table, write_csv
 
 
+@dataclass(frozen=True)
+class ValidationConfig:
+    """How a ground truth stored one cell per row is pivoted and matched.
+
+    ``index``, ``attribute`` and ``value`` name the truth cell columns;
+    ``attributes`` are the pivoted columns, in order; ``rename`` renames
+    pivoted columns (the record id, say) to the dirty table's names;
+    ``match_on`` are the columns a dirty row must equal; ``flag`` is the
+    added column.
+    """
+
+    attributes: tuple[str, ...]
+    match_on: tuple[str, ...]
+    index: str = "tid"
+    attribute: str = "attribute"
+    value: str = "correct_val"
+    rename: tuple[tuple[str, str], ...] = ()
+    flag: str = "correct_flg"
+
+
+HOSPITAL_VALIDATION = ValidationConfig(attributes=tuple(QUALITY_ATTRIBUTES), match_on=tuple(QUALITY_ATTRIBUTES))
+FLIGHT_VALIDATION = ValidationConfig(
+    attributes=tuple(FLIGHT_ATTRIBUTES),
+    match_on=("flight", *FLIGHT_ATTRIBUTES),
+    rename=(("tid", "flight"),),
+)
+
+
+def truth_table(cells: DataFrame, config: ValidationConfig) -> DataFrame:
+    """One row per record: the truth cells pivoted on the listed attributes, then renamed."""
+    wide = to_wide(cells, config.index, config.attribute, config.value, list(config.attributes))
+    return wide.withColumnsRenamed(dict(config.rename))
+
+
+def validate(dirty: DataFrame, cells: DataFrame, config: ValidationConfig) -> DataFrame:
+    """The dirty table with ``config.flag`` = '1' on rows equal to some truth record.
+
+    One pivot (a hash aggregate over the truth cells) and one null-safe left
+    join to the distinct truth tuples; one output row per dirty row.
+    """
+    return flag_correct(dirty, truth_table(cells, config), list(config.match_on), config.flag)
+
+
 def pivot_hospital_truth(spark: SparkSession, table_dir: str) -> DataFrame:
-    truth = read_table(spark, table_dir, "hospital_quality_truth")
-    return to_wide(truth, "tid", "attribute", "correct_val", QUALITY_ATTRIBUTES)
+    return truth_table(read_table(spark, table_dir, "hospital_quality_truth"), HOSPITAL_VALIDATION)
 
 
 def flag_correct_hospitals(spark: SparkSession, table_dir: str) -> DataFrame:
     dirty = read_table(spark, table_dir, "hospital_quality_dirty")
-    truth = pivot_hospital_truth(spark, table_dir)
-    return flag_correct(dirty, truth, QUALITY_ATTRIBUTES)
+    return validate(dirty, read_table(spark, table_dir, "hospital_quality_truth"), HOSPITAL_VALIDATION)
 
 
 def export_flagged_hospitals(spark: SparkSession, table_dir: str, out_path: str) -> None:
@@ -49,9 +92,7 @@ def hospital_cell_error_rates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def pivot_flight_truth(spark: SparkSession, table_dir: str) -> DataFrame:
-    truth = read_table(spark, table_dir, "flight_truth")
-    wide = to_wide(truth, "tid", "attribute", "correct_val", FLIGHT_ATTRIBUTES)
-    return wide.withColumnRenamed("tid", "flight").select("flight", *FLIGHT_ATTRIBUTES)
+    return truth_table(read_table(spark, table_dir, "flight_truth"), FLIGHT_VALIDATION)
 
 
 def flight_reports(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -60,11 +101,11 @@ def flight_reports(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def flag_flights(reports: DataFrame, truth_wide: DataFrame) -> DataFrame:
     """Flag reports equal to their flight's truth on all six time and gate columns."""
-    return flag_correct(reports, truth_wide, ["flight"] + FLIGHT_ATTRIBUTES)
+    return flag_correct(reports, truth_wide, list(FLIGHT_VALIDATION.match_on), FLIGHT_VALIDATION.flag)
 
 
 def flag_correct_flights(spark: SparkSession, table_dir: str) -> DataFrame:
-    return flag_flights(flight_reports(spark, table_dir), pivot_flight_truth(spark, table_dir))
+    return validate(flight_reports(spark, table_dir), read_table(spark, table_dir, "flight_truth"), FLIGHT_VALIDATION)
 
 
 def export_flagged_flights(spark: SparkSession, table_dir: str, out_path: str) -> None:
