@@ -8,6 +8,7 @@ and scoring is a projection.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -49,13 +50,19 @@ def probability_of_one(scored: DataFrame, name: str = "p_correct") -> DataFrame:
 
 
 def fit_measure_regressions(
-    wide: DataFrame, measures: Sequence[str], categorical: Sequence[str] = ("state",), reg: float = 0.01
+    wide: DataFrame,
+    measures: Sequence[str],
+    categorical: Sequence[str] = ("state",),
+    reg: float = 0.01,
+    parallelism: int = 4,
 ) -> dict:
     """One linear regression per measure, from the other measures and ``categorical``.
 
     Missing feature cells are filled with the column median (computed once)
     and flagged by an indicator, so a row with gaps still gets a prediction.
-    Each model is fitted by the normal equations: one aggregation pass.
+    Each model is fitted by the normal equations: one aggregation pass.  Up
+    to ``parallelism`` models are fitted at once, as concurrent Spark jobs
+    (as ``CrossValidator`` does), so small fits share the cluster.
     """
     medians = scalar_values(wide.agg(*[F.median(col(m)).alias(m) for m in measures]))
     feats = wide.select(
@@ -68,8 +75,7 @@ def fit_measure_regressions(
                         handleInvalid="keep")
     prep = Pipeline(stages=[*idx, enc]).fit(feats)
     prepared = prep.transform(feats)
-    models = {}
-    for m in measures:
+    def fit_one(m: str):
         inputs = [f"{c}__v" for c in categorical] + [f"{o}__f" for o in measures if o != m] + [
             f"{o}__miss" for o in measures if o != m
         ]
@@ -77,7 +83,10 @@ def fit_measure_regressions(
         lr = LinearRegression(featuresCol=f"{m}__x", labelCol=m, predictionCol=f"{m}__pred", solver="normal",
                               regParam=reg)
         train = vec.transform(prepared.where(col(m).isNotNull()))
-        models[m] = (vec, lr.fit(train))
+        return m, (vec, lr.fit(train))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        models = dict(pool.map(fit_one, list(measures)))
     return {"medians": medians, "prep": prep, "models": models}
 
 

@@ -250,10 +250,13 @@ def hospital_measure_repair_model(spark: SparkSession, table_dir: str) -> DataFr
 
     Negative cells count as missing.  Each measure is predicted from the
     provider's other measures and its state by a linear model fitted on the
-    providers where that measure is known; known cells are kept.
+    providers where that measure is known; known cells are kept.  The merged
+    sheet is written once below the shared folder: the medians, the state
+    index and every model's fitting pass then scan it instead of merging the
+    sheets again.
     """
     from sparkscrub.operators.models import fit_measure_regressions, predict_measures
 
-    wide = nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
+    wide = materialize(nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES), "hospital-wide")
     fitted = fit_measure_regressions(wide, HOSPITAL_MEASURES)
     return predict_measures(wide, fitted, HOSPITAL_MEASURES)
