@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.config import fresh_dir
+from sparkscrub.config import fresh_dir, materialize
 from sparkscrub.functions.columns import col
 from sparkscrub.operators.reshape import to_wide
 from sparkscrub.operators.validation import cell_differences, flag_correct
@@ -254,10 +254,12 @@ def flight_cell_correctness_model(spark: SparkSession, table_dir: str) -> DataFr
 
     The model is fitted on the cells the ground truth covers and scores
     every reported cell, including those of flights the truth does not know.
+    The features are written once below the shared folder, so the indexers,
+    the fit and the scoring pass scan them instead of redoing their joins.
     """
     from sparkscrub.operators.models import fit_cell_classifier, probability_of_one
 
-    features = flight_cell_features(spark, table_dir)
+    features = materialize(flight_cell_features(spark, table_dir), "flight-cell-features")
     model = fit_cell_classifier(features.where(F.col("label").isNotNull()), FLIGHT_CATEGORICAL, FLIGHT_NUMERIC)
     scored = probability_of_one(model.transform(features))
     return scored.select(
