@@ -6,7 +6,8 @@ and estimates are re-voted with those weights, for a fixed number of rounds
 Accu, without copy detection).  Every round is a weighted vote -- an
 aggregate per (item, attribute, value) and a pick per cell -- plus one
 aggregate per source; the per-source weights are a small table written to
-the shared folder each round, which also cuts the lineage of the loop.
+the shared folder each round, which also cuts the lineage of the loop, and
+the input cells are written there once before the first round.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from sparkscrub.config import materialize
 
 def _pick(cells: DataFrame, weights: DataFrame, item: str, attribute: str) -> DataFrame:
     """Weighted vote per cell: the value with the largest total source weight."""
-    # Each source counts once per cell and value, however often it repeats itself.
+    # ``cells`` holds each (source, cell, value) once, so a source counts once
+    # per cell and value, however often it repeats itself.
     votes = (
         cells.select("src", item, attribute, "value")
-        .distinct()
         .join(weights, "src")
         .groupBy(item, attribute, "value")
         .agg(F.sum("weight").alias("score"), F.count(F.lit(1)).alias("sources"))
@@ -57,7 +58,15 @@ def discover_truth(
     log-odds of its smoothed agreement rate, floored at a small positive
     value so that no source votes against the others.
     """
-    cells = cells.where(F.col("value").isNotNull())
+    # Every round reads the cells twice.  They are written once, as distinct
+    # (source, cell, value) rows with their report count ``__n``, so the rounds
+    # scan a narrow table instead of recomputing how the cells were derived.
+    cells = materialize(
+        cells.where(F.col("value").isNotNull())
+        .groupBy("src", item, attribute, "value")
+        .agg(F.count(F.lit(1)).alias("__n")),
+        "truth-cells",
+    )
     weights = materialize(
         cells.select("src").distinct().withColumn("weight", F.lit(math.log(prior / (1 - prior)))),
         "truth-weights",
@@ -65,9 +74,10 @@ def discover_truth(
     for _ in range(rounds):
         picks = _pick(cells, weights, item, attribute)
         agree = cells.join(picks.select(item, attribute, F.col("value").alias("__pick")), [item, attribute])
+        # Agreement counts every report, repeats included.
         acc = agree.groupBy("src").agg(
-            ((F.sum((F.col("value") == F.col("__pick")).cast("double")) + smoothing)
-             / (F.count(F.lit(1)) + 2 * smoothing)).alias("accuracy")
+            ((F.sum(F.when(F.col("value") == F.col("__pick"), F.col("__n")).otherwise(0)).cast("double") + smoothing)
+             / (F.sum("__n") + 2 * smoothing)).alias("accuracy")
         )
         weights = materialize(
             acc.withColumn(
