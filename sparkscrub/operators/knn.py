@@ -27,6 +27,7 @@ same, row for row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -95,6 +96,30 @@ def distinct_value_scores(
     return out.select(*[col(c) for c in by], F.col("__v").alias(value), "group_size", score.alias("score"))
 
 
+def _cuts_at_or_below(cuts: Column, v: Column, n_cuts: int) -> Column:
+    """How many of the ascending ``cuts`` are <= ``v``, by binary search.
+
+    A fixed number of halving steps (``ceil(log2(n_cuts + 1))``) folded over
+    a ``(lo, hi)`` bracket that always holds the answer, so each value costs
+    a logarithmic number of lookups however many ranges a group is cut into.
+    """
+    steps = max(1, math.ceil(math.log2(n_cuts + 1)))
+
+    def halve(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi + 1) / 2).cast("int")
+        at_or_below = F.element_at(cuts, F.greatest(mid, F.lit(1))) <= v
+        narrowed = F.struct(
+            F.when(at_or_below, mid).otherwise(lo).alias("lo"),
+            F.when(at_or_below, hi).otherwise(mid - 1).alias("hi"),
+        )
+        return F.when(lo >= hi, acc).otherwise(narrowed)
+
+    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).cast("int").alias("hi"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)
+    return F.when(cuts.isNotNull(), found["lo"])
+
+
 def _bucketed_scores(
     d: DataFrame, sizes: DataFrame, by: Sequence[str], k: int, bucket_rows: int, n_ranges: int
 ) -> DataFrame:
@@ -117,10 +142,7 @@ def _bucketed_scores(
     )
     with_cuts = join_null_safe(d, cuts, by, "left")
     bucketed = with_cuts.withColumn(
-        "__b",
-        F.coalesce(
-            F.size(F.filter(F.col("__cuts"), lambda c: c <= F.col("__v"))), F.lit(0)
-        ).cast("int"),
+        "__b", F.coalesce(_cuts_at_or_below(F.col("__cuts"), F.col("__v"), n_ranges - 1), F.lit(0)).cast("int")
     ).drop("__cuts")
 
     # The k-1 smallest and largest distinct values of every non-empty range.

@@ -110,3 +110,18 @@ def test_category_ids_over_many_partitions(spark):
     text = {k: k[0] + (k[1] if k[1] is not None else "nan") for k in set(keys)}
     order = sorted(set(text.values()), reverse=True)
     assert got == {k: order.index(t) + 1 for k, t in text.items()}
+
+
+@SETTINGS
+@given(st.lists(st.sampled_from([0.5, 1.0, 1.0, 2.0, 3.5, 7.0]) | st.floats(-5, 5), max_size=70), st.floats(-6, 8))
+def test_range_lookup_equals_bisect(spark, cuts, v):
+    from bisect import bisect_right
+
+    from pyspark.sql import functions as F
+
+    from sparkscrub.operators.knn import _cuts_at_or_below
+
+    cuts = sorted(cuts)
+    df = spark.createDataFrame([(cuts, v)], "cuts array<double>, v double")
+    got = df.select(_cuts_at_or_below(F.col("cuts"), F.col("v"), len(cuts)).alias("b")).first().b
+    assert got == bisect_right(cuts, v)
