@@ -175,6 +175,32 @@ def indicator_table_zscores(spark: SparkSession, table_dir: str) -> DataFrame:
     return zscore(indicator_rows(spark, table_dir), "value", (), ddof=0)
 
 
+def indicator_late_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per reporting period: reports, those loaded after the year following it, and the worst delay.
+
+    A report is late when it is loaded after the end of the year that follows
+    the last year of its period (``2012`` and ``2010-2012`` both end in 2012,
+    so reports loaded in 2014 or later are late).  Rows whose period names no
+    year are left out.  The delays tell how long a streaming job must accept
+    late reports.  One partial aggregate over the reports.
+    """
+    end_year = F.element_at(F.split(col("year"), "-"), -1).try_cast("int")
+    rows = indicator_rows(spark, table_dir).select(
+        col("year"), (F.year("reported_at") - end_year - 1).alias("__late_by")
+    )
+    late = F.col("__late_by") > 0
+    return (
+        rows.where(F.col("__late_by").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(late).alias("late_reports"),
+            F.max(F.when(late, F.col("__late_by"))).alias("max_years_late"),
+        )
+        .withColumn("late_share", F.try_divide(F.col("late_reports").cast("double"), F.col("reports").cast("double")))
+    )
+
+
 def indicator_conflict_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Record keys reported with at least two distinct values, before any cleaning."""
     v = col("value")
