@@ -149,6 +149,7 @@ def text_tokens(
         source = df.select(col(column)).distinct()
         lookup = _joined_tokens(source, column, stop_words, latin_only, None, name)
         return join_null_safe(df, lookup, [column], "left")
+
     def make(x):
         return prepared_tokens(x, stop_words, latin_only)
 
