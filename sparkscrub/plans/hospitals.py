@@ -228,20 +228,21 @@ def hospital_branch_disagreement(spark: SparkSession, table_dir: str) -> DataFra
 def run_hospital_job(
     spark: SparkSession, table_dir: str, out_dir: str, config: HospitalConfig = HOSPITAL
 ) -> dict[str, str]:
-    """Write the long table, then both branches and their state totals from it."""
+    """Write the long table, then both branches from it, then each branch's state totals."""
     long_path = f"{out_dir}/long"
     clean_measures(merge_hospital_sheets(spark, table_dir), config).write.parquet(long_path)
     long = spark.read.parquet(long_path)
-    outputs = {
-        "z_inliers": z_inliers(long, config),
-        "z_state_share": share_of_total(state_deaths(z_inliers(long, config), config), "deaths"),
-        "knn_inliers": knn_inliers(long, config),
-        "knn_state_share": share_of_total(state_deaths(knn_inliers(long, config), config), "deaths"),
-    }
     paths = {"long": long_path}
-    for name, df in outputs.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         paths[name] = f"{out_dir}/{name}"
         df.write.parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    # Each branch is computed once; its state totals are taken from the written rows.
+    for branch, rows in (("z", z_inliers(long, config)), ("knn", knn_inliers(long, config))):
+        kept = write(f"{branch}_inliers", rows)
+        write(f"{branch}_state_share", share_of_total(state_deaths(kept, config), "deaths"))
     return paths
 
 

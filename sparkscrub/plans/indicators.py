@@ -281,15 +281,17 @@ def run_city_indicator_job(
         cleaned_path
     )
     cleaned = spark.read.parquet(cleaned_path)
-    outputs = {
-        "z_inliers": z_inliers(cleaned, config),
-        "z_box_stats": box_stats(z_inliers(cleaned, config), config.breakdown, config.value),
-        "knn_inliers": knn_inliers(cleaned, config),
-    }
     paths = {"cleaned": cleaned_path}
-    for name, df in outputs.items():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         paths[name] = f"{out_dir}/{name}"
         df.write.parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    # The box statistics are taken from the written inliers, not recomputed.
+    inliers = write("z_inliers", z_inliers(cleaned, config))
+    write("z_box_stats", box_stats(inliers, config.breakdown, config.value))
+    write("knn_inliers", knn_inliers(cleaned, config))
     return paths
 
 
