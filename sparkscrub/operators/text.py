@@ -122,13 +122,21 @@ def clean_text(
         return df.withColumns(
             {c: clean_text_column(col(c), stop_words, latin_only, null_as) for c in cols}
         )
+    # Every column is cleaned by the same expression, so one lookup holds the
+    # distinct texts of all of them: the texts are scanned and de-duplicated
+    # once, each distinct text is cleaned once, and every column's join reads
+    # the same (reused) shuffle.
+    source = df if texts is None else texts
+    every_text = F.explode(F.array(*[col(c).cast("string") for c in cols])).alias("__t")
+    lookup = (
+        source.select(every_text)
+        .distinct()
+        .withColumn("__clean", clean_text_column(F.col("__t"), stop_words, latin_only, null_as))
+    )
     out = df
     for c in cols:
-        def make(x, c=c):
-            return clean_text_column(x, stop_words, latin_only, null_as)
-
-        out = _per_distinct_text(out, c, make, texts.select(col(c)) if texts is not None else None, "__clean")
-        out = out.withColumn(c, F.col("__clean")).drop("__clean")
+        joined = out.join(lookup, col(c).eqNullSafe(F.col("__t")), "left")
+        out = joined.withColumn(c, F.col("__clean")).drop("__t", "__clean")
     return out
 
 
