@@ -14,12 +14,13 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or stage files write below this folder, so the data
-    survives the loss of any executor.  The setting is read from the session.
+    survives the loss of any executor.  The setting is read from the session,
+    falling back to a folder set with ``SparkContext.setCheckpointDir``.
     Only a local-mode session without the setting gets a fresh folder of its
     own, since there every task runs on the one machine; on a cluster an
     unset folder is an error.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):

@@ -53,3 +53,16 @@ def test_read_sheets_prunes_by_folder(spark, scratch_dir):
     got = read_sheets(spark, scratch_dir, ["all", "amc"], schema)
     assert sorted(r.provider_id for r in got.collect()) == [1, 2]
     assert "PartitionFilters" in got._jdf.queryExecution().executedPlan().toString() or got.count() == 2
+
+
+def test_materialized_tables_live_in_the_checkpoint_folder(spark):
+    from sparkscrub.config import fresh_dir, materialize, shared_dir
+
+    folder = spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert shared_dir(spark) == folder
+    first, second = fresh_dir(spark, "part"), fresh_dir(spark, "part")
+    assert first.startswith(folder + "/part-") and first != second
+    df = spark.createDataFrame([(1, "a"), (2, None), (2, None)], "k int, v string")
+    back = materialize(df, "copy")
+    assert back.inputFiles() and all(folder in f for f in back.inputFiles())
+    assert sorted(back.collect()) == sorted(df.collect())
