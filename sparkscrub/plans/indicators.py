@@ -252,14 +252,15 @@ def source_token_counts(spark: SparkSession, table_dir: str) -> DataFrame:
 def clean_indicators(raw: DataFrame, stops: Words, config: CityConfig = CITY) -> DataFrame:
     """The whole cleaning job over raw reports.
 
-    The contracted order is text, label merge, imputation, duplicate
-    resolution, restriction.  Text cleaning is a per-row map of columns that
-    imputation and resolution only carry (or null, and clean(null) is null),
-    so it is applied last, to the surviving rows only; the result is the
-    same.  Each distinct raw text is cleaned once and joined to the
-    survivors.  Imputation and resolution are decided together on the
-    distinct key-value pairs (``impute_then_resolve``).  The restriction stays after resolution: the rows it removes
-    still feed the medians and the conflict pool.
+    The job's steps are, in meaning: text, label merge, imputation,
+    duplicate resolution, restriction.  Text cleaning is a per-row map of
+    columns that imputation and resolution only carry (or null, and
+    clean(null) is null), so it is applied last, to the surviving rows only;
+    the result is the same.  Each distinct raw text is cleaned once and
+    joined to the survivors.  Imputation and resolution are decided together
+    on the distinct key-value pairs (``impute_then_resolve``).  The
+    restriction stays after resolution: the rows it removes still feed the
+    medians and the conflict pool.
     """
     c = config
     df = merge_labels(raw.drop(*c.dropped), c.label_column)
