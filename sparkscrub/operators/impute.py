@@ -70,3 +70,40 @@ def impute(
     missing = join_null_safe(df.where(v.isNull()), stats.select(*[col(c) for c in by], "__fill"), by, "left")
     missing = missing.withColumn(value, F.coalesce(F.col("__fill"), pool_stat)).drop("__fill")
     return df.where(v.isNotNull()).unionByName(missing.select(*[col(c) for c in df.columns]))
+
+
+def fill_report(
+    df: DataFrame, value: str, by: Sequence[str], stat: str = "median", approx: bool = False
+) -> DataFrame:
+    """Per group of ``by`` with a missing ``value``: what ``impute`` filled it with.
+
+    Columns: the group keys, ``rows``, ``missing`` (null values before the
+    fill), ``fill_source`` -- ``group`` when the group's own statistic was
+    used, ``pooled`` when the pooled one was (groups with no value, and the
+    group of rows with a null key part), ``unfilled`` when the pool was empty
+    -- and ``fill_value``.  The rows are marked before ``impute`` runs and
+    summarised by one partial aggregate afterwards, so the report always
+    agrees with the filled table.
+    """
+    by = list(by)
+    marked = df.select(*[col(c) for c in by], col(value).alias("__value")).withColumn(
+        "__missing", F.col("__value").isNull()
+    )
+    filled = impute(marked, "__value", by, stat, approx)
+    missing = F.col("__missing")
+    report = (
+        filled.groupBy(*[col(c) for c in by])
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(missing, F.lit(1))).alias("missing"),
+            F.max(F.when(missing, F.col("__value"))).alias("fill_value"),
+        )
+        .where(F.col("missing") > 0)
+    )
+    own = all_not_null(by) & (F.col("rows") > F.col("missing"))
+    source = (
+        F.when(own, F.lit("group"))
+        .when(F.col("fill_value").isNotNull(), F.lit("pooled"))
+        .otherwise(F.lit("unfilled"))
+    )
+    return report.select(*[col(c) for c in by], "rows", "missing", source.alias("fill_source"), "fill_value")

@@ -16,7 +16,7 @@ from sparkscrub.config import materialize
 from sparkscrub.functions.columns import any_null, col
 from sparkscrub.operators.aggregates import box_stats, group_mean, group_median
 from sparkscrub.operators.duplicates import distinct_rows, drop_all_duplicates, duplicate_rows
-from sparkscrub.operators.impute import impute
+from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.records import impute_then_resolve
 from sparkscrub.operators.outliers import drop_knn_outliers, keep_z_inliers
@@ -121,6 +121,16 @@ def impute_indicator_means(spark: SparkSession, table_dir: str) -> DataFrame:
     return impute(indicator_rows(spark, table_dir), "value", K4, "mean")
 
 
+def indicator_fill_sources(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per imputation group with missing values: how many, and the median they got.
+
+    Tells whether each fill came from the group's own median or from the
+    pooled median, so a team can see how much of the cleaned table is
+    estimated rather than reported, and where.
+    """
+    return fill_report(indicator_rows(spark, table_dir), "value", K4, "median")
+
+
 def resolve_indicator_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     return resolve_duplicates(indicator_rows(spark, table_dir), K6, "value")
 

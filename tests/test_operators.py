@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkscrub.functions.text import clean_text_column
 from sparkscrub.operators.aggregates import box_stats, share_of_total
 from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows, keep_one
-from sparkscrub.operators.impute import impute
+from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, keep_z_inliers
 from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, keep_groups
@@ -286,3 +286,29 @@ def test_changed_cells_pairs_rows_by_key(spark):
         (2, "b", 5.0, None),
         (None, "a", 0.0, 1.0),
     ]
+
+
+def test_fill_report_names_each_fill_and_its_source(spark):
+    rows = [
+        ("a", 1.0), ("a", 2.0), ("a", 9.0), ("a", None),
+        ("b", None), ("b", None),
+        ("c", 10.0), ("c", 20.0), ("c", None),
+        ("d", 4.0), ("d", 4.0),
+        (None, None), (None, 7.0),
+    ]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.rows, r.missing, r.fill_source, r.fill_value) for r in fill_report(df, "v", ["g"]).collect()}
+    # The pool holds groups a and c after their own fill: 1, 2, 2, 9, 10, 15, 20.
+    assert got == {
+        "a": (4, 1, "group", 2.0),
+        "b": (2, 2, "pooled", 9.0),
+        "c": (3, 1, "group", 15.0),
+        None: (2, 1, "pooled", 9.0),
+    }
+    filled = {(r.g, r.v) for r in impute(df, "v", ["g"]).collect()}
+    assert ("b", 9.0) in filled and (None, 9.0) in filled
+
+
+def test_fill_report_with_an_empty_pool(spark):
+    df = spark.createDataFrame([("x", None), ("x", None), ("y", 3.0)], "g string, v double")
+    assert [tuple(r) for r in fill_report(df, "v", ["g"]).collect()] == [("x", 2, 2, "unfilled", None)]
