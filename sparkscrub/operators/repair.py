@@ -16,6 +16,12 @@ def nullify(df: DataFrame, cols: Sequence[str], invalid: Callable[[Column], Colu
     return df.withColumns({c: F.when(~F.coalesce(bad(col(c)), F.lit(False)), col(c)) for c in cols})
 
 
+def _valid_median(cell: Column, approx: bool) -> Column:
+    """Median of the non-negative cells: exact, or from a fixed-size sketch."""
+    valid = F.when(cell >= 0, cell)
+    return F.percentile_approx(valid, 0.5, 10000) if approx else F.median(valid)
+
+
 def repair_negatives(
     df: DataFrame, cols: Sequence[str], null_as: float | None = None, approx: bool = False
 ) -> DataFrame:
@@ -32,11 +38,8 @@ def repair_negatives(
     """
     cols = list(cols)
     cells = {c: (F.coalesce(col(c), F.lit(float(null_as))) if null_as is not None else col(c)) for c in cols}
-    def center(c: Column) -> Column:
-        return F.percentile_approx(c, 0.5, 10000) if approx else F.median(c)
-
     medians = scalar_values(
-        df.agg(*[center(F.when(cells[c] >= 0, cells[c])).alias(f"m{i}") for i, c in enumerate(cols)])
+        df.agg(*[_valid_median(cells[c], approx).alias(f"m{i}") for i, c in enumerate(cols)])
     )
     repaired = {}
     for i, c in enumerate(cols):
@@ -45,3 +48,28 @@ def repair_negatives(
             cell = F.when(cell == F.lit(float(null_as)), F.lit(None).cast("double")).otherwise(cell)
         repaired[c] = cell
     return df.withColumns(repaired)
+
+
+def repair_report(df: DataFrame, cols: Sequence[str], approx: bool = False) -> DataFrame:
+    """One row per column of ``cols``: what ``repair_negatives`` does to it.
+
+    Columns: ``measure``, ``rows``, ``missing`` (null cells, which stay
+    missing), ``negatives`` (cells the repair replaces) and ``median_used``
+    (the median of the valid cells that replaces them; null when the column
+    has no valid cell).  Every column is summarised by the same single
+    aggregate the repair uses, then the one result row is turned into one row
+    per column.
+    """
+    cols = list(cols)
+    summaries = [
+        F.struct(
+            F.lit(c).alias("measure"),
+            F.count(F.when(col(c).isNull(), F.lit(1))).alias("missing"),
+            F.count(F.when(col(c) < 0, F.lit(1))).alias("negatives"),
+            _valid_median(col(c), approx).alias("median_used"),
+        )
+        for c in cols
+    ]
+    one_row = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*summaries).alias("__per_column"))
+    per_column = one_row.select("rows", F.explode("__per_column").alias("__c"))
+    return per_column.select("__c.measure", "rows", "__c.missing", "__c.negatives", "__c.median_used")

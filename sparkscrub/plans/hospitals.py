@@ -16,7 +16,7 @@ from sparkscrub.operators.aggregates import box_stats, group_sum, quartiles, sha
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, z_outliers
 from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, join_null_safe, union_all
-from sparkscrub.operators.repair import nullify, repair_negatives
+from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long
 from sparkscrub.operators.scores import category_ids
 from sparkscrub.operators.validation import changed_cells
@@ -97,6 +97,15 @@ def nullify_negative_measures(spark: SparkSession, table_dir: str) -> DataFrame:
     return nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
 
 
+def hospital_repair_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per measure of the merged sheet: missing cells, negative cells and the median that replaces them.
+
+    Shows how much of each measure the negative repair invents, before the
+    sheet is unpivoted and screened for outliers.
+    """
+    return repair_report(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
+
+
 def repair_hospital_negatives(spark: SparkSession, table_dir: str) -> DataFrame:
     return repair_negatives(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES)
 

@@ -14,7 +14,7 @@ from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, keep_z_inliers
 from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, keep_groups
-from sparkscrub.operators.repair import nullify, repair_negatives
+from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long, to_wide
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, zscore
@@ -312,3 +312,14 @@ def test_fill_report_names_each_fill_and_its_source(spark):
 def test_fill_report_with_an_empty_pool(spark):
     df = spark.createDataFrame([("x", None), ("x", None), ("y", 3.0)], "g string, v double")
     assert [tuple(r) for r in fill_report(df, "v", ["g"]).collect()] == [("x", 2, 2, "unfilled", None)]
+
+
+def test_repair_report_counts_what_the_repair_changes(spark):
+    df = spark.createDataFrame(
+        [(1, 4.0, -1.0), (2, -3.0, -2.0), (3, None, None), (4, 2.0, -5.0), (5, 9.0, None)],
+        "id int, a double, b double",
+    )
+    got = {r.measure: (r.rows, r.missing, r.negatives, r.median_used) for r in repair_report(df, ["a", "b"]).collect()}
+    assert got == {"a": (5, 1, 1, 4.0), "b": (5, 2, 3, None)}
+    repaired = {r.id: r.a for r in repair_negatives(df, ["a", "b"]).collect()}
+    assert repaired[2] == got["a"][3]
