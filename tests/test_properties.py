@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows
-from sparkscrub.operators.impute import impute
+from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, dense_rank_distinct
@@ -125,3 +125,45 @@ def test_range_lookup_equals_bisect(spark, cuts, v):
     df = spark.createDataFrame([(cuts, v)], "cuts array<double>, v double")
     got = df.select(_cuts_at_or_below(F.col("cuts"), F.col("v"), len(cuts)).alias("b")).first().b
     assert got == bisect_right(cuts, v)
+
+
+def brute_force_fill_report(rows):
+    """Per group with a missing value: rows, missing, source and fill, by direct counting."""
+    def median(xs):
+        xs = sorted(xs)
+        n = len(xs)
+        return None if n == 0 else (xs[(n - 1) // 2] + xs[n // 2]) / 2
+
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
+    own, pool = {}, []
+    for g, vs in by_group.items():
+        seen = [v for v in vs if v is not None]
+        if g is not None and seen:
+            own[g] = median(seen)
+            if len(seen) < len(vs):
+                pool += seen + [own[g]] * (len(vs) - len(seen))
+    pooled = median(pool)
+    out = {}
+    for g, vs in by_group.items():
+        missing = sum(v is None for v in vs)
+        if missing:
+            if g in own:
+                out[g] = (len(vs), missing, "group", own[g])
+            else:
+                out[g] = (len(vs), missing, "pooled" if pooled is not None else "unfilled", pooled)
+    return out
+
+
+@SETTINGS
+@given(rows_strategy)
+def test_fill_report_equals_direct_counting(spark, rows):
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.rows, r.missing, r.fill_source, r.fill_value) for r in fill_report(df, "v", ["g"]).collect()}
+    want = brute_force_fill_report(rows)
+    assert got.keys() == want.keys()
+    for g, (n, m, source, fill) in want.items():
+        gn, gm, gsource, gfill = got[g]
+        assert (gn, gm, gsource) == (n, m, source)
+        assert (gfill is None and fill is None) or abs(gfill - fill) < 1e-9
