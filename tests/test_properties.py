@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows
 from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
+from sparkscrub.operators.repair import repair_report
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, dense_rank_distinct
 
@@ -167,3 +168,19 @@ def test_fill_report_equals_direct_counting(spark, rows):
         gn, gm, gsource, gfill = got[g]
         assert (gn, gm, gsource) == (n, m, source)
         assert (gfill is None and fill is None) or abs(gfill - fill) < 1e-9
+
+
+@SETTINGS
+@given(st.lists(st.tuples(values, values), min_size=1, max_size=40))
+def test_repair_report_equals_direct_counting(spark, rows):
+    df = spark.createDataFrame(rows, "a double, b double")
+    got = {r.measure: r for r in repair_report(df, ["a", "b"]).collect()}
+    for i, name in enumerate(["a", "b"]):
+        cells = [row[i] for row in rows]
+        valid = sorted(v for v in cells if v is not None and v >= 0)
+        n = len(valid)
+        median = None if n == 0 else (valid[(n - 1) // 2] + valid[n // 2]) / 2
+        r = got[name]
+        assert (r.rows, r.missing) == (len(rows), sum(v is None for v in cells))
+        assert r.negatives == sum(v is not None and v < 0 for v in cells)
+        assert (r.median_used is None and median is None) or abs(r.median_used - median) < 1e-9
