@@ -40,6 +40,8 @@ def test_dirty_tables(spark, odd_dir, name):
         "hospital_z_state_share",
         "flag_correct_flights",
         "source_token_counts",
+        "indicator_fill_sources",
+        "hospital_repair_report",
     ],
 )
 def test_small_tables(spark, small_dir, name):
