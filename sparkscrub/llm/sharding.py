@@ -30,7 +30,7 @@ def text_key(text: Column, row_id: Column) -> Column:
 
 
 def below(keys: np.ndarray) -> Column:
-    """A column function's worth of binary search: how many of the sorted ``keys`` are at or below ``key``."""
+    """How many of the sorted ``keys`` are at or below the column ``key``, by binary search."""
 
     @F.pandas_udf("int")
     def position(key: pd.Series) -> pd.Series:
