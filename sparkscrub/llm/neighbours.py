@@ -22,7 +22,6 @@ from sparkscrub.functions.columns import col
 from sparkscrub.sources.tables import table_path
 
 EDGES = "id long, neighbour long, score float"
-MEMBERS = "array<struct<id:long,vector:array<float>>>"
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -41,19 +40,33 @@ def nearest(edges: DataFrame, most: int, by: str = "id") -> DataFrame:
     return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
 
 
+def coded(vectors: DataFrame) -> DataFrame:
+    """Vectors with a ``code``, their direction in one byte per component; near enough to build the graph."""
+
+    @F.pandas_udf("binary")
+    def code(column: pd.Series) -> pd.Series:
+        return pd.Series([np.rint(v * (127 / np.abs(v).max())).astype(np.int8).tobytes() for v in column])
+
+    return vectors.withColumn("code", code("vector"))
+
+
 def compare_members(groups: DataFrame, keep: int) -> DataFrame:
-    """Compare the vectors in each row's ``members``; the ``keep`` nearest others of each become edges."""
+    """Compare the vectors in each row's ``members`` (id, code, floor).
+
+    The ``keep`` nearest others of each become edges, if above its floor.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             members = batch.column(0)
             flat = members.flatten()
-            ids = flat.field("id").to_numpy()
+            ids, floors = flat.field("id").to_numpy(), flat.field("floor").to_numpy()
+            vectors = np.frombuffer(b"".join(flat.field("code").to_pylist()), np.int8)
             if not len(ids):
                 continue
-            vectors = flat.field("vector").flatten().to_numpy().reshape(len(ids), -1)
-            vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-            bounds = np.append(0, np.cumsum([len(m) for m in members]))
+            vectors = vectors.reshape(len(ids), -1).astype(np.float32)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            bounds = np.append(0, np.cumsum(members.value_lengths().to_numpy()))
             found = []
             for a, b in zip(bounds[:-1], bounds[1:]):
                 if b - a < 2:
@@ -62,11 +75,12 @@ def compare_members(groups: DataFrame, keep: int) -> DataFrame:
                 np.fill_diagonal(scores, -2)
                 n = min(keep, b - a - 1)
                 best = np.argpartition(-scores, n - 1, axis=1)[:, :n]
-                found.append((np.repeat(ids[a:b], n), ids[a:b][best].ravel(), np.take_along_axis(scores, best, 1).ravel()))
+                score = np.take_along_axis(scores, best, 1)
+                row, place = np.nonzero(score > floors[a:b, None])
+                found.append((ids[a:b][row], ids[a:b][best[row, place]], score[row, place]))
             if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c)) for c in zip(*found)], names=["id", "neighbour", "score"]
-                )
+                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "neighbour", "score"])
 
     return groups.select("members").mapInArrow(compare, EDGES)
 
@@ -90,27 +104,37 @@ def first_blocks(vectors: DataFrame, seed: int, block: int) -> DataFrame:
     return (
         sided.join(sizes, "side")
         .groupBy("side", part.alias("part"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .agg(F.collect_list(F.struct("id", "code", F.lit(-2.0).cast("float").alias("floor"))).alias("members"))
     )
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = 20, rounds: int = 4, block: int = 256) -> DataFrame:
-    """NN-descent: each vector's ``degree`` nearest found (``id``, ``neighbour``, ``score``)."""
+def neighbour_graph(vectors: DataFrame, degree: int = 40, rounds: int = 10, block: int = 512) -> DataFrame:
+    """NN-descent: the ``degree`` nearest found of each vector (``id``, ``neighbour``, ``score``).
+
+    It ends when a round adds less than 1 % to the mean score, or after ``rounds``.
+    """
     blocks = [compare_members(first_blocks(vectors, seed, block), degree) for seed in (1, 2)]
     edges = materialize(nearest(blocks[0].unionByName(blocks[1]), degree), "neighbour-graph")
+    reached = edges.agg(F.avg("score")).first()[0] or 0.0
     for turn in range(rounds):
         # Those that list a vector are its neighbours too; of many, a changing choice takes part.
         back = edges.select(F.col("neighbour").alias("id"), F.col("id").alias("neighbour"))
         chosen = Window.partitionBy("id").orderBy(F.xxhash64("neighbour", F.lit(turn)))
         back = back.withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= degree // 2).drop("place")
-        near = edges.select("id", "neighbour").union(back).distinct()
+        near = edges.select("id", "neighbour").union(back).distinct().withColumnRenamed("id", "centre")
+        # Only what beats the farthest neighbour so far is worth sending.
+        full = edges.groupBy("id").agg(F.min("score").alias("floor"), F.count("*").alias("n"))
+        floors = full.select("id", F.when(F.col("n") < degree, -2.0).otherwise(F.col("floor")).cast("float").alias("floor"))
+        members = vectors.select("id", "code").join(floors, "id")
         groups = (
-            near.withColumnRenamed("id", "centre")
-            .join(vectors, F.col("neighbour") == F.col("id"))
+            near.join(members, F.col("neighbour") == F.col("id"))
             .groupBy("centre")
-            .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+            .agg(F.collect_list(F.struct("id", "code", "floor")).alias("members"))
         )
-        edges = materialize(nearest(edges.unionByName(compare_members(groups, 5)), degree), "neighbour-graph")
+        edges = materialize(nearest(edges.unionByName(compare_members(groups, 10)), degree), "neighbour-graph")
+        before, reached = reached, edges.agg(F.avg("score")).first()[0] or 0.0
+        if reached - before < 0.01 * abs(reached):
+            break
     return edges
 
 
@@ -126,7 +150,7 @@ def cosine(a: Column, b: Column) -> Column:
 
 
 def search_graph(
-    queries: DataFrame, vectors: DataFrame, graph: DataFrame, beam: int = 60, expand: int = 20, rounds: int = 4
+    queries: DataFrame, vectors: DataFrame, graph: DataFrame, beam: int = 100, expand: int = 40, rounds: int = 3
 ) -> DataFrame:
     """Greedy search for vectors that are in the graph: (``query``, ``neighbour``, ``score``), ``beam`` per query.
 
@@ -150,7 +174,7 @@ def search_graph(
             .join(seen.select("query", "neighbour"), ["query", "neighbour"], "left_anti")
         )
         scored = (
-            steps.join(vectors.withColumnRenamed("id", "neighbour"), "neighbour")
+            steps.join(vectors.select("id", "vector").withColumnRenamed("id", "neighbour"), "neighbour")
             .join(asked, "query")
             .select("query", "neighbour", cosine(F.col("asked"), F.col("vector")).alias("score"), F.lit(False).alias("followed"))
         )
@@ -182,8 +206,8 @@ def nearest_neighbours(
     whose smallest ids then stand in the result, as no others could.
     """
     rows = usable_vectors(vectors, id_col, vector_col)
-    nodes = materialize(rows.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector"), "vectors")
-    members = rows.join(nodes.withColumnRenamed("id", "node"), "vector").select("node", "id")
+    nodes = materialize(coded(rows.groupBy("vector").agg(F.min("id").alias("id")).select("id", "vector")), "vectors")
+    members = rows.join(nodes.select(F.col("id").alias("node"), "vector"), "vector").select("node", "id")
     members = materialize(members.distinct(), "vector-groups")
     graph = neighbour_graph(nodes)
     asking = members.where(is_query)

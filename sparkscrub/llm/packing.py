@@ -275,8 +275,12 @@ def pack_documents(
     return placed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "place.*")
 
 
+def tokenizer_definition(folder: str, name: str = "word_bpe_49k.json") -> str:
+    with open(os.path.join(folder, name), encoding="utf-8") as file:
+        return file.read()
+
+
 def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens of the word tokeniser in ``TOKENIZER_DIR``."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
-        definition = file.read()
-    return pack_documents(spark.read.parquet(table_path(table_dir, "documents")), definition)
+    docs = spark.read.parquet(table_path(table_dir, "documents"))
+    return pack_documents(docs, tokenizer_definition(os.environ["TOKENIZER_DIR"]))
