@@ -28,6 +28,8 @@ from sparkscrub.sources.tables import table_path
 SHINGLE = 5
 PERCENT = 75
 GROUPS = 128
+# Linked sets share this part of their shingles within prefixes that are as much longer than needed to share one.
+MORE_SHARED = 32
 IS_SPACE = np.zeros(256, np.int8)
 IS_SPACE[[32, *range(9, 14)]] = 1
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
@@ -105,7 +107,7 @@ def sketch(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
                             [int(mixed(found ^ MIX).sum().view(np.int64)), int(found.sum().view(np.int64))],
                             int(common.sum()),
                             np.bincount((found >> np.uint64(40)).astype(np.int64) % GROUPS, minlength=GROUPS),
-                            np.concatenate(first)[: n - -(-percent * n // 100) + 1 if n else 0].view(np.int64),
+                            np.concatenate(first)[: n - -(-percent * n // 100) + 1 + n // MORE_SHARED if n else 0].view(np.int64),
                         )
                     )
                 kinds = [pa.int32(), pa.list_(pa.int64()), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int64())]
@@ -210,10 +212,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         (F.col("l.token") == F.col("r.token"))
         & (F.col("l.box") < F.col("r.box"))
         & can_link(F.col("l.bounds"), F.col("r.bounds"), percent),
-    ).select(F.col("l.box").alias("box"), F.col("r.box").alias("other"))
+    ).select(
+        F.col("l.box").alias("box"),
+        F.col("r.box").alias("other"),
+        F.floor(F.least("l.bounds.n", "r.bounds.n") / MORE_SHARED).alias("more"),
+    )
+    # Long texts that share one passage meet in a few shingles, and linked ones in many.
+    box_pairs = box_pairs.groupBy("box", "other", "more").count().where("count > more")
     inner = boxed.select("box", F.col("id").alias("a"), F.col("point").alias("p"))
     outer = boxed.select(F.col("box").alias("other"), F.col("id").alias("b"), F.col("point").alias("q"))
-    rest = box_pairs.distinct().join(inner, "box").join(outer, "other").where(can_link(F.col("p"), F.col("q"), percent))
+    rest = box_pairs.join(inner, "box").join(outer, "other").where(can_link(F.col("p"), F.col("q"), percent))
     more = linked(materialize(rest.select("a", "b"), "candidates"), known, percent)
     final = connected(links.unionByName(more))
 
