@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Folders handed out by ``fresh_dir`` in this process.
+CREATED: list[str] = []
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -15,18 +16,12 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage files write below this folder, so the data
     survives the loss of any executor.  The setting is read from the session,
-    falling back to a folder set with ``SparkContext.setCheckpointDir``.
-    Only a local-mode session without the setting gets a fresh folder of its
-    own, since there every task runs on the one machine; on a cluster an
-    unset folder is an error.
+    falling back to a folder set with ``SparkContext.setCheckpointDir``, and
+    then to one below ``spark.sql.warehouse.dir``, which is shared as well.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
-        path = tempfile.mkdtemp(prefix="sparkscrub-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/intermediate-tables"
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -35,7 +30,22 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder below the shared folder, named after ``label``."""
-    return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    CREATED.append(path)
+    return path
+
+
+def remove_intermediate(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process wrote, once nothing reads them any more.
+
+    Returns how many folders there were.  Other folders are left alone.
+    """
+    removed = 0
+    while CREATED:
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(CREATED.pop())
+        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        removed += fs.delete(target, True)
+    return removed
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:

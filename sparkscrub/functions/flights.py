@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Clock time with an optional a.m./p.m. marker, anywhere in the text.
-TIME_PATTERN = r"(?i)(\d{1,2}):(\d{2})\s*([ap])?\.?\s*m?\.?"
+TIME_PATTERN = r"(?i)(\d{1,2}):(\d{2})(?:\s*([ap])\.?\s*m\b)?"
 TRUTH_TIME_FORMAT = r"^\d{1,2}:\d{2} [ap]\.m\.$"
 
 

@@ -90,8 +90,14 @@ def fit_measure_regressions(
     return {"medians": medians, "prep": prep, "models": models}
 
 
-def predict_measures(wide: DataFrame, fitted: dict, measures: Sequence[str], fill_only_missing: bool = True) -> DataFrame:
-    """Fill each measure's missing cells with its model's prediction."""
+def predict_measures(
+    wide: DataFrame,
+    fitted: dict,
+    measures: Sequence[str],
+    fill_only_missing: bool = True,
+    least: float | None = None,
+) -> DataFrame:
+    """Fill each measure's missing cells with its model's prediction, raised to ``least`` where it is lower."""
     medians = fitted["medians"]
     df = wide.select(
         "*",
@@ -102,7 +108,7 @@ def predict_measures(wide: DataFrame, fitted: dict, measures: Sequence[str], fil
     for m in measures:
         vec, model = fitted["models"][m]
         df = model.transform(vec.transform(df)).drop(f"{m}__x")
-    out = df.withColumns(
-        {m: (F.coalesce(col(m), F.col(f"{m}__pred")) if fill_only_missing else F.col(f"{m}__pred")) for m in measures}
-    )
+    # A null bound is skipped by greatest(), which leaves the prediction as it is.
+    predicted = {m: F.greatest(F.col(f"{m}__pred"), F.lit(least).cast("double")) for m in measures}
+    out = df.withColumns({m: F.coalesce(col(m), p) if fill_only_missing else p for m, p in predicted.items()})
     return out.select(*wide.columns)

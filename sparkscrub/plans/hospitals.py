@@ -58,13 +58,13 @@ class HospitalConfig:
 HOSPITAL = HospitalConfig()
 
 
-def merge_hospital_sheets(spark: SparkSession, table_dir: str) -> DataFrame:
+def merge_hospital_sheets(spark: SparkSession, table_dir: str, config: HospitalConfig = HOSPITAL) -> DataFrame:
     """Both sheets appended by name, exact repeats and the roll-up row removed."""
     sheets = union_all(
         read_table(spark, table_dir, "hospital_sheet_all"),
         read_table(spark, table_dir, "hospital_sheet_amc"),
     )
-    return exclude_values(sheets.distinct(), {"provider_id": ROLLUP_PROVIDER})
+    return exclude_values(sheets.distinct(), {config.entity: config.rollup_entity})
 
 
 def hospital_sheet_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def run_hospital_job(
 ) -> dict[str, str]:
     """Write the long table, then both branches from it, then each branch's state totals."""
     long_path = f"{out_dir}/long"
-    clean_measures(merge_hospital_sheets(spark, table_dir), config).write.parquet(long_path)
+    clean_measures(merge_hospital_sheets(spark, table_dir, config), config).write.parquet(long_path)
     long = spark.read.parquet(long_path)
     paths = {"long": long_path}
 
@@ -269,4 +269,4 @@ def hospital_measure_repair_model(spark: SparkSession, table_dir: str) -> DataFr
 
     wide = materialize(nullify(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES), "hospital-wide")
     fitted = fit_measure_regressions(wide, HOSPITAL_MEASURES)
-    return predict_measures(wide, fitted, HOSPITAL_MEASURES)
+    return predict_measures(wide, fitted, HOSPITAL_MEASURES, least=0.0)

@@ -323,7 +323,7 @@ def knn_inliers(cleaned: DataFrame, config: CityConfig = CITY) -> DataFrame:
     )
     ids = category_ids(cleaned, c.breakdown).drop("key_text")
     out = join_null_safe(kept, ids, c.breakdown, "left")
-    return out.select("category_id", "indicator", "year", "gender", "race_ethnicity", c.value)
+    return out.select("category_id", *[name for name in cleaned.columns if name in c.breakdown], c.value)
 
 
 def city_z_inliers(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str = "table
         )
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType, what: str = "table") -> None:
+    """``check_schema`` for every file below ``path``.
+
+    Only file footers are read, several at a time.  Spark's own merged schema
+    would hide a file that lacks a column.
+    """
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        for found in pool.map(lambda file: spark.read.parquet(file).schema, spark.read.parquet(path).inputFiles()):
+            check_schema(found, declared, what)
+
+
 def read_table(
     spark: SparkSession,
     table_dir: str,
@@ -46,13 +58,13 @@ def read_table(
 ) -> DataFrame:
     """Read ``<table_dir>/<name>.parquet`` with its declared schema.
 
-    The file schema comes from the parquet footer (no data is read) and must
+    The schema of every file comes from its footer (no data is read) and must
     match the declaration exactly; a mismatch is rejected, never coerced.
     NaN in floating-point columns becomes null.
     """
     schema = schema or TABLE_SCHEMAS[name]
     path = table_path(table_dir, name)
-    check_schema(spark.read.parquet(path).schema, schema, name)
+    check_files(spark, path, schema, name)
     df = spark.read.schema(schema).parquet(path)
     return nan_to_null(df) if nan_as_null else df
 
