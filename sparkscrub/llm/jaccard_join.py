@@ -29,7 +29,7 @@ SHINGLE = 5
 PERCENT = 75
 GROUPS = 128
 # Linked sets share this part of their shingles within prefixes that are as much longer than needed to share one.
-MORE_SHARED = 32
+MORE_SHARED = 64
 IS_SPACE = np.zeros(256, np.int8)
 IS_SPACE[[32, *range(9, 14)]] = 1
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
@@ -175,16 +175,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     sets = materialize(sets, "shingle-set-groups")
     points = sketches.where("n > 0").join(sets, (sketches["set"] == sets["set"]) & (F.col("id") == F.col("node")), "left_semi")
     points = points.select("id", "n", "counts", "common", "first")
-    tokens = points.select("id", F.explode("first").alias("token"), (F.col("common") / F.col("n")).alias("common"))
+    tokens = points.select("id", F.explode("first").alias("token"))
+    # Most shingles occur once; only the others are worth carrying further.
+    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
+    meetings = materialize(tokens.join(repeated, "token"), "meetings")
 
     # The document with most of its text in common with others is its group's centre; most link to it.
-    centres = tokens.groupBy("token").agg(
-        F.max_by("id", F.struct("common", "id")).alias("centre"), F.min("id").alias("low"), F.max("id").alias("high")
-    )
-    centres = centres.where("low != high").select("token", "centre")
-    meetings = materialize(tokens.select("id", "token").join(centres, "token"), "meetings")
+    rated = meetings.join(points.select("id", (F.col("common") / F.col("n")).alias("common")), "id")
+    centres = rated.groupBy("token").agg(F.max_by("id", F.struct("common", "id")).alias("centre"))
     point = points.select("id", F.struct("n", "counts").alias("point"))
-    pairs = meetings.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+    pairs = meetings.join(centres, "token").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     near = (
         pairs.distinct()
         .join(point.select(F.col("id").alias("a"), F.col("point").alias("p")), "a")
