@@ -6,7 +6,6 @@ from sparkscrub.functions.columns import (
     col,
     concat_key,
     nan_to_null,
-    not_equal_keep_null,
 )
 from sparkscrub.functions.text import (
     clean_text_column,
@@ -27,7 +26,6 @@ __all__ = [
     "filter_tokens",
     "lower_text",
     "nan_to_null",
-    "not_equal_keep_null",
     "strip_digits",
     "strip_markup",
     "strip_urls",

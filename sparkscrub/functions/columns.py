@@ -48,11 +48,6 @@ def all_not_null(cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [col(c).isNotNull() for c in cols])
 
 
-def not_equal_keep_null(c: str, value) -> Column:
-    """``c != value`` where a null cell counts as different (the row stays)."""
-    return ~col(c).eqNullSafe(F.lit(value))
-
-
 def concat_key(cols: Sequence[str], sep: str = "", null_text: str = "nan") -> Column:
     """Concatenate columns as text, writing each null as ``null_text``."""
     return F.concat_ws(

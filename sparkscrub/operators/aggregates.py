@@ -1,19 +1,20 @@
 """Group statistics: means, sums, medians, quantiles, box plots and shares.
 
-All of them are hash aggregates with a map-side partial step.  Spark's exact
-``percentile``/``median`` keeps a value -> count map per group, so its memory
-follows the number of distinct values, not rows; the ``approx`` variants use
-a fixed-size quantile sketch for groups with very many distinct values.
+Means and sums are hash aggregates with a map-side partial step.  Exact
+medians and quartiles share out the values of a large group over many tasks
+(``operators.quantiles``); the ``approx`` variants use a fixed-size quantile
+sketch, which takes one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
+from sparkscrub.operators.quantiles import exact_quantiles
 from sparkscrub.operators.relational import join_null_safe
 
 APPROX_ACCURACY = 10000
@@ -41,13 +42,12 @@ def group_median(
     The approximate median is one of the group's values whose rank is within
     ``1/accuracy`` of the group size of the middle rank.
     """
-    stat = (
-        F.percentile_approx(col(value), 0.5, accuracy) if approx else F.median(col(value))
-    )
-    return (
-        df.where(all_not_null(by))
-        .groupBy(*[col(c) for c in by])
-        .agg(stat.alias(name), F.count(col(value)).alias("n_values"))
+    keys, rows = [col(c) for c in by], df.where(all_not_null(by))
+    if not approx:
+        found = exact_quantiles(rows, by, value, [0.5])
+        return found.select(*keys, F.col("quantiles")[0].alias(name), F.col("n").alias("n_values"))
+    return rows.groupBy(*keys).agg(
+        F.percentile_approx(col(value), 0.5, accuracy).alias(name), F.count(col(value)).alias("n_values")
     )
 
 
@@ -60,36 +60,19 @@ def group_sum(df: DataFrame, by: Sequence[str], value: str, name: str = "total")
     )
 
 
-def column_medians(df: DataFrame, cols: Sequence[str], where=None) -> DataFrame:
-    """One row: the exact median of each column, over the cells passing ``where``."""
-    def cell(c: str) -> Column:
-        return col(c) if where is None else F.when(where(col(c)), col(c))
-
-    return df.agg(*[F.median(cell(c)).alias(c) for c in cols])
-
-
 def quartiles(
     df: DataFrame, by: Sequence[str], value: str, approx: bool = False, accuracy: int = APPROX_ACCURACY
 ) -> DataFrame:
     """n, q1, median and q3 per group (linear interpolation unless ``approx``)."""
     probs = [0.25, 0.5, 0.75]
-    qs = (
-        F.percentile_approx(col(value), probs, accuracy)
-        if approx
-        else F.percentile(col(value), probs)
-    )
-    return (
-        df.where(col(value).isNotNull())
-        .groupBy(*[col(c) for c in by])
-        .agg(F.count(col(value)).alias("n"), qs.alias("__q"))
-        .select(
-            *[col(c) for c in by],
-            "n",
-            F.col("__q")[0].alias("q1"),
-            F.col("__q")[1].alias("median"),
-            F.col("__q")[2].alias("q3"),
+    keys, rows = [col(c) for c in by], df.where(col(value).isNotNull())
+    if approx:
+        found = rows.groupBy(*keys).agg(
+            F.count(col(value)).alias("n"), F.percentile_approx(col(value), probs, accuracy).alias("quantiles")
         )
-    )
+    else:
+        found = exact_quantiles(rows, by, value, probs)
+    return found.select(*keys, "n", *[F.col("quantiles")[i].alias(q) for i, q in enumerate(("q1", "median", "q3"))])
 
 
 def box_stats(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
 from sparkscrub.operators.aggregates import APPROX_ACCURACY
+from sparkscrub.operators.quantiles import exact_quantiles, pooled_median
 from sparkscrub.operators.relational import join_null_safe
 
 
@@ -27,29 +28,33 @@ def impute(
     One output row per input row; only ``value`` changes.  With ``approx``
     the group medians come from a fixed-size quantile sketch (one of the
     group's values within 1/10000 of the middle rank), for groups with very
-    many distinct values.  Group statistics are partial aggregates; the pool statistic is a weighted percentile over
-    distinct values (each group's fill counts once per null it filled),
-    computed once by a one-row aggregate.  Only the rows with a null value are
+    many distinct values.  The pool statistic is taken over distinct values with
+    their counts (each group's fill counts once per null it filled).  Only the rows with a null value are
     joined to the group statistics.
     """
     if stat not in ("median", "mean"):
         raise ValueError("stat must be 'median' or 'mean'")
     by = list(by)
     v = col(value)
-    if stat == "median":
-        center = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approx else F.median(v)
-    else:
-        center = F.avg(v)
     full = all_not_null(by)
-    stats = (
-        df.where(full)
-        .groupBy(*[col(c) for c in by])
-        .agg(
-            center.alias("__fill"),
-            F.count(v).alias("__nn"),
-            F.count(F.when(v.isNull(), F.lit(1))).alias("__nnull"),
+    if stat == "median" and not approx:
+        stats = exact_quantiles(df.where(full), by, value, [0.5]).select(
+            *[col(c) for c in by],
+            F.col("quantiles")[0].alias("__fill"),
+            F.col("n").alias("__nn"),
+            F.col("missing").alias("__nnull"),
+        )
+    else:
+        center = F.percentile_approx(v, 0.5, APPROX_ACCURACY) if approx and stat == "median" else F.avg(v)
+        stats = (
+            df.where(full)
+            .groupBy(*[col(c) for c in by])
+            .agg(
+                center.alias("__fill"),
+                F.count(v).alias("__nn"),
+                F.count(F.when(v.isNull(), F.lit(1))).alias("__nnull"),
+            )
         )
-    )
     pool_groups = stats.where((F.col("__nnull") > 0) & (F.col("__nn") > 0))
     observed = join_null_safe(
         df.where(full & v.isNotNull())
@@ -62,7 +67,7 @@ def impute(
     fills = pool_groups.select(F.col("__fill").alias("__v"), F.col("__nnull").alias("__w"))
     pool = observed.unionByName(fills).groupBy("__v").agg(F.sum("__w").alias("__w"))
     if stat == "median":
-        pool_stat = scalar_values(pool.agg(F.percentile("__v", 0.5, F.col("__w")).alias("s")))["s"]
+        pool_stat = pooled_median(pool, "__v", "__w")
     else:
         pool_stat = scalar_values(
             pool.agg(F.try_divide(F.sum(F.col("__v") * F.col("__w")), F.sum("__w")).alias("s"))

@@ -18,7 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkscrub.functions.columns import col, scalar_values
+from sparkscrub.functions.columns import col
+from sparkscrub.operators.quantiles import column_medians
 
 
 def fold_of(key: str, folds: int = 5):
@@ -64,7 +65,7 @@ def fit_measure_regressions(
     to ``parallelism`` models are fitted at once, as concurrent Spark jobs
     (as ``CrossValidator`` does), so small fits share the cluster.
     """
-    medians = scalar_values(wide.agg(*[F.median(col(m)).alias(m) for m in measures]))
+    medians = column_medians(wide, {m: col(m) for m in measures})
     feats = wide.select(
         "*",
         *[F.coalesce(col(m), medians[m]).alias(f"{m}__f") for m in measures],

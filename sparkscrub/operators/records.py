@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkscrub.config import materialize
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
+from sparkscrub.operators.quantiles import exact_quantiles, pooled_median
 from sparkscrub.operators.relational import join_null_safe
 
 
@@ -49,30 +50,31 @@ def impute_then_resolve(
     pv = F.col("__v")
 
     # Imputation: group statistics weighted by how often each value occurs.
-    center = (
-        F.percentile(pv, 0.5, m)
-        if stat == "median"
-        else F.try_divide(F.sum(F.when(pv.isNotNull(), pv * m)), F.sum(F.when(pv.isNotNull(), m)))
-    )
-    stats = (
-        pairs.where(all_not_null(gk))
-        .groupBy(*[col(c) for c in gk])
-        .agg(
-            center.alias("__fill"),
-            F.coalesce(F.sum(F.when(pv.isNotNull(), m)), F.lit(0)).alias("__nn"),
+    grouped = pairs.where(all_not_null(gk))
+    if stat == "median":
+        stats = exact_quantiles(grouped, gk, "__v", [0.5], "__m").select(
+            *[col(c) for c in gk],
+            F.col("quantiles")[0].alias("__fill"),
+            F.col("n").alias("__nn"),
+            F.col("missing").alias("__nnull"),
+        )
+    else:
+        observed = F.sum(F.when(pv.isNotNull(), m))
+        stats = grouped.groupBy(*[col(c) for c in gk]).agg(
+            F.try_divide(F.sum(pv * m), observed).alias("__fill"),
+            F.coalesce(observed, F.lit(0)).alias("__nn"),
             F.coalesce(F.sum(F.when(pv.isNull(), m)), F.lit(0)).alias("__nnull"),
         )
-    )
     with_fill = join_null_safe(pairs, stats, gk, "left")
     in_pool = (F.col("__nnull") > 0) & (F.col("__nn") > 0)
     pool = with_fill.where(in_pool).select(
         F.coalesce(pv, F.col("__fill")).alias("__pv"), m.alias("__pw")
     )
     if stat == "median":
-        pooled = pool.agg(F.percentile("__pv", 0.5, F.col("__pw")).alias("p"))
+        pool_value = pooled_median(pool, "__pv", "__pw")
     else:
         pooled = pool.agg(F.try_divide(F.sum(F.col("__pv") * F.col("__pw")), F.sum("__pw")).alias("p"))
-    pool_value = scalar_values(pooled)["p"]
+        pool_value = scalar_values(pooled)["p"]
     filled = materialize(
         with_fill.select(
             *[col(c) for c in rk], "__v", "__m", F.coalesce(pv, F.col("__fill"), pool_value).alias("__f")

@@ -11,21 +11,31 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import any_null, col
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
     """Equi-join on ``keys`` where null matches null.
 
     The right side's key columns are renamed and dropped after the join, so
-    the result carries one copy of each key, taken from the left.
+    the result carries one copy of each key, taken from the left.  Other
+    columns that both sides have get the ``suffixes``.
     """
     keys = list(keys)
+    if not how.removeprefix("left").strip("_") in ("semi", "anti"):
+        clashing = set(left.columns) & set(right.columns) - set(keys)
+        left, right = (
+            side.withColumnsRenamed({c: c + suffix for c in clashing}) for side, suffix in zip((left, right), suffixes)
+        )
     renamed = right.withColumnsRenamed({k: f"__r_{i}" for i, k in enumerate(keys)})
     cond = [col(k).eqNullSafe(F.col(f"__r_{i}")) for i, k in enumerate(keys)]
     out = left.join(renamed, cond, how)
@@ -89,14 +99,6 @@ def project(df: DataFrame, cols: Sequence[str], types: Mapping[str, str] | None
     )
 
 
-def key_count(by: Sequence[str]) -> Column:
-    """Rows sharing the values of ``by`` (nulls equal), as a window column.
-
-    Used for record keys, whose groups are small by nature.
-    """
-    return F.count(F.lit(1)).over(Window.partitionBy(*[col(c) for c in by]))
-
-
 def drop_incomplete(df: DataFrame, entity: str, category: str, value: str, required: str) -> DataFrame:
     """Remove all rows of every entity that has a null ``required`` measure row.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import col, scalar_values
+from sparkscrub.operators.quantiles import column_medians
 
 
 def nullify(df: DataFrame, cols: Sequence[str], invalid: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -16,10 +17,12 @@ def nullify(df: DataFrame, cols: Sequence[str], invalid: Callable[[Column], Colu
     return df.withColumns({c: F.when(~F.coalesce(bad(col(c)), F.lit(False)), col(c)) for c in cols})
 
 
-def _valid_median(cell: Column, approx: bool) -> Column:
-    """Median of the non-negative cells: exact, or from a fixed-size sketch."""
-    valid = F.when(cell >= 0, cell)
-    return F.percentile_approx(valid, 0.5, 10000) if approx else F.median(valid)
+def _valid_medians(df: DataFrame, cells: Mapping[str, Column], approx: bool) -> dict[str, Column]:
+    """Median of the non-negative cells of each column: exact, or from a fixed-size sketch."""
+    valid = {c: F.when(cell >= 0, cell) for c, cell in cells.items()}
+    if not approx:
+        return column_medians(df, valid)
+    return scalar_values(df.agg(*[F.percentile_approx(cell, 0.5, 10000).alias(c) for c, cell in valid.items()]))
 
 
 def repair_negatives(
@@ -33,17 +36,15 @@ def repair_negatives(
     counts in the median, and at the end every cell equal to it, parked or
     real, becomes null -- the behaviour of parking nulls at a sentinel.
 
-    All medians come from one aggregate over the table; ``approx`` swaps the
+    All columns are counted in one pass over the table; ``approx`` swaps the
     exact medians for fixed-size quantile sketches.
     """
     cols = list(cols)
     cells = {c: (F.coalesce(col(c), F.lit(float(null_as))) if null_as is not None else col(c)) for c in cols}
-    medians = scalar_values(
-        df.agg(*[_valid_median(cells[c], approx).alias(f"m{i}") for i, c in enumerate(cols)])
-    )
+    medians = _valid_medians(df, cells, approx)
     repaired = {}
-    for i, c in enumerate(cols):
-        cell = F.when(cells[c] < 0, medians[f"m{i}"]).otherwise(cells[c])
+    for c in cols:
+        cell = F.when(cells[c] < 0, medians[c]).otherwise(cells[c])
         if null_as is not None:
             cell = F.when(cell == F.lit(float(null_as)), F.lit(None).cast("double")).otherwise(cell)
         repaired[c] = cell
@@ -56,17 +57,17 @@ def repair_report(df: DataFrame, cols: Sequence[str], approx: bool = False) -> D
     Columns: ``measure``, ``rows``, ``missing`` (null cells, which stay
     missing), ``negatives`` (cells the repair replaces) and ``median_used``
     (the median of the valid cells that replaces them; null when the column
-    has no valid cell).  Every column is summarised by the same single
-    aggregate the repair uses, then the one result row is turned into one row
-    per column.
+    has no valid cell).  One aggregate counts the cells of every column, then
+    its one row is turned into one row per column.
     """
     cols = list(cols)
+    medians = _valid_medians(df, {c: col(c) for c in cols}, approx)
     summaries = [
         F.struct(
             F.lit(c).alias("measure"),
             F.count(F.when(col(c).isNull(), F.lit(1))).alias("missing"),
             F.count(F.when(col(c) < 0, F.lit(1))).alias("negatives"),
-            _valid_median(col(c), approx).alias("median_used"),
+            medians[c].alias("median_used"),
         )
         for c in cols
     ]
