@@ -36,3 +36,22 @@ def canonical_gate(c: Column) -> Column:
 
 def canonical_value(attribute: Column, value: Column) -> Column:
     return F.when(attribute.endswith("_gate"), canonical_gate(value)).otherwise(canonical_time(value))
+
+
+MONTH = r"(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]*\.?"
+DATE = rf"(?:\d{{1,2}}/\d{{1,2}}(?:/\d{{2,4}})?|\d{{4}}-\d{{2}}-\d{{2}}|{MONTH} \d{{1,2}}(?:,? \d{{4}})?)"
+# One clock time, with a date before or after it at most.
+WHOLE_TIME = rf"(?i)\A(?:{DATE},? )?(\d{{1,2}}):([0-5]\d)(?: ?([ap])\.?m\b\.?)?(?:,? {DATE})?\z"
+
+
+def standard_time(c: Column) -> Column:
+    """``c`` in the form of the ground truth; text that is no clock time stays as it is."""
+    hour = F.regexp_extract(c, WHOLE_TIME, 1).try_cast("int")
+    marked = F.regexp_extract(c, WHOLE_TIME, 3) != ""
+    known = F.when(marked, hour.between(1, 12)).otherwise(hour.between(0, 23))
+    return F.when(known, canonical_time(c)).otherwise(c)
+
+
+def standard_gate(c: Column) -> Column:
+    """``c`` without a leading ``Gate ``; ``--`` is missing."""
+    return F.when(c != "--", F.regexp_replace(c, r"\AGate ", ""))

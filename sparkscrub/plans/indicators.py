@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkscrub.config import materialize
@@ -371,3 +371,41 @@ def place_outlier_summary(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count(F.when(z_out, F.lit(1))).alias("z_removed"),
         F.count(F.when(knn_out, F.lit(1))).alias("knn_removed"),
     )
+
+
+def gender_gaps(cleaned: DataFrame) -> DataFrame:
+    """Women's rows beside the men's rows of the same city, indicator, race and year, with their ratio.
+
+    The columns of the women's row end in ``_x``, those of the men's in ``_y``.
+    """
+    shared = ["indicator_category", "indicator", "year", "race_ethnicity", "place"]
+    women, men = cleaned.where(col("gender") == "Female"), cleaned.where(col("gender") == "Male")
+    each = [f"{c}{side}" for side in ("_x", "_y") for c in ("gender", "value", "source", "methods")]
+    ratio = F.try_divide(F.col("value_x"), F.col("value_y"))
+    return join_null_safe(women, men, shared).select(*shared, *each, ratio.alias("ratio"))
+
+
+def city_gender_gaps(spark: SparkSession, table_dir: str) -> DataFrame:
+    return gender_gaps(_cleaned_shared(spark, table_dir))
+
+
+def mortality_index(rows: DataFrame) -> DataFrame:
+    """How far each place lies above or below the others over all mortality indicators and population groups.
+
+    In each breakdown group a place's mean value is divided by the mean of all
+    places, each counting once; the index is the mean of these ratios.  The
+    windows run over one row per place and group.
+    """
+    mortality = rows.where(col("place").isNotNull() & col("indicator").rlike("[Mm]ortality"))
+    levels = mortality.groupBy(*G4, "place").agg(F.avg("value").alias("level")).where("level is not null")
+    group = Window.partitionBy(*G4)
+    compared = levels.withColumns({"places": F.count("*").over(group), "usual": F.avg("level").over(group)})
+    return (
+        compared.where("places > 1 and usual != 0")
+        .groupBy("place")
+        .agg(F.count("*").alias("groups"), F.avg(F.col("level") / F.col("usual")).alias("mortality_index"))
+    )
+
+
+def city_mortality_index(spark: SparkSession, table_dir: str) -> DataFrame:
+    return mortality_index(city_z_inliers(spark, table_dir))

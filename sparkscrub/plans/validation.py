@@ -294,3 +294,12 @@ def flight_source_weights(spark: SparkSession, table_dir: str) -> DataFrame:
     return judged.join(weights.withColumnRenamed("accuracy", "agreement"), "src").select(
         "src", "cells", "agreement", "weight", "truth_accuracy"
     )
+
+
+def standardize_flight_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All reports, with times and gates in the form of the ground truth."""
+    from sparkscrub.functions.flights import standard_gate, standard_time
+
+    reports = flight_reports(spark, table_dir)
+    forms = {a: standard_gate if a.endswith("_gate") else standard_time for a in FLIGHT_ATTRIBUTES}
+    return reports.select("src", "flight", *[form(col(a)).alias(a) for a, form in forms.items()])
