@@ -14,6 +14,7 @@ link, and a pair of points is compared in full only if its own bound does.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +31,38 @@ PERCENT = 75
 GROUPS = 128
 # Linked sets share this part of their shingles within prefixes that are as much longer than needed to share one.
 MORE_SHARED = 64
-IS_SPACE = np.zeros(256, np.int8)
-IS_SPACE[[32, *range(9, 14)]] = 1
+IS_SPACE = bytes(byte == 32 or 9 <= byte <= 13 for byte in range(256))
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * MIX)
 
 
+@lru_cache(maxsize=8)
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``count`` powers of the hash base and of its inverse."""
+    inverse = np.uint64(pow(int(MIX), -1, 1 << 64))
+    return np.cumprod(np.full(count, MIX)), np.cumprod(np.full(count, inverse))
+
+
 def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     """The distinct hashed runs of ``size`` words, sorted; all words as one if there are fewer.
 
     Words are parted by ASCII white space, and A to Z count as lower case.
     """
-    data = np.frombuffer((text or "").encode("utf-8", "replace").lower(), np.uint8)
-    edges = np.diff(IS_SPACE[data], prepend=1, append=1)
-    starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
+    raw = b" " + (text or "").encode("utf-8", "replace").lower() + b" "
+    space = np.frombuffer(raw.translate(IS_SPACE), bool)
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return np.zeros(0, np.uint64)
     # Horner's scheme for all words at once: sums of byte values times powers, moved to a common power.
-    powers = np.cumprod(np.full(len(data) + 1, MIX))
-    sums = np.append(np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers[:-1]))
-    inverse = np.uint64(pow(int(MIX), -1, 1 << 64))
-    words = mixed((sums[ends] - sums[starts]) * np.cumprod(np.full(len(data) + 1, inverse))[starts])
+    up, down = powers(1 << len(raw).bit_length())
+    sums = np.cumsum(BYTE_VALUES[np.frombuffer(raw, np.uint8)] * up[: len(raw)])
+    words = mixed((sums[ends - 1] - sums[starts - 1]) * down[starts])
     size = min(size, len(words))
     runs = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
         runs = runs * MIX + words[i : i + len(runs)]
-    return np.unique(mixed(runs + np.uint64(size)))
+    found = np.sort(mixed(runs + np.uint64(size)))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
@@ -121,9 +129,13 @@ def sketch(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
 
 
 def can_link(a: Column, b: Column, percent: int) -> Column:
-    """Whether points or boxes (structs of n and counts) may link: n is the least, counts the most in a box."""
+    """Whether points or boxes may link: structs of the least and the most shingles in a box, and its highest counts.
+
+    The sizes decide first: they rule out most pairs at little cost.
+    """
+    alike = 100 * F.least(a["most"], b["most"]) >= percent * F.greatest(a["n"], b["n"])
     least = F.aggregate(F.zip_with(a["counts"], b["counts"], lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return (100 + percent) * least >= percent * (a["n"] + b["n"])
+    return alike & ((100 + percent) * least >= percent * (a["n"] + b["n"]))
 
 
 def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -183,7 +195,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     # The document with most of its text in common with others is its group's centre; most link to it.
     rated = meetings.join(points.select("id", (F.col("common") / F.col("n")).alias("common")), "id")
     centres = rated.groupBy("token").agg(F.max_by("id", F.struct("common", "id")).alias("centre"))
-    point = points.select("id", F.struct("n", "counts").alias("point"))
+    point = points.select("id", F.struct("n", F.col("n").alias("most"), "counts").alias("point"))
     pairs = meetings.join(centres, "token").where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     near = (
         pairs.distinct()
@@ -202,7 +214,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         "boxes",
     )
     tops = [F.max(F.col("point.counts")[i]) for i in range(GROUPS)]
-    boxes = boxed.groupBy("box").agg(F.struct(F.min("point.n").alias("n"), F.array(*tops).alias("counts")).alias("bounds"))
+    bounds = F.struct(F.min("point.n").alias("n"), F.max("point.n").alias("most"), F.array(*tops).alias("counts"))
+    boxes = boxed.groupBy("box").agg(bounds.alias("bounds"))
     apart = meetings.select("token", "id").join(boxed.select("id", "box"), "id").select("token", "box").distinct()
     mixed_tokens = apart.groupBy("token").agg(F.min("box").alias("low"), F.max("box").alias("high")).where("low != high")
     open_boxes = materialize(apart.join(mixed_tokens.select("token"), "token").join(boxes, "box"), "open-boxes")
