@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkscrub.config import materialize
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
 from sparkscrub.operators.quantiles import exact_quantiles
 from sparkscrub.operators.relational import join_null_safe
@@ -108,8 +109,10 @@ def share_of_total(df: DataFrame, value: str) -> DataFrame:
 
     ``percent = 100 * value / total`` (null when the total is 0) and
     ``rounded = round_half_even(percent / 100 * total)``: the labels of a pie
-    chart.  The total comes from one one-row aggregate.
+    chart.  The rows are written once, so that the total and the shares don't
+    each compute them.
     """
+    df = materialize(df, "share-rows")
     total = scalar_values(df.agg(F.sum(col(value)).alias("t")))["t"]
     percent = F.try_divide(F.lit(100.0) * col(value), total)
     return df.withColumn("percent", percent).withColumn(

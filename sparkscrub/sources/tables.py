@@ -15,6 +15,13 @@ from sparkscrub.schemas import TABLE_SCHEMAS
 # Text tokens that mean "missing" in CSV exports.
 DEFAULT_NA_VALUES = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "#N/A", "n/a")
 
+# How values of each type are written in CSV files, the narrowest type first.
+TEXT_FORMS = {
+    "bigint": r"^\s*[+-]?[0-9]+\s*$",
+    "double": r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$",
+    "boolean": r"^(?i:true|false)$",
+}
+
 
 class SchemaMismatch(ValueError):
     """The file's columns or types differ from the declared schema."""
@@ -84,6 +91,46 @@ def ingest_table(
     return {"rows_read": read, "rows_written": written}
 
 
+def read_text_fields(
+    spark: SparkSession, path: str, names: Sequence[str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Read CSV files with a header row; every field stays text."""
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+    if names is not None:
+        reader = reader.schema(T.StructType([T.StructField(name, T.StringType(), True) for name in names]))
+    return reader.csv(path)
+
+
+def infer_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest type that holds every value of each text column, found in one pass over all rows.
+
+    Types are tried in the order of ``TEXT_FORMS``.  A column without values stays text.
+    """
+    fits = [
+        F.bool_and(F.when(col(c).isNotNull(), col(c).rlike(form) & col(c).try_cast(kind).isNotNull())).alias(f"{i} {kind}")
+        for i, c in enumerate(df.columns)
+        for kind, form in TEXT_FORMS.items()
+    ]
+    found = df.agg(*fits).first()
+    return {
+        c: next((kind for kind in TEXT_FORMS if found[f"{i} {kind}"]), "string") for i, c in enumerate(df.columns)
+    }
+
+
+def typed_fields(df: DataFrame, schema: T.StructType | None, na_values: Sequence[str]) -> DataFrame:
+    """Text columns with missing-value tokens as null, cast to ``schema`` or else to the types they fit."""
+    tokens = list(na_values)
+    cleaned = df.select([F.when(col(c).isin(tokens), F.lit(None)).otherwise(col(c)).alias(c) for c in df.columns])
+    types = infer_types(cleaned) if schema is None else {f.name: f.dataType for f in schema.fields}
+    return cleaned.select([col(name).cast(kind).alias(name) for name, kind in types.items()])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -95,28 +142,13 @@ def read_csv(
 
     All fields are read as text first, the missing-value tokens become null,
     and then the columns are cast to ``schema`` (ANSI casts: bad input
-    raises).  ``multi_line`` keeps quoted newlines inside a field; turn it off
-    for very large files without them, so Spark can split each file.
+    raises).  Without a schema, columns of whole numbers, numbers or truth
+    values get that type, which takes one more pass over the files.
+    ``multi_line`` keeps quoted newlines inside a field; turn it off for very
+    large files without them, so Spark can split each file.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if schema is not None:
-        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-        raw = reader.schema(text_schema).csv(path)
-    else:
-        raw = reader.option("inferSchema", False).csv(path)
-    tokens = list(na_values)
-    cleaned = raw.select(
-        [F.when(col(c).isin(tokens), F.lit(None)).otherwise(col(c)).alias(c) for c in raw.columns]
-    )
-    if schema is None:
-        return cleaned
-    return cleaned.select([col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    names = None if schema is None else schema.names
+    return typed_fields(read_text_fields(spark, path, names, multi_line), schema, na_values)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -138,23 +170,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_sheets(
-    spark: SparkSession, path: str, sheets: Sequence[str], schema: T.StructType | None = None
+    spark: SparkSession,
+    path: str,
+    sheets: Sequence[str],
+    schema: T.StructType,
+    na_values: Sequence[str] = DEFAULT_NA_VALUES,
 ) -> DataFrame:
     """Read workbook sheets exported as CSV under ``<path>/sheet=<name>/``.
 
     Partition discovery turns the folder name into a ``sheet`` column, and
     the filter on it prunes the folders of sheets that are not wanted.
+    Missing-value tokens and bad input are treated as in ``read_csv``.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
-    if schema is not None:
-        reader = reader.schema(
-            T.StructType(list(schema.fields) + [T.StructField("sheet", T.StringType(), True)])
-        )
-    df = reader.csv(path)
-    return df.where(F.col("sheet").isin(list(sheets)))
+    typed = T.StructType([*schema.fields, T.StructField("sheet", T.StringType(), True)])
+    wanted = read_text_fields(spark, path, typed.names).where(F.col("sheet").isin(list(sheets)))
+    return typed_fields(wanted, typed, na_values)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+from pyspark.errors import NumberFormatException
 from pyspark.sql import types as T
 
 from sparkscrub.schemas import INDICATOR_ROWS
@@ -52,7 +54,30 @@ def test_read_sheets_prunes_by_folder(spark, scratch_dir):
     schema = T.StructType([T.StructField("provider_id", T.LongType()), T.StructField("name", T.StringType())])
     got = read_sheets(spark, scratch_dir, ["all", "amc"], schema)
     assert sorted(r.provider_id for r in got.collect()) == [1, 2]
-    assert "PartitionFilters" in got._jdf.queryExecution().executedPlan().toString() or got.count() == 2
+    assert re.search(r"PartitionFilters: \[[^\]]*sheet", got._jdf.queryExecution().executedPlan().toString())
+
+
+def test_sheets_have_missing_tokens_and_reject_bad_numbers(spark, scratch_dir):
+    for sheet, value in {"good": "N/A", "bad": "12 beds"}.items():
+        os.makedirs(os.path.join(scratch_dir, f"sheet={sheet}"))
+        with open(os.path.join(scratch_dir, f"sheet={sheet}", "part.csv"), "w") as f:
+            f.write(f"provider_id,beds\n1,{value}\n2,30\n")
+    schema = T.StructType([T.StructField("provider_id", T.LongType()), T.StructField("beds", T.DoubleType())])
+    good = read_sheets(spark, scratch_dir, ["good"], schema)
+    assert sorted((r.provider_id, r.beds, r.sheet) for r in good.collect()) == [(1, None, "good"), (2, 30.0, "good")]
+    with pytest.raises(NumberFormatException):
+        read_sheets(spark, scratch_dir, ["bad"], schema).collect()
+
+
+def test_csv_types_are_inferred_without_a_schema(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "in.csv")
+    with open(path, "w") as f:
+        f.write("n,x,flag,code,empty,big\n1,2,true,12D,NA,1\nNA,-.5e1,False,7,,99999999999999999999\n")
+    got = read_csv(spark, path)
+    assert dict(got.dtypes) == {
+        "n": "bigint", "x": "double", "flag": "boolean", "code": "string", "empty": "string", "big": "double"
+    }
+    assert {(r.n, r.x, r.flag, r.code, r.empty) for r in got.collect()} == {(1, 2.0, True, "12D", None), (None, -5.0, False, "7", None)}
 
 
 def test_materialized_tables_live_in_the_checkpoint_folder(spark):
