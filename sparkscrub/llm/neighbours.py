@@ -9,6 +9,7 @@ joins on vector ids; no task sees more than a block or one vector's neighbours.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,10 +34,10 @@ def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.where(F.size("vector") == (common["n"] if common else 0))
 
 
-def nearest(edges: DataFrame, most: int, by: str = "id") -> DataFrame:
-    """Each ``by``'s ``most`` highest-scored different neighbours."""
-    once = edges.groupBy(by, "neighbour").agg(F.max("score").alias("score"))
-    order = Window.partitionBy(by).orderBy(F.desc("score"), "neighbour")
+def nearest(edges: DataFrame, most: int) -> DataFrame:
+    """Each vector's ``most`` highest-scored different neighbours, with the first ``turn`` that found them."""
+    once = edges.groupBy("id", "neighbour").agg(F.max("score").alias("score"), F.min("turn").alias("turn"))
+    order = Window.partitionBy("id").orderBy(F.desc("score"), "neighbour")
     return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).drop("place")
 
 
@@ -108,15 +109,15 @@ def first_blocks(vectors: DataFrame, seed: int, block: int) -> DataFrame:
     )
 
 
-def neighbour_graph(vectors: DataFrame, degree: int = 40, rounds: int = 10, block: int = 512) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, degree: int = 40, changing: float = 0.01, block: int = 512) -> DataFrame:
     """NN-descent: the ``degree`` nearest found of each vector (``id``, ``neighbour``, ``score``).
 
-    It ends when a round adds less than 1 % to the mean score, or after ``rounds``.
+    It ends when a round replaces no more than a share of ``changing`` of the edges.
     """
     blocks = [compare_members(first_blocks(vectors, seed, block), degree) for seed in (1, 2)]
-    edges = materialize(nearest(blocks[0].unionByName(blocks[1]), degree), "neighbour-graph")
-    reached = edges.agg(F.avg("score")).first()[0] or 0.0
-    for turn in range(rounds):
+    first = blocks[0].unionByName(blocks[1]).withColumn("turn", F.lit(0))
+    edges = materialize(nearest(first, degree), "neighbour-graph")
+    for turn in itertools.count(1):
         # Those that list a vector are its neighbours too; of many, a changing choice takes part.
         back = edges.select(F.col("neighbour").alias("id"), F.col("id").alias("neighbour"))
         chosen = Window.partitionBy("id").orderBy(F.xxhash64("neighbour", F.lit(turn)))
@@ -131,11 +132,11 @@ def neighbour_graph(vectors: DataFrame, degree: int = 40, rounds: int = 10, bloc
             .groupBy("centre")
             .agg(F.collect_list(F.struct("id", "code", "floor")).alias("members"))
         )
-        edges = materialize(nearest(edges.unionByName(compare_members(groups, 10)), degree), "neighbour-graph")
-        before, reached = reached, edges.agg(F.avg("score")).first()[0] or 0.0
-        if reached - before < 0.01 * abs(reached):
-            break
-    return edges
+        found = compare_members(groups, 10).withColumn("turn", F.lit(turn))
+        edges = materialize(nearest(edges.unionByName(found), degree), "neighbour-graph")
+        size = edges.agg(F.count("*").alias("all"), F.count_if(F.col("turn") == turn).alias("new")).first()
+        if size["new"] <= changing * size["all"]:
+            return edges.drop("turn")
 
 
 def cosine(a: Column, b: Column) -> Column:
@@ -149,20 +150,18 @@ def cosine(a: Column, b: Column) -> Column:
     return score(a, b)
 
 
-def search_graph(
-    queries: DataFrame, vectors: DataFrame, graph: DataFrame, beam: int = 100, expand: int = 40, rounds: int = 3
-) -> DataFrame:
+def search_graph(queries: DataFrame, vectors: DataFrame, graph: DataFrame, beam: int = 200, expand: int = 80) -> DataFrame:
     """Greedy search for vectors that are in the graph: (``query``, ``neighbour``, ``score``), ``beam`` per query.
 
     It starts at the query's own place.  Each round follows the edges of the
     ``expand`` nearest vectors not followed yet, and keeps the ``beam``
-    nearest seen.  It ends when all of those were followed, or after ``rounds``.
+    nearest seen.  It ends when all of those were followed.
     """
     asked = queries.select(F.col("id").alias("query"), F.col("vector").alias("asked"))
     seen = asked.select(
         "query", F.col("query").alias("neighbour"), F.lit(1.0).alias("score"), F.lit(False).alias("followed")
     )
-    for _ in range(rounds):
+    while True:
         order = Window.partitionBy("query").orderBy("followed", F.desc("score"), "neighbour")
         turn = seen.withColumn("now", ~F.col("followed") & (F.row_number().over(order) <= expand))
         steps = (
@@ -183,8 +182,7 @@ def search_graph(
         kept = known.unionByName(scored).withColumn("place", F.row_number().over(best)).where(F.col("place") <= beam)
         seen = materialize(kept.drop("place"), "graph-search")
         if seen.where("not followed").isEmpty():
-            break
-    return seen.drop("followed")
+            return seen.drop("followed")
 
 
 def smallest_members(members: DataFrame, most: int) -> DataFrame:

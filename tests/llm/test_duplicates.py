@@ -8,7 +8,7 @@ import numpy as np
 from sparkscrub.llm.decontamination import find_passages
 from sparkscrub.llm.jaccard_join import link_documents
 from sparkscrub.llm.line_dedup import drop_repeated_lines
-from sparkscrub.llm.neighbours import nearest_neighbours
+from sparkscrub.llm.neighbours import nearest_neighbours, search_graph
 from pyspark.sql import functions as F
 
 
@@ -97,3 +97,11 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
         hits += len(set(np.lexsort((np.arange(1500), -scores))[:5]) & set(near.values()))
     assert hits >= 0.9 * 5 * len(found)
     assert [found[100][i] for i in range(1, 6)] == [101, 102, 103, 104, 105]
+
+
+def test_search_follows_a_path_to_its_end(spark):
+    vectors = spark.createDataFrame([(i, [np.cos(i / 10).item(), np.sin(i / 10).item()]) for i in range(10)], "id long, vector array<float>")
+    path = [0, *range(9, 0, -1)]  # the nearest vector comes last
+    graph = spark.createDataFrame(list(zip(path, path[1:])), "id long, neighbour long")
+    found = search_graph(vectors.where("id = 0"), vectors, graph, beam=4, expand=2)
+    assert {r["neighbour"] for r in found.collect()} == {0, 1, 2, 3}
