@@ -86,8 +86,11 @@ def compare_members(groups: DataFrame, keep: int) -> DataFrame:
     return groups.select("members").mapInArrow(compare, EDGES)
 
 
-def first_blocks(vectors: DataFrame, seed: int, block: int) -> DataFrame:
-    """Blocks of about ``block`` vectors on the same side of random planes."""
+def first_blocks(vectors: DataFrame, seed: int, block: int, fewest: int) -> DataFrame:
+    """Blocks of about ``block`` vectors on the same side of random planes.
+
+    Sides with no more than ``fewest`` vectors join the largest side, so that none stays without neighbours.
+    """
     count = vectors.count()
     n_planes = max(0, int(np.ceil(np.log2(max(1, count / block)))))
     row = vectors.first()
@@ -100,11 +103,15 @@ def first_blocks(vectors: DataFrame, seed: int, block: int) -> DataFrame:
 
     # Similar vectors can crowd on one side; a hash cuts such a side into several blocks.
     sided = vectors.withColumn("side", side("vector"))
-    sizes = sided.groupBy("side").agg(F.ceil(F.count("*") / block).alias("cuts"))
+    sizes = sided.groupBy("side").agg(F.count("*").alias("n"))
+    largest = sizes.orderBy(F.desc("n"), "side").first()
+    home = F.when(F.col("n") <= fewest, F.lit(largest["side"] if largest else 0)).otherwise(F.col("side"))
+    homes = sizes.withColumn("home", home)
+    cuts = homes.groupBy("home").agg(F.ceil(F.sum("n") / block).alias("cuts"))
     part = F.pmod(F.xxhash64("id", F.lit(seed)), F.col("cuts"))
     return (
-        sided.join(sizes, "side")
-        .groupBy("side", part.alias("part"))
+        sided.join(homes.join(cuts, "home").select("side", "home", "cuts"), "side")
+        .groupBy("home", part.alias("part"))
         .agg(F.collect_list(F.struct("id", "code", F.lit(-2.0).cast("float").alias("floor"))).alias("members"))
     )
 
@@ -114,7 +121,7 @@ def neighbour_graph(vectors: DataFrame, degree: int = 40, changing: float = 0.01
 
     It ends when a round replaces no more than a share of ``changing`` of the edges.
     """
-    blocks = [compare_members(first_blocks(vectors, seed, block), degree) for seed in (1, 2)]
+    blocks = [compare_members(first_blocks(vectors, seed, block, degree), degree) for seed in (1, 2)]
     first = blocks[0].unionByName(blocks[1]).withColumn("turn", F.lit(0))
     edges = materialize(nearest(first, degree), "neighbour-graph")
     for turn in itertools.count(1):

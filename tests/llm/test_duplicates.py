@@ -105,3 +105,12 @@ def test_search_follows_a_path_to_its_end(spark):
     graph = spark.createDataFrame(list(zip(path, path[1:])), "id long, neighbour long")
     found = search_graph(vectors.where("id = 0"), vectors, graph, beam=4, expand=2)
     assert {r["neighbour"] for r in found.collect()} == {0, 1, 2, 3}
+
+
+def test_outliers_beside_a_tight_cluster_have_neighbours(spark):
+    rng = np.random.default_rng(4)
+    centre = rng.normal(size=16)
+    vectors = centre + 0.001 * rng.normal(size=(1500, 16))
+    vectors[0] = -centre  # on the other side of every plane
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    assert nearest_neighbours(docs, F.col("id") == 0).count() == 5
