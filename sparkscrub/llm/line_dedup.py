@@ -27,7 +27,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     host: str = "source",
     text: str = "text",
-    ratio: float = 0.1,
+    ratio: float = 0.06,
     min_pages: int = 5,
     most_of_page: float = 0.5,
 ) -> DataFrame:
@@ -37,6 +37,9 @@ def drop_repeated_lines(
     page that would lose over ``most_of_page`` of its characters is a repeated
     page rather than one with boilerplate, and stays as it is, for the removal
     of duplicates to judge.  Pages without a host form a group of their own.
+    The default ratio lies between sentences that recur by chance (under 5 %
+    of the pages) and boilerplate that stands on some kinds of page only
+    (from about 8 %).
     Null texts stay null.  Rows and columns stay the same, but for the text,
     and a new column ``dropped_lines`` (replaced if there is one).
     """

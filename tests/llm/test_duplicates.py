@@ -68,6 +68,18 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     assert (exact["start"], exact["end"], exact["edits"]) == (0, len(items[0]), 0)
 
 
+def test_boilerplate_on_a_tenth_of_the_pages_goes_and_chance_repeats_stay(spark):
+    rows = []
+    for site, planted in (("a", 17), ("b", 20), ("c", 26)):
+        for i in range(200):
+            lines = [f"own text number {i} of a page of {site}, long enough to stay"]
+            lines += ["All rights reserved."] * (i < planted) + ["So it was."] * (i >= 191)
+            rows.append((site, "\n".join(lines)))
+    left = drop_repeated_lines(spark.createDataFrame(rows, "source string, text string")).collect()
+    assert not [r for r in left if "All rights reserved." in r["text"]]
+    assert sum("So it was." in r["text"] for r in left) == 3 * 9
+
+
 def test_only_lines_over_the_ratio_go(spark):
     rows = [(i, "a", f"menu line\nown text number {i} of this page, long enough") for i in range(20)]
     rows += [(30 + i, "b", f"menu line\nother {i} text of a page") for i in range(4)]  # too few pages
