@@ -1,9 +1,10 @@
 """Finding passages of benchmark items in documents, small edits included.
 
-The letters of each item are cut into overlapping windows.  A window that
+Any window of an item's letters counts, wherever it starts.  A window that
 occurs with at most k edits shares a known number of q-grams (runs of q
-letters) with the document, all on neighbouring diagonals.  Bands of diagonals
-that reach this number are aligned letter by letter within the band.
+letters) with the document, all on neighbouring diagonals.  The windows that
+reach this number in a band of diagonals are aligned letter by letter within
+the band, all at once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ WINDOW = 120
 EDIT_RATE = 0.08
 SHORTEST = 40
 FILTER_BITS = 22
+AT_ONCE = 10_000  # windows aligned together
 POWERS = np.cumprod(np.full(Q, MIX))
 # ASCII letters and digits, and all but the punctuation blocks above them; the last entry stands for all higher codes.
 IS_LETTER = np.zeros(0x2C01, bool)
@@ -49,97 +51,111 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
     return runs[Q] * MIX
 
 
-def fewest_edits(window: np.ndarray, region: np.ndarray) -> tuple[int, int]:
-    """Edits that turn ``window`` into some part of ``region``, and where that part ends.
+def fewest_edits(differs: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edits that turn each window of ``size`` letters into some part of a text, and the diagonal on which that part ends.
 
-    Only alignments within the band count, whose width is what ``region`` has
-    over ``window``.
+    ``differs`` tells for each diagonal of a band (row) and letter of the item
+    (column) whether the text has another letter there.  Only alignments
+    within the band count.
     """
-    width = len(region) - len(window) + 1
-    steps = np.arange(width)
-    costs = np.zeros(width, np.int64)  # after i letters of the window, at region position i + step
-    for i, letter in enumerate(window):
-        change = costs + (region[i : i + width] != letter)
-        skip = np.append(costs[1:], len(window)) + 1
-        best = np.minimum(change, skip)
+    steps = np.arange(len(differs))[:, None]
+    costs = np.zeros((len(differs), len(starts)), np.int64)  # after i letters of each window, by diagonal
+    for i in range(size):
+        best = costs + differs[:, starts + i]
+        best[:-1] = np.minimum(best[:-1], costs[1:] + 1)
         costs = np.minimum.accumulate(best - steps) + steps
-    end = int(costs.argmin())
-    return int(costs[end]), len(window) + end
+    return costs.min(axis=0), costs.argmin(axis=0)
 
 
 class PassageIndex:
-    """The q-grams of all windows of a set of texts."""
+    """The q-grams of a set of texts."""
 
     def __init__(self, texts: list[str]):
-        self.windows, self.items, keys, window, place = [], [], [], [], []
+        self.texts, self.items, keys, owner, place = [], [], [], [], []
         for item, text in enumerate(texts):
             codes, _ = letters(text)
             if len(codes) < SHORTEST:
                 continue
-            last = max(0, len(codes) - WINDOW)
-            for start in sorted({*range(0, last, WINDOW // 2), last}):
-                part = codes[start : start + WINDOW]
-                grams = qgrams(part)
-                keys.append(grams)
-                window.append(np.full(len(grams), len(self.windows)))
-                place.append(np.arange(len(grams)))
-                self.windows.append(part)
-                self.items.append(item)
+            grams = qgrams(codes)
+            keys.append(grams)
+            owner.append(np.full(len(grams), len(self.texts)))
+            place.append(np.arange(len(grams)))
+            self.texts.append(codes)
+            self.items.append(item)
         none = np.zeros(0, np.int64)
         keys = np.concatenate([none.astype(np.uint64), *keys])
         order = np.argsort(keys, kind="stable")
         self.keys = keys[order]
-        self.window, self.place = np.concatenate([none, *window])[order], np.concatenate([none, *place])[order]
+        self.owner, self.place = np.concatenate([none, *owner])[order], np.concatenate([none, *place])[order]
         self.present = np.zeros(1 << FILTER_BITS, bool)
         self.present[self.keys >> np.uint64(64 - FILTER_BITS)] = True
-        sizes = np.array([len(w) for w in self.windows], np.int64)
-        self.edits = np.minimum((sizes * EDIT_RATE).astype(np.int64), (sizes - Q) // Q)
+        lengths = np.array([len(t) for t in self.texts], np.int64)
+        self.longest = int(lengths.max(initial=0))
+        self.sizes = np.minimum(lengths, WINDOW)
+        self.edits = np.minimum((self.sizes * EDIT_RATE).astype(np.int64), (self.sizes - Q) // Q)
         # k edits destroy at most k * Q of the q-grams.
-        self.least = sizes - Q + 1 - self.edits * Q
+        self.least = self.sizes - Q + 1 - self.edits * Q
 
-    def regions(self, grams: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Windows and first diagonals of the bands that share enough q-grams with the text."""
+    def bands(self, grams: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Texts, first diagonals of bands, and the starts of the windows that share enough q-grams there."""
         at = np.flatnonzero(self.present[grams >> np.uint64(64 - FILTER_BITS)])
         first, last = (np.searchsorted(self.keys, grams[at], side) for side in ("left", "right"))
         sizes = last - first
         hits = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-        window = self.window[hits]
-        diagonal = np.repeat(at, sizes) - self.place[hits] + WINDOW  # not negative
+        owner, place = self.owner[hits], self.place[hits]
+        diagonal = np.repeat(at, sizes) - place + self.longest  # not negative
         # Bands twice as wide as the edits can drift, each half over the next.
-        drift = self.edits[window] + 1
-        span = len(grams) + 2 * WINDOW
+        drift = self.edits[owner] + 1
+        span = len(grams) + 2 * self.longest + WINDOW
         for half in (0, 1):
-            band = (diagonal + half * drift) // (2 * drift)
-            keys, counts = np.unique(window * span + band, return_counts=True)
-            for key in keys[counts >= self.least[keys // span]].tolist():
-                found, number = divmod(key, span)
-                width = 2 * (int(self.edits[found]) + 1)
-                yield found, number * width - half * width // 2 - WINDOW
+            band = owner * span + (diagonal + half * drift) // (2 * drift)
+            keys, group, counts = np.unique(band, return_inverse=True, return_counts=True)
+            enough = np.flatnonzero((counts >= self.least[keys // span])[group])
+            enough = enough[np.lexsort((place[enough], group[enough]))]
+            edges = np.flatnonzero(np.diff(group[enough])) + 1
+            for members in np.split(enough, edges) if len(enough) else []:
+                found, number = divmod(int(band[members[0]]), span)
+                starts = self.window_starts(found, np.unique(place[members]))
+                if len(starts):
+                    width = int(self.edits[found]) + 1
+                    yield found, (2 * number - half) * width - self.longest, starts
+
+    def window_starts(self, found: int, places: np.ndarray) -> np.ndarray:
+        """Where the windows of a text start that hold enough of the q-grams at ``places``."""
+        size, least = int(self.sizes[found]), int(self.least[found])
+        low, high = places[: max(0, len(places) - least + 1)], places[least - 1 :]
+        together = high - low <= size - Q
+        last_start = len(self.texts[found]) - size
+        change = np.zeros(last_start + 2, np.int64)
+        np.add.at(change, np.maximum(high[together] - (size - Q), 0), 1)
+        np.add.at(change, np.minimum(low[together], last_start) + 1, -1)
+        return np.flatnonzero(np.cumsum(change) > 0)
 
     def search(self, text: str) -> dict[int, tuple[int, int, int]]:
         """For each item found: where its first passage starts and its last one ends, and the fewest edits."""
         codes, where = letters(text)
         found: dict[int, tuple[int, int, int]] = {}
-        matched = set()
         if len(codes) < Q or not len(self.keys):
             return found
-        for number, diagonal in self.regions(qgrams(codes)):
-            window, allowed = self.windows[number], int(self.edits[number])
-            if (number, diagonal // WINDOW) in matched:
-                continue
-            low = max(0, diagonal)
-            region = codes[low : diagonal + 3 * (allowed + 1) + len(window)]
-            short = len(window) - len(region)
-            if short > 0:  # at the text's end: what is missing counts as edits
-                region = np.append(region, np.zeros(short, np.uint32))
-            edits, end = fewest_edits(window, region)
-            if edits <= allowed:
-                matched.add((number, diagonal // WINDOW))
-                last = min(low + end, len(codes)) - 1
-                begin, stop = int(where[max(low, last - len(window) + 1)]), int(where[last]) + 1
-                item = self.items[number]
-                old = found.get(item, (begin, stop, edits))
-                found[item] = (min(old[0], begin), max(old[1], stop), min(old[2], edits))
+        for number, diagonal, all_starts in self.bands(qgrams(codes)):
+            size, allowed = int(self.sizes[number]), int(self.edits[number])
+            for starts in np.split(all_starts, range(AT_ONCE, len(all_starts), AT_ONCE)):
+                base = int(starts[0])
+                part = self.texts[number][base : int(starts[-1]) + size]
+                # Beyond the text's ends stands no letter: what is missing there counts as edits.
+                at = diagonal + base + np.arange(len(part) + 2 * allowed + 1)
+                region = np.where((at >= 0) & (at < len(codes)), codes[np.clip(at, 0, len(codes) - 1)], 0)
+                differs = np.lib.stride_tricks.sliding_window_view(region, len(part)) != part
+                edits, step = fewest_edits(differs, starts - base, size)
+                close = edits <= allowed
+                if not close.any():
+                    continue
+                ends = (diagonal + starts + size + step)[close]
+                begin = int(where[max(0, int(ends.min()) - size)])
+                stop = int(where[min(int(ends.max()), len(codes)) - 1]) + 1
+                item, fewest = self.items[number], int(edits[close].min())
+                old = found.get(item, (begin, stop, fewest))
+                found[item] = (min(old[0], begin), max(old[1], stop), min(old[2], fewest))
         return found
 
 

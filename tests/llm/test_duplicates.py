@@ -68,6 +68,22 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     assert (exact["start"], exact["end"], exact["edits"]) == (0, len(items[0]), 0)
 
 
+def test_a_passage_is_found_wherever_it_starts_in_its_item(spark):
+    rng = random.Random(6)
+    item, before, after = ("".join(rng.choices("etaoinshrdlu", k=n)) for n in (400, 150, 150))
+    passages = [item[i : i + 120] for i in range(281)]
+    changed = [p[:30] + "q" + p[31:60] + p[61:90] + "qq" + p[90:] for p in passages]  # four edits
+    docs = [before + p + after for p in passages + changed] + [before + item[100:190] + after]
+    found = find_passages(
+        spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+        spark.createDataFrame([(1, item)], "item_id long, text string"),
+    ).collect()
+    assert {r["doc_id"] for r in found} == set(range(2 * 281))
+    assert all(r["edits"] <= (0 if r["doc_id"] < 281 else 4) for r in found)
+    # The allowed edits let a span reach a little over the passage.
+    assert all(130 <= r["start"] <= 151 and 270 <= r["end"] <= 291 for r in found)
+
+
 def test_boilerplate_on_a_tenth_of_the_pages_goes_and_chance_repeats_stay(spark):
     rows = []
     for site, planted in (("a", 17), ("b", 20), ("c", 26)):
