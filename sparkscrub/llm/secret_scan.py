@@ -24,11 +24,22 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 WINDOW = 20
 # Character class, pattern of strings wholly in it, and the entropy in bits
-# per character from which a window of it counts as random.
+# per character from which a window of it counts as random: what 99 % of the
+# windows of random characters of the class exceed.
 CLASSES = (
-    ("hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 3.2),
-    ("mixed", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 4.0),
+    ("hex", r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]+$", 2.88),
+    ("capitals", r"^(?=.*[0-9])(?=.*[A-Z])[A-Z0-9]+=*$", 3.34),
+    ("small", r"^(?=.*[0-9])(?=.*[a-z])[a-z0-9]+=*$", 3.34),
+    ("mixed", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.64),
+    ("letters", r"^(?=.*[a-z])(?=.*[A-Z])[A-Za-z]+=*$", 3.58),
 )
+# Names made of words can have as much entropy, but are full of the letter
+# pairs common in European languages; few random strings hold so many.
+WORD_PAIR = (
+    "(?i)(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le|ve|co|me|de"
+    "|hi|ri|ro|ic|ne|ea|ra|ce|li|ch|ll|be|ma|si|om|ur|ta|la|el|di|ec|tr|ac|ut|ge)"
+)
+MOST_PAIRS = 0.2  # per character
 # Strings that look random but are no secrets: identifiers in the 8-4-4-4-12
 # form, and placeholders in documentation.
 ALLOWED = (
@@ -87,13 +98,14 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
 
 
 def looks_random(string: Column, window: int = WINDOW) -> Column:
-    """Whether a candidate is random for its character class and on no allow-list."""
+    """Whether a candidate is random for its character class, not made of words and on no allow-list."""
     of_class = [string.rlike(pattern) for _, pattern, _ in CLASSES]
     bits = F.coalesce(*[F.when(is_class, F.lit(least)) for is_class, (_, _, least) in zip(of_class, CLASSES)])
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | string.rlike(pattern)
-    return F.when(bits.isNull() | allowed, False).otherwise(peak_entropy(string, window) >= bits)
+    worded = F.regexp_count(string, F.lit(WORD_PAIR)) > MOST_PAIRS * F.char_length(string)
+    return F.when(bits.isNull() | allowed | worded, False).otherwise(peak_entropy(string, window) >= bits)
 
 
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
