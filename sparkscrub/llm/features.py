@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -34,3 +38,14 @@ def character_ngrams(text: str, sizes: tuple[int, ...], buckets: int) -> np.ndar
             bins = (mixed(hashed) % np.uint64(buckets)).astype(np.int64)
             counts += np.bincount(bins, minlength=buckets)
     return counts / max(1.0, float(np.sqrt((counts**2).sum())))
+
+
+def parts_by_size(batch: pa.RecordBatch, column: int, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts whose texts in ``column`` hold at most ``most`` bytes, or a single longer text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    low = 0
+    while low < batch.num_rows:
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield batch.slice(low, high - low)
+        low = high
