@@ -121,6 +121,20 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic",
     )
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label: str = "toxic", per_label: int = 5000) -> DataFrame:
+    """The documents of about ``per_label`` ids of each label, picked by a hash of the id, with their labels.
+
+    The ids are picked before any text is read, and never more than three times
+    ``per_label``, so they are broadcast and the texts stay where they are.
+    """
+    known = labels.select(col(id_col), col(label).cast("int").alias(label)).where(col(label).isin(0, 1))
+    place = F.pmod(F.xxhash64(col(id_col)), F.lit(1_000_003)) / 1_000_003
+    share = F.lit(0.0)
+    for row in known.groupBy(label).agg(F.count("*").alias("ids")).collect():
+        share = F.when(col(label) == row[label], min(1.0, per_label / row["ids"])).otherwise(share)
+    return docs.join(F.broadcast(known.where(place < share).limit(3 * per_label)), id_col)
+
+
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine, text: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) to every row, from the whole text alone.
 
@@ -144,7 +158,7 @@ def document_toxicity(spark: SparkSession, table_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(table_dir, "documents")).select("doc_id", "text")
     labels = spark.read.parquet(table_path(table_dir, "labels")).select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
-    machine = fit_toxicity(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    machine = fit_toxicity(labelled_sample(docs, labels.where(~held_out)))
     return score_toxicity(docs, machine).select(
         "doc_id",
         held_out.alias("held_out"),
