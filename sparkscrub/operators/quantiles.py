@@ -1,9 +1,10 @@
 """Exact medians and quantiles of groups of any size.
 
-Each distinct value is counted once, the counts are sorted into slices across
-the cluster, and the sizes of the slices tell which of them hold the middle
-ranks.  Only those slices are searched, so no task ever holds all values of a
-group, and a group with most of the rows is shared out like any other.
+Values are first counted in slots, ranges about one per cent wide, whose number
+is bounded however many values there are.  The counts tell which slots hold the
+middle ranks, and only the values of those are sorted.  So no task ever holds
+all values of a group, and a group with most of the rows is shared out like any
+other.
 """
 
 from __future__ import annotations
@@ -14,10 +15,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkscrub.config import materialize
 from sparkscrub.functions.columns import col, scalar_values
 from sparkscrub.operators.relational import join_null_safe
 
+SLOTS_PER_DOUBLING = 64
+
+
+def slot_of(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises; null for null."""
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * SLOTS_PER_DOUBLING) + 1100 * SLOTS_PER_DOUBLING
+    return F.when(value == 0, F.lit(0).cast("long")).when(value > 0, size).when(value < 0, -size)
+
 
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probabilities: Sequence[float], weight: str | None = None
@@ -28,24 +36,21 @@ def exact_quantiles(
     ``quantiles``, in the order of ``probabilities``.  With ``weight`` a row
     counts as that many.  Null is an ordinary group key; a group without any
     value has null quantiles.  Without keys the whole table is one group.
+    ``df`` is read twice, so write it first if it is costly to compute.
     """
     keys = [col(c) for c in by]
+    v, w = F.col("__v"), F.col("__w")
     times = F.lit(1) if weight is None else col(weight)
-    counted = df.groupBy(*keys, col(value).cast("double").alias("__v")).agg(F.sum(times).alias("__c"))
-    # Range bounds come from sampling, so the slices are written once and then stay as they are.
-    sliced = materialize(
-        counted.repartitionByRange(*keys, F.col("__v")).withColumn("__slice", F.spark_partition_id()), "value-counts"
-    ).withColumn("__w", F.when(F.col("__v").isNotNull(), F.col("__c")).otherwise(0))
+    rows = df.select(*keys, col(value).cast("double").alias("__v"), times.alias("__w")).withColumn("__slot", slot_of(v))
 
-    # One row per slice and group, however many values there are.
     group = Window.partitionBy(*keys)
     held = F.col("__held")
     sizes = (
-        sliced.groupBy(*keys, "__slice")
-        .agg(F.sum("__w").alias("__held"), F.sum(F.col("__c") - F.col("__w")).alias("__nulls"))
+        rows.groupBy(*keys, "__slot")
+        .agg(F.sum(F.when(v.isNotNull(), w).otherwise(0)).alias("__held"), F.sum(F.when(v.isNull(), w).otherwise(0)).alias("__nulls"))
         .withColumns(
             {
-                "__before": F.sum(held).over(group.orderBy("__slice")) - held,
+                "__before": F.sum(held).over(group.orderBy("__slot")) - held,
                 "__n": F.sum(held).over(group),
                 "__missing": F.sum("__nulls").over(group),
             }
@@ -58,12 +63,14 @@ def exact_quantiles(
         return (rank >= start) & (rank < start + size)
 
     wanted = reduce(lambda a, b: a | b, [within(r, F.col("__before"), held) for pair in ranks for r in pair])
-    searched = join_null_safe(
-        sliced, sizes.where(wanted | (F.col("__n") == 0)).drop("__held", "__nulls"), [*by, "__slice"]
+    searched = (
+        join_null_safe(rows, sizes.where(wanted | (F.col("__n") == 0)).drop("__held", "__nulls"), [*by, "__slot"])
+        .groupBy(*keys, "__slot", "__v")
+        .agg(F.sum("__w").alias("__w"), *[F.max(c).alias(c) for c in ("__before", "__n", "__missing")])
     )
-    earlier = F.sum("__w").over(Window.partitionBy(*keys, "__slice").orderBy("__v")) - F.col("__w")
+    earlier = F.sum("__w").over(Window.partitionBy(*keys, "__slot").orderBy("__v")) - w
     searched = searched.withColumn("__start", F.col("__before") + earlier)
-    found = [F.max(F.when(within(r, F.col("__start"), F.col("__w")), F.col("__v"))) for pair in ranks for r in pair]
+    found = [F.max(F.when(within(r, F.col("__start"), w) & v.isNotNull(), v)) for pair in ranks for r in pair]
     picked = searched.groupBy(*keys).agg(
         F.coalesce(F.max("__n"), F.lit(0)).alias("__n"),
         F.coalesce(F.max("__missing"), F.lit(0)).alias("missing"),

@@ -65,7 +65,8 @@ def impute_then_resolve(
             F.coalesce(observed, F.lit(0)).alias("__nn"),
             F.coalesce(F.sum(F.when(pv.isNull(), m)), F.lit(0)).alias("__nnull"),
         )
-    with_fill = join_null_safe(pairs, stats, gk, "left")
+    # Written once more with the group's fill: the pooled median needs it before the rest can go on.
+    with_fill = materialize(join_null_safe(pairs, stats, gk, "left"), "record-pairs-filled")
     in_pool = (F.col("__nnull") > 0) & (F.col("__nn") > 0)
     pool = with_fill.where(in_pool).select(
         F.coalesce(pv, F.col("__fill")).alias("__pv"), m.alias("__pw")
@@ -75,12 +76,7 @@ def impute_then_resolve(
     else:
         pooled = pool.agg(F.try_divide(F.sum(F.col("__pv") * F.col("__pw")), F.sum("__pw")).alias("p"))
         pool_value = scalar_values(pooled)["p"]
-    filled = materialize(
-        with_fill.select(
-            *[col(c) for c in rk], "__v", "__m", F.coalesce(pv, F.col("__fill"), pool_value).alias("__f")
-        ),
-        "record-pairs-filled",
-    )
+    filled = with_fill.select(*[col(c) for c in rk], "__v", "__m", F.coalesce(pv, F.col("__fill"), pool_value).alias("__f"))
 
     # Resolution over the filled values.
     counted = filled.groupBy(*[col(c) for c in rk], "__f").agg(F.sum("__m").alias("__c"))
@@ -91,7 +87,7 @@ def impute_then_resolve(
     st = scalar_values(conflicting.agg(F.avg(f).alias("m"), F.stddev_pop(f).alias("s")))
     z = F.try_divide(f - st["m"], F.nullif(st["s"], F.lit(0.0)))
     averaged = (
-        conflicting.where(all_not_null(rk) & (F.abs(z) < F.lit(max_z)))
+        conflicting.where(all_not_null(rk) & (F.abs(z) < F.lit(max_z * (1 - 1e-9))))
         .groupBy(*[col(c) for c in rk])
         .agg(F.avg(f).alias(value))
     )

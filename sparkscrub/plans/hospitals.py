@@ -20,8 +20,8 @@ from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long
 from sparkscrub.operators.scores import category_ids
 from sparkscrub.operators.validation import changed_cells
-from sparkscrub.schemas import HOSPITAL_IDS, HOSPITAL_MEASURES, REQUIRED_MEASURE
-from sparkscrub.sources.tables import read_table
+from sparkscrub.schemas import HOSPITAL_IDS, HOSPITAL_MEASURES, HOSPITAL_SHEET, REQUIRED_MEASURE
+from sparkscrub.sources.tables import read_sheets, read_table
 
 ROLLUP_PROVIDER = 999999
 DEATHS = "deaths_count"
@@ -58,6 +58,14 @@ class HospitalConfig:
 HOSPITAL = HospitalConfig()
 
 
+def load_workbook(spark: SparkSession, folder: str, sheets: tuple[str, ...] = ("all", "amc")) -> DataFrame:
+    """The named sheets of a workbook exported as text, typed; text in a column of numbers makes it fail.
+
+    ``folder`` holds one folder ``sheet=<name>`` of CSV files per sheet; others are not read.
+    """
+    return read_sheets(spark, folder, sheets, HOSPITAL_SHEET).select("sheet", *HOSPITAL_SHEET.names)
+
+
 def merge_hospital_sheets(spark: SparkSession, table_dir: str, config: HospitalConfig = HOSPITAL) -> DataFrame:
     """Both sheets appended by name, exact repeats and the roll-up row removed."""
     sheets = union_all(
@@ -151,8 +159,9 @@ def z_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
 
 
 def knn_scored(long: DataFrame, bucket_rows: int | None = KNN_BUCKET_ROWS) -> DataFrame:
+    """Neighbour scores of the rows with a value; every category is numbered, those without any value too."""
     rows = long.where(col("value").isNotNull())
-    ids = category_ids(rows, ["category"]).drop("key_text")
+    ids = category_ids(long, ["category"]).drop("key_text")
     scored = knn_scores(rows, "value", ["category"], KNN_K, bucket_rows)
     return scored.join(ids, "category").select("provider_id", "state", "category", "category_id", "value", "score")
 
@@ -164,6 +173,32 @@ def knn_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame
     return kept.select(c.total_by, "category", "value")
 
 
+def outlier_scores(long: DataFrame, planted: str, config: HospitalConfig = HOSPITAL) -> DataFrame:
+    """How well each outlier method finds the rows that are known to be wrong, per category.
+
+    ``planted`` marks these rows.  Both methods see the whole table, so the
+    errors count in means, deviations and neighbours.  ``found`` are planted
+    rows removed, ``lost`` others removed.
+    """
+    c = config
+    # A score on the threshold stays, whatever the last digit of its sum.
+    knn = drop_knn_outliers(long, "value", ["category"], c.knn_max_score + 1e-9, c.knn_k, bucket_rows=c.knn_bucket_rows)
+    is_planted = col(planted)
+
+    def sizes(rows: DataFrame, planted_rows: str, others: str) -> DataFrame:
+        return rows.groupBy("category").agg(F.count_if(is_planted).alias(planted_rows), F.count_if(~is_planted).alias(others))
+
+    before = sizes(long, "planted", "others")
+    found = []
+    for method, kept in (("z", z_inliers(long, c)), ("knn", knn)):
+        both = join_null_safe(before, sizes(kept, "kept_planted", "kept_others"), ["category"], "left")
+        removed = [F.col(a) - F.coalesce(F.col(b), F.lit(0)) for a, b in (("planted", "kept_planted"), ("others", "kept_others"))]
+        found.append(both.select("category", F.lit(method).alias("method"), "planted", removed[0].alias("found"), removed[1].alias("lost")))
+    return union_all(*found).withColumns(
+        {"recall": F.try_divide("found", "planted"), "precision": F.try_divide(F.col("found"), F.col("found") + F.col("lost"))}
+    )
+
+
 def state_deaths(rows: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
     """Sum of the deaths category per state (non-null states; all-null sums to 0)."""
     deaths = rows.where(col("category") == F.lit(config.deaths_category))

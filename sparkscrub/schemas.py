@@ -27,6 +27,9 @@ INDICATOR_ROWS = _struct(
     ("reported_at", T.TimestampNTZType()),
 )
 
+# The same reports with the number of the delivery that each came in.
+INDICATOR_ARRIVALS = _struct(("arrival_batch", L), *[(f.name, f.dataType) for f in INDICATOR_ROWS.fields])
+
 # Imputation group, record key and outlier (breakdown) group of the indicators.
 K4 = ["indicator_category", "indicator", "gender", "place"]
 K6 = ["indicator_category", "indicator", "year", "gender", "race_ethnicity", "place"]
@@ -110,6 +113,7 @@ STOP_WORDS = _struct(("word", S))
 
 TABLE_SCHEMAS = {
     "indicator_rows": INDICATOR_ROWS,
+    "indicator_arrivals": INDICATOR_ARRIVALS,
     "hospital_sheet_all": HOSPITAL_SHEET,
     "hospital_sheet_amc": HOSPITAL_SHEET,
     "hospital_quality_dirty": HOSPITAL_QUALITY,

@@ -12,8 +12,27 @@ from pyspark.sql import types as T
 from sparkscrub.functions.columns import col, nan_to_null
 from sparkscrub.schemas import TABLE_SCHEMAS
 
-# Text tokens that mean "missing" in CSV exports.
-DEFAULT_NA_VALUES = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "#N/A", "n/a")
+# Cells with exactly one of these texts are missing values in CSV exports.
+DEFAULT_NA_VALUES = (
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "n/a",
+    "nan",
+    "null",
+)
 
 # How values of each type are written in CSV files, the narrowest type first.
 TEXT_FORMS = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import compare
-from sparkscrub.plans import hospitals, indicators, validation
+from sparkscrub.plans import history, hospitals, indicators, quality, validation
 from sparkscrub.plans.sql import load_sql
 from sparkscrub.streaming import flights as flight_stream
 from sparkscrub.streaming import indicators as indicator_stream
@@ -14,6 +14,8 @@ QUERIES = {
     **{n: getattr(indicators, n) for n in dir(indicators) if not n.startswith("_")},
     **{n: getattr(hospitals, n) for n in dir(hospitals) if not n.startswith("_")},
     **{n: getattr(validation, n) for n in dir(validation) if not n.startswith("_")},
+    **{n: getattr(history, n) for n in dir(history) if not n.startswith("_")},
+    **{n: getattr(quality, n) for n in dir(quality) if not n.startswith("_")},
     "stream_clean_city_indicators": indicator_stream.stream_clean_city_indicators,
     "stream_flag_correct_flights": flight_stream.stream_flag_correct_flights,
 }
