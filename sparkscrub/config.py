@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +36,20 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
-def remove_intermediate(spark: SparkSession) -> int:
+def remove_intermediate(spark: SparkSession, since: int = 0, keep: Collection[str] = ()) -> int:
     """Delete the intermediate tables that this process wrote, once nothing reads them any more.
 
+    A job passes ``since``, the length of ``CREATED`` when it began, to delete
+    only its own tables, and in ``keep`` the labels of those still needed.
     Returns how many folders there were.  Other folders are left alone.
     """
     removed = 0
-    while CREATED:
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(CREATED.pop())
-        fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        removed += fs.delete(target, True)
+    for path in CREATED[since:]:
+        if path.rsplit("/", 1)[1].rsplit("-", 1)[0] not in keep:
+            CREATED.remove(path)
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+            removed += fs.delete(target, True)
     return removed
 
 
