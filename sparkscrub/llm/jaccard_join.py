@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkscrub.config import materialize
+from sparkscrub.config import CREATED, materialize, remove_intermediate
 from sparkscrub.functions.columns import col
 from sparkscrub.llm.features import MIX, mixed
 from sparkscrub.sources.tables import table_path
@@ -80,16 +80,18 @@ def shingle_table(docs: DataFrame) -> DataFrame:
     return docs.select("id", "text").mapInArrow(cut, f"id {docs.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
-def frequent_shingles(docs: DataFrame, sample: int = 5_000, most: int = 100_000) -> np.ndarray:
-    """The shingles that recur in a sample of about ``sample`` documents, rarest first.
+def frequent_shingles(docs: DataFrame, share: float = 0.1, least: int = 5_000, most: int = 500_000) -> np.ndarray:
+    """The shingles that recur in a ``share`` of the documents, rarest first; of few documents, in ``least``.
 
     They only decide the order of shingles, which any choice leaves correct.
+    The share is fixed, so a shingle that is just too rare for the sample is in
+    as many documents of a large table as of a small one.
     """
-    share = min(1.0, sample / max(1, docs.count()))
+    share = min(1.0, max(share, least / max(1, docs.count())))
     some = docs.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < share * 1_000_003)
     counts = shingle_table(some).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-    rows = counts.where("count > 2").orderBy(F.desc("count"), "shingle").limit(most).collect()
-    return np.array([row["shingle"] for row in reversed(rows)], np.int64).view(np.uint64)
+    found = counts.where("count > 2").orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toArrow()
+    return found["shingle"].to_numpy()[::-1].astype(np.int64).view(np.uint64)
 
 
 def sketch(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
@@ -140,13 +142,17 @@ def can_link(a: Column, b: Column, percent: int) -> Column:
 
 def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of document ids whose shingle sets are similar enough, compared in full."""
+    began = len(CREATED)
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = materialize(shingle_table(docs.join(asked, "id", "left_semi")), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where((100 + percent) * shared >= percent * (F.size("x") + F.size("y"))).select("a", "b").distinct()
+    similar = both.where((100 + percent) * shared >= percent * (F.size("x") + F.size("y")))
+    links = materialize(similar.select("a", "b").distinct(), "linked")
+    remove_intermediate(docs.sparkSession, began, keep=["linked"])
+    return links
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -180,6 +186,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     texts without words link with nothing.  Rows that share an id count as one
     document; rows without an id link with nothing and have no component.
     """
+    began = len(CREATED)
     texts = docs.select(col(id_col).alias("id"), col(text).alias("text"))
     known = texts.where("id is not null")
     sketches = materialize(sketch(texts, frequent_shingles(known), percent), "sketches")
@@ -204,7 +211,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
         .where(can_link(F.col("p"), F.col("q"), percent))
         .select("a", "b")
     )
-    links = materialize(linked(materialize(near, "candidates"), known, percent), "links")
+    links = linked(materialize(near, "candidates"), known, percent)
     first = connected(links)
 
     # What is left: groups of a token's documents that no link has joined yet.
@@ -241,9 +248,12 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     nodes = sets.join(final.withColumnRenamed("id", "node"), "node", "left").select(
         "set", F.coalesce("component", "node").alias("component")
     )
-    return sketches.select("id", F.col("n").alias("n_shingles"), "set").join(nodes, "set", "left").select(
+    groups = sketches.select("id", F.col("n").alias("n_shingles"), "set").join(nodes, "set", "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")
     )
+    groups = materialize(groups, "near-duplicate-groups")
+    remove_intermediate(docs.sparkSession, began, keep=["near-duplicate-groups"])
+    return groups
 
 
 def document_groups(spark: SparkSession, table_dir: str) -> DataFrame:

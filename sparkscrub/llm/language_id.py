@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import col
@@ -41,14 +41,13 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, penalty: float = 1e-3, s
 
     Both sides count alike, however many examples they have.
     """
-    x = np.hstack([features, np.ones((len(features), 1), np.float32)])
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    weights = ahead = np.zeros(x.shape[1], np.float32)
-    rate = 1 / (2 * float((share * (x**2).sum(axis=1)).sum()) + penalty)
+    weights = ahead = np.zeros(features.shape[1] + 1, np.float32)
+    rate = 1 / (2 * float((share * (np.einsum("ij,ij->i", features, features) + 1)).sum()) + penalty)
     for step in range(steps):
-        miss = np.maximum(0, 1 - y * (x @ ahead))
-        moved = ahead + rate * (2 * x.T @ (share * y * miss) - penalty * ahead)
+        pull = share * y * np.maximum(0, 1 - y * (features @ ahead[:-1] + ahead[-1]))
+        moved = ahead + rate * (2 * np.append(pull @ features, pull.sum()) - penalty * ahead)
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
     return weights
@@ -59,7 +58,7 @@ def fit_pairs(features: np.ndarray, names: np.ndarray) -> dict[tuple[str, str],
     pairs = {}
     for a, b in combinations(sorted(set(names)), 2):
         either = (names == a) | (names == b)
-        pairs[a, b] = fit_svm(features[either], names[either] == a)
+        pairs[a, b] = fit_svm(features if either.all() else features[either], names[either] == a)
     return pairs
 
 
@@ -127,12 +126,15 @@ def fit_language_model(
         return pd.Series([character_ngrams(t, SIZES, BUCKETS).astype(np.float16).tobytes() for t in texts])
 
     picked = rows.where((place < share) & F.col("text").isNotNull()).distinct().limit(2 * per_language * len(sizes))
-    examples = picked.select("lang", packed("text").alias("features")).collect()
-    kept = [row for language in sizes for row in sorted(r for r in examples if r["lang"] == language)[:per_language]]
-    features = np.zeros((len(kept), BUCKETS), np.float32)
-    for i, row in enumerate(kept):
-        features[i] = np.frombuffer(row["features"], np.float16)
-    return LanguageModel(features, np.array([row["lang"] for row in kept], object))
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("features"))
+    examples = picked.select("lang", packed("text").alias("features")).select("*", nth.alias("nth")).where(F.col("nth") <= per_language)
+    found = examples.orderBy("lang", "nth").toArrow()
+    features = np.zeros((len(found), BUCKETS), np.float32)
+    for i, row in enumerate(found["features"]):
+        features[i] = np.frombuffer(row.as_buffer(), np.float16)
+    languages = np.array(found["lang"].to_pylist(), object)
+    del found
+    return LanguageModel(features, languages)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
