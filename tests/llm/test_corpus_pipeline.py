@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, keep_one_of_each_group
 from sparkscrub.config import materialize
 
 LETTERS = "etaoinshrdlu"
@@ -36,3 +36,13 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, scratch_dir):
     assert docs.count() == len(left)
     packed = STAGES[-1][1](spark, docs, scratch_dir)
     assert {r["doc_id"] for r in packed.collect()} == left
+
+
+def test_rows_with_one_id_and_two_texts_both_stay(spark, small_dir):
+    text = "the quick brown fox jumps over the lazy dog near the old river bank"
+    rows = [(1, text), (1, "another text of quite different words than the first one has"), (1, text), (2, text), (None, "no id here"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "text", "1 as id")
+    kept = keep_one_of_each_group(spark, docs, small_dir)
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted({rows[0], rows[1], rows[4], rows[5]}, key=str)
+    assert kept.columns == docs.columns
+    assert keep_one_of_each_group(spark, docs.limit(0), small_dir).count() == 0
