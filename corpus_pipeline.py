@@ -35,20 +35,27 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, table_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Of documents linked as near-duplicates, keep the one with the smallest id.
 
-    Of rows that repeat an id one stays; rows without an id all stay.
+    Rows with the same id and text are copies, of which one stays; rows that
+    share an id but not the text are documents of their own, and so are rows
+    without an id.  What has to go is written first: it is narrow and mostly
+    small enough to broadcast, so the documents stay where they are.
     """
-    groups = materialize(link_documents(docs), "document-groups")
-    kept = groups.where(F.col("id") == F.col("component")).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = link_documents(docs.select(key.alias("doc_id"), "text"))
+    linked = materialize(groups.where("id != component").select("id").distinct(), "near-duplicates")
+    repeated = materialize(groups.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id"), "repeated-rows")
+    kept = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("id")).join(linked, "id", "left_anti")
+    copies = kept.join(repeated, "id", "left_semi").dropDuplicates(["id"])
+    return kept.join(repeated, "id", "left_anti").unionByName(copies).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    key = F.coalesce("doc_id", F.xxhash64("text")).alias("key")
+    key = F.xxhash64("doc_id", "text").alias("key")
     benchmark = spark.read.parquet(table_path(table_dir, "benchmark"))
     found = find_passages(docs.select(key, "text"), benchmark, id_col="key").select(F.col("doc_id").alias("key"))
-    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key)
-    return keyed.join(found.distinct(), "key", "left_anti").select("doc.*")
+    found = materialize(found.distinct(), "benchmark-hits")
+    return docs.select(F.struct(*docs.columns).alias("doc"), key).join(found, "key", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
