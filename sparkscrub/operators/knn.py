@@ -18,26 +18,22 @@ positions on either side, so no model or all-pairs search is needed:
 3. Scores are joined back to the rows on ``(group, value)``; equal values in
    a group always score equally.
 
-For groups with very many distinct values, ``bucket_rows`` splits each group
-into value ranges cut at approximate quantiles.  Each range is sorted in its
-own task, and the ``k-1`` nearest distinct values just across its edges are
-copied in, so every score still sees the whole group: the result is the
-same, row for row.
+Each group is split into value ranges, a fixed function of the value, and each
+range is sorted in its own task.  The ``k-1`` nearest distinct values just
+across its edges are copied in, so every score still sees the whole group.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import col
+from sparkscrub.operators.quantiles import SLOTS_PER_DOUBLING, slot_of
 from sparkscrub.operators.relational import join_null_safe
 
-QUANTILE_ACCURACY = 10000
-
 
 def _neighbour_sum(dists: list[tuple[Column, Column]], mult: Column, k: int) -> Column:
     """Sum of the ``k-1`` smallest distances, the value's own copies included.
@@ -57,11 +53,9 @@ def _neighbour_sum(dists: list[tuple[Column, Column]], mult: Column, k: int) ->
     return F.aggregate(nearest, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _scores_in_window(
-    d: DataFrame, by: Sequence[str], k: int, part_extra: Sequence[str] = ()
-) -> Column:
-    """Score column for distinct values ``d`` (``__v``, ``__m``) by sorted neighbours."""
-    w = Window.partitionBy(*[col(c) for c in by], *[F.col(c) for c in part_extra]).orderBy("__v")
+def _scores_in_window(d: DataFrame, by: Sequence[str], k: int) -> Column:
+    """Score column for distinct values ``d`` (``__v``, ``__m``) by sorted neighbours within each range ``__b``."""
+    w = Window.partitionBy(*[col(c) for c in by], "__b").orderBy("__v")
     v = F.col("__v")
     dists = []
     for j in range(1, k):
@@ -71,80 +65,28 @@ def _scores_in_window(
 
 
 def distinct_value_scores(
-    df: DataFrame, value: str, by: Sequence[str], k: int = 3, bucket_rows: int | None = None
+    df: DataFrame, value: str, by: Sequence[str], k: int = 3, ranges: int = SLOTS_PER_DOUBLING
 ) -> DataFrame:
-    """Scores per distinct ``(by, value)``: columns ``by``, ``value``, ``group_size``, ``score``."""
+    """Scores per distinct ``(by, value)``: columns ``by``, ``value``, ``group_size``, ``score``.
+
+    ``ranges`` is how many value ranges lie between a number and its double.
+    It changes how the work is shared out, never the scores.
+    """
     by = list(by)
     d = (
         df.where(col(value).isNotNull())
         .groupBy(*[col(c) for c in by], col(value).alias("__v"))
         .agg(F.count(F.lit(1)).alias("__m"))
     )
-    sizes = d.groupBy(*[col(c) for c in by]).agg(
-        F.sum("__m").alias("group_size"), F.count(F.lit(1)).alias("__nd")
-    )
-    # One small job finds the most distinct values in a group; only when it
-    # exceeds ``bucket_rows`` is the value-range plan (quantile cuts, edge
-    # copies) built, with enough ranges that each holds about that many.
-    most = 0 if bucket_rows is None else sizes.agg(F.max("__nd")).collect()[0][0] or 0
-    if bucket_rows is None or most <= bucket_rows:
-        scored = d.withColumn("__s", _scores_in_window(d, by, k))
-    else:
-        scored = _bucketed_scores(d, sizes, by, k, bucket_rows, -(-most // bucket_rows))
-    out = join_null_safe(scored, sizes.drop("__nd"), by, "inner")
+    sizes = d.groupBy(*[col(c) for c in by]).agg(F.sum("__m").alias("group_size"))
+    out = join_null_safe(_scores_by_range(d.withColumn("__b", slot_of(F.col("__v"), ranges)), by, k), sizes, by, "inner")
     score = F.when(F.col("group_size") >= k, F.col("__s") / F.lit(float(k)))
     return out.select(*[col(c) for c in by], F.col("__v").alias(value), "group_size", score.alias("score"))
 
 
-def _cuts_at_or_below(cuts: Column, v: Column, n_cuts: int) -> Column:
-    """How many of the ascending ``cuts`` are <= ``v``, by binary search.
-
-    A fixed number of halving steps (``ceil(log2(n_cuts + 1))``) folded over
-    a ``(lo, hi)`` bracket that always holds the answer, so each value costs
-    a logarithmic number of lookups however many ranges a group is cut into.
-    """
-    steps = max(1, math.ceil(math.log2(n_cuts + 1)))
-
-    def halve(acc, _):
-        lo, hi = acc["lo"], acc["hi"]
-        mid = F.floor((lo + hi + 1) / 2).cast("int")
-        at_or_below = F.element_at(cuts, F.greatest(mid, F.lit(1))) <= v
-        narrowed = F.struct(
-            F.when(at_or_below, mid).otherwise(lo).alias("lo"),
-            F.when(at_or_below, hi).otherwise(mid - 1).alias("hi"),
-        )
-        return F.when(lo >= hi, acc).otherwise(narrowed)
-
-    start = F.struct(F.lit(0).alias("lo"), F.size(cuts).cast("int").alias("hi"))
-    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)
-    return F.when(cuts.isNotNull(), found["lo"])
-
-
-def _bucketed_scores(
-    d: DataFrame, sizes: DataFrame, by: Sequence[str], k: int, bucket_rows: int, n_ranges: int
-) -> DataFrame:
-    """Distinct-value scores computed per value range of each large group.
-
-    ``n_ranges`` ranges are cut at approximate quantiles of each large group,
-    so the largest group's ranges hold about ``bucket_rows`` distinct values
-    each.  Uneven cuts only change the work per task, never the scores.
-    """
+def _scores_by_range(bucketed: DataFrame, by: Sequence[str], k: int) -> DataFrame:
+    """Distinct-value scores computed per value range ``__b`` of each group."""
     need = k - 1
-    # Cut points only for groups with more distinct values than one range holds.
-    n_ranges = max(2, n_ranges)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    accuracy = max(QUANTILE_ACCURACY, 4 * n_ranges)
-    big = sizes.where(F.col("__nd") > bucket_rows).select(*[col(c) for c in by], "__nd")
-    cuts = (
-        join_null_safe(d, big, by, "left_semi")
-        .groupBy(*[col(c) for c in by])
-        .agg(F.percentile_approx("__v", probs, accuracy).alias("__cuts"))
-    )
-    with_cuts = join_null_safe(d, cuts, by, "left")
-    bucketed = with_cuts.withColumn(
-        "__b", F.coalesce(_cuts_at_or_below(F.col("__cuts"), F.col("__v"), n_ranges - 1), F.lit(0)).cast("int")
-    ).drop("__cuts")
-
     # The k-1 smallest and largest distinct values of every non-empty range.
     wb = Window.partitionBy(*[col(c) for c in by], "__b").orderBy("__v")
     wbd = Window.partitionBy(*[col(c) for c in by], "__b").orderBy(F.col("__v").desc())
@@ -185,7 +127,7 @@ def _bucketed_scores(
     )
     own = bucketed.select(*[col(c) for c in by], "__b", "__v", "__m", F.lit(False).alias("__ghost"))
     both = own.unionByName(ghost_rows)
-    scored = both.withColumn("__s", _scores_in_window(both, by, k, part_extra=["__b"]))
+    scored = both.withColumn("__s", _scores_in_window(both, by, k))
     return scored.where(~F.col("__ghost")).select(*[col(c) for c in by], "__v", "__m", "__s")
 
 
@@ -194,18 +136,17 @@ def knn_scores(
     value: str,
     by: Sequence[str],
     k: int = 3,
-    bucket_rows: int | None = None,
+    ranges: int = SLOTS_PER_DOUBLING,
     score: str = "score",
     size: str = "group_size",
 ) -> DataFrame:
     """Add the neighbour score and the group's non-null row count to each row.
 
     Rows with a null value get null in both columns.  Null is an ordinary
-    group value.  ``bucket_rows`` enables the value-range split for groups
-    with more distinct values than that.
+    group value.  ``ranges`` is the number of value ranges per doubling.
     """
     by = list(by)
-    scores = distinct_value_scores(df, value, by, k, bucket_rows).withColumnsRenamed(
+    scores = distinct_value_scores(df, value, by, k, ranges).withColumnsRenamed(
         {"group_size": size, "score": score}
     )
     return join_null_safe(df, scores, by + [value], "left")

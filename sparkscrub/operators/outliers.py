@@ -52,7 +52,6 @@ def drop_knn_outliers(
     threshold: float,
     k: int = 3,
     min_group_size: int | None = None,
-    bucket_rows: int | None = None,
 ) -> DataFrame:
     """Remove rows whose neighbour score is strictly above ``threshold``.
 
@@ -61,6 +60,6 @@ def drop_knn_outliers(
     group is treated.
     """
     min_size = k if min_group_size is None else min_group_size
-    scored = knn_scores(df, value, by, k, bucket_rows, score="__s", size="__n")
+    scored = knn_scores(df, value, by, k, score="__s", size="__n")
     out = (F.col("__n") >= min_size) & (F.col("__s") > threshold)
     return scored.where(~F.coalesce(out, F.lit(False))).drop("__s", "__n")

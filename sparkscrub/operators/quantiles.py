@@ -21,9 +21,9 @@ from sparkscrub.operators.relational import join_null_safe
 SLOTS_PER_DOUBLING = 64
 
 
-def slot_of(value: Column) -> Column:
+def slot_of(value: Column, per_doubling: int = SLOTS_PER_DOUBLING) -> Column:
     """A whole number that never falls as ``value`` rises; null for null."""
-    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * SLOTS_PER_DOUBLING) + 1100 * SLOTS_PER_DOUBLING
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * per_doubling) + 1100 * per_doubling
     return F.when(value == 0, F.lit(0).cast("long")).when(value > 0, size).when(value < 0, -size)
 
 

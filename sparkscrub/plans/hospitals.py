@@ -15,6 +15,7 @@ from sparkscrub.functions.columns import col
 from sparkscrub.operators.aggregates import box_stats, group_sum, quartiles, share_of_total
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, z_outliers
+from sparkscrub.operators.quantiles import SLOTS_PER_DOUBLING
 from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, join_null_safe, union_all
 from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long
@@ -32,8 +33,6 @@ Z_KEYS = HOSPITAL_IDS + ["category"]
 Z_MAX = 4.0
 KNN_K = 3
 KNN_MAX_SCORE = 0.25
-# Categories with more distinct values than this are scored in value ranges.
-KNN_BUCKET_ROWS = 1_000_000
 LONG_COLUMNS = HOSPITAL_IDS + ["category", "value"]
 
 
@@ -52,7 +51,6 @@ class HospitalConfig:
     z_max: float = Z_MAX
     knn_k: int = KNN_K
     knn_max_score: float = KNN_MAX_SCORE
-    knn_bucket_rows: int | None = KNN_BUCKET_ROWS
 
 
 HOSPITAL = HospitalConfig()
@@ -158,18 +156,18 @@ def z_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
     return drop_z_outliers(long, "value", ["category"], config.z_max, keys=list(config.ids) + ["category"])
 
 
-def knn_scored(long: DataFrame, bucket_rows: int | None = KNN_BUCKET_ROWS) -> DataFrame:
+def knn_scored(long: DataFrame, ranges: int = SLOTS_PER_DOUBLING) -> DataFrame:
     """Neighbour scores of the rows with a value; every category is numbered, those without any value too."""
     rows = long.where(col("value").isNotNull())
     ids = category_ids(long, ["category"]).drop("key_text")
-    scored = knn_scores(rows, "value", ["category"], KNN_K, bucket_rows)
+    scored = knn_scores(rows, "value", ["category"], KNN_K, ranges)
     return scored.join(ids, "category").select("provider_id", "state", "category", "category_id", "value", "score")
 
 
 def knn_inliers(long: DataFrame, config: HospitalConfig = HOSPITAL) -> DataFrame:
     """Long rows the neighbour test keeps, per category."""
     c = config
-    kept = drop_knn_outliers(long, "value", ["category"], c.knn_max_score, c.knn_k, bucket_rows=c.knn_bucket_rows)
+    kept = drop_knn_outliers(long, "value", ["category"], c.knn_max_score, c.knn_k)
     return kept.select(c.total_by, "category", "value")
 
 
@@ -182,7 +180,7 @@ def outlier_scores(long: DataFrame, planted: str, config: HospitalConfig = HOSPI
     """
     c = config
     # A score on the threshold stays, whatever the last digit of its sum.
-    knn = drop_knn_outliers(long, "value", ["category"], c.knn_max_score + 1e-9, c.knn_k, bucket_rows=c.knn_bucket_rows)
+    knn = drop_knn_outliers(long, "value", ["category"], c.knn_max_score + 1e-9, c.knn_k)
     is_planted = col(planted)
 
     def sizes(rows: DataFrame, planted_rows: str, others: str) -> DataFrame:
@@ -221,9 +219,9 @@ def hospital_knn_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     return knn_scored(_long_shared(spark, table_dir))
 
 
-def knn_scores_bucketed(spark: SparkSession, table_dir: str, bucket_rows: int = 64) -> DataFrame:
-    """The neighbour scores computed in value ranges of at most ``bucket_rows`` distinct values."""
-    return knn_scored(_long_shared(spark, table_dir), bucket_rows)
+def knn_scores_bucketed(spark: SparkSession, table_dir: str, ranges: int = 4096) -> DataFrame:
+    """The neighbour scores computed in very narrow value ranges, as groups with most of the rows need."""
+    return knn_scored(_long_shared(spark, table_dir), ranges)
 
 
 def hospital_knn_inliers(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -257,7 +255,7 @@ def hospital_branch_disagreement(spark: SparkSession, table_dir: str) -> DataFra
         Z_KEYS,
         "left",
     )
-    scored = knn_scores(marked, "value", ["category"], KNN_K, KNN_BUCKET_ROWS, score="__s", size="__n")
+    scored = knn_scores(marked, "value", ["category"], KNN_K, score="__s", size="__n")
     flags = scored.select(
         "provider_id",
         "state",

@@ -43,8 +43,6 @@ Z_MAX = 3.0
 KNN_K = 3
 KNN_MAX_SCORE = 2.0
 KNN_MIN_GROUP = 4
-# Breakdown groups with more distinct values than this are scored in value ranges.
-KNN_BUCKET_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -66,7 +64,6 @@ class CityConfig:
     knn_k: int = KNN_K
     knn_max_score: float = KNN_MAX_SCORE
     knn_min_group: int = KNN_MIN_GROUP
-    knn_bucket_rows: int | None = KNN_BUCKET_ROWS
 
 
 CITY = CityConfig()
@@ -319,7 +316,7 @@ def knn_inliers(cleaned: DataFrame, config: CityConfig = CITY) -> DataFrame:
     """Cleaned rows the neighbour test keeps, numbered by breakdown group."""
     c = config
     kept = drop_knn_outliers(
-        cleaned, c.value, c.breakdown, c.knn_max_score, c.knn_k, c.knn_min_group, c.knn_bucket_rows
+        cleaned, c.value, c.breakdown, c.knn_max_score, c.knn_k, c.knn_min_group
     )
     ids = category_ids(cleaned, c.breakdown).drop("key_text")
     out = join_null_safe(kept, ids, c.breakdown, "left")
@@ -340,18 +337,17 @@ def city_category_ids(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def city_knn_scores(spark: SparkSession, table_dir: str) -> DataFrame:
     cleaned = _cleaned_shared(spark, table_dir).where(col("value").isNotNull())
-    scored = knn_scores(cleaned, "value", G4, KNN_K, KNN_BUCKET_ROWS)
+    scored = knn_scores(cleaned, "value", G4, KNN_K)
     return scored.select(*G4, "place", "value", "group_size", "score")
 
 
-def city_knn_scores_bucketed(spark: SparkSession, table_dir: str, bucket_rows: int = 4) -> DataFrame:
-    """``city_knn_scores`` computed in value ranges of at most ``bucket_rows`` distinct values.
+def city_knn_scores_bucketed(spark: SparkSession, table_dir: str, ranges: int = 4096) -> DataFrame:
+    """``city_knn_scores`` computed in very narrow value ranges, as groups with most of the rows need.
 
-    The split is how breakdown groups that hold most rows are scored; the
-    scores equal the whole-group ones row for row.
+    The scores equal those of wider ranges row for row.
     """
     cleaned = _cleaned_shared(spark, table_dir).where(col("value").isNotNull())
-    scored = knn_scores(cleaned, "value", G4, KNN_K, bucket_rows)
+    scored = knn_scores(cleaned, "value", G4, KNN_K, ranges)
     return scored.select(*G4, "place", "value", "group_size", "score")
 
 
@@ -363,7 +359,7 @@ def place_outlier_summary(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per place: cleaned rows, and those each outlier branch removes."""
     cleaned = _cleaned_shared(spark, table_dir)
     z = zscore(cleaned, "value", G4, ddof=1, name="__z")
-    flagged = knn_scores(z, "value", G4, KNN_K, KNN_BUCKET_ROWS, score="__s", size="__n")
+    flagged = knn_scores(z, "value", G4, KNN_K, score="__s", size="__n")
     z_out = ~F.coalesce(F.col("__z") < Z_MAX, F.lit(False))
     knn_out = F.coalesce((F.col("__n") >= KNN_MIN_GROUP) & (F.col("__s") > KNN_MAX_SCORE), F.lit(False))
     return flagged.groupBy("place").agg(

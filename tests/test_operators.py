@@ -154,11 +154,11 @@ def test_knn_scores_worked_cases(spark):
     assert kept.where("g = 'c'").count() == 3
 
 
-def test_knn_bucketed_equals_whole_group(spark):
+def test_knn_scores_do_not_depend_on_the_ranges(spark):
     values = [float((i * 37) % 101) / 7 for i in range(400)] + [5.0] * 9 + [1000.0]
     df = spark.createDataFrame([("g", v) for v in values] + [("h", v) for v in values[:50]], "g string, v double")
-    whole = rows(knn_scores(df, "v", ["g"]), "g", "v", "score")
-    split = rows(knn_scores(df, "v", ["g"], bucket_rows=7), "g", "v", "score")
+    whole = rows(knn_scores(df, "v", ["g"], ranges=1), "g", "v", "score")
+    split = rows(knn_scores(df, "v", ["g"], ranges=300), "g", "v", "score")
     assert len(whole) == len(split)
     for a, b in zip(whole, split):
         assert a[:2] == b[:2] and a[2] == pytest.approx(b[2], abs=1e-12)

@@ -42,10 +42,10 @@ def brute_force_scores(rows, k=3):
 
 
 @SETTINGS
-@given(rows_strategy, st.sampled_from([None, 1, 2]))
-def test_knn_equals_all_pairs(spark, rows, bucket_rows):
+@given(rows_strategy, st.sampled_from([1, 64, 4096]))
+def test_knn_equals_all_pairs(spark, rows, ranges):
     df = spark.createDataFrame(rows, "g string, v double")
-    got = knn_scores(df, "v", ["g"], bucket_rows=bucket_rows).collect()
+    got = knn_scores(df, "v", ["g"], ranges=ranges).collect()
     want = brute_force_scores(rows)
     assert len(got) == len(rows)
     for r in got:
