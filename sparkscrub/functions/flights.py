@@ -55,3 +55,17 @@ def standard_time(c: Column) -> Column:
 def standard_gate(c: Column) -> Column:
     """``c`` without a leading ``Gate ``; ``--`` is missing."""
     return F.when(c != "--", F.regexp_replace(c, r"\AGate ", ""))
+
+
+STANDARD_TIME = r"\A(1[0-2]|[1-9]):([0-5]\d) ([ap])\.m\.\z"
+
+
+def minute_of_day(c: Column) -> Column:
+    """Minutes since midnight of a time in standard form; null for any other text."""
+    hour, minute, half = (F.regexp_extract(c, STANDARD_TIME, i) for i in (1, 2, 3))
+    return F.when(c.rlike(STANDARD_TIME), hour.try_cast("int") % 12 * 60 + F.when(half == "p", 720).otherwise(0) + minute.try_cast("int"))
+
+
+def delay(scheduled: Column, actual: Column) -> Column:
+    """Minutes from one time of day to another, the shorter way round the clock; twelve hours are 720."""
+    return (F.pmod(minute_of_day(actual) - minute_of_day(scheduled) + 719, F.lit(1440)) - 719).cast("int")

@@ -303,3 +303,32 @@ def standardize_flight_reports(spark: SparkSession, table_dir: str) -> DataFrame
     reports = flight_reports(spark, table_dir)
     forms = {a: standard_gate if a.endswith("_gate") else standard_time for a in FLIGHT_ATTRIBUTES}
     return reports.select("src", "flight", *[form(col(a)).alias(a) for a, form in forms.items()])
+
+
+def timetable(reports: DataFrame) -> DataFrame:
+    """One row per flight with the times and gates that most sources give, and its delays in minutes.
+
+    ``reports`` are in standard form.  A source supports each of its values
+    once, however often it repeats it; of equally supported values the smallest
+    counts.  Times in no standard form are left out.
+    """
+    from sparkscrub.functions.flights import delay, minute_of_day
+
+    valid = [col(a) if a.endswith("_gate") else F.when(minute_of_day(col(a)).isNotNull(), col(a)) for a in FLIGHT_ATTRIBUTES]
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("at"), c.alias("cell")) for i, c in enumerate(valid)]))
+    given = reports.select("flight", "src", cells.alias("c")).select("flight", "src", "c.*").distinct()
+    votes = given.groupBy("flight", "at", "cell").agg(F.count("*").alias("n"))
+    order = F.struct(-F.col("n"), F.col("cell"))
+    best = [F.min_by("cell", F.when((F.col("at") == i) & F.col("cell").isNotNull(), order)).alias(a) for i, a in enumerate(FLIGHT_ATTRIBUTES)]
+    sources = reports.select("flight", "src").distinct().groupBy("flight").agg(F.count("src").alias("sources"))
+    return votes.groupBy("flight").agg(*best).join(sources, "flight").select(
+        "flight",
+        *FLIGHT_ATTRIBUTES,
+        delay(col("scheduled_dept"), col("actual_dept")).alias("dept_delay"),
+        delay(col("scheduled_arrival"), col("actual_arrival")).alias("arrival_delay"),
+        "sources",
+    )
+
+
+def flight_timetable(spark: SparkSession, table_dir: str) -> DataFrame:
+    return timetable(standardize_flight_reports(spark, table_dir))

@@ -29,3 +29,22 @@ def test_standard_forms(spark):
     assert {r["t"]: r["s"] for r in times.collect()} == TIMES
     gates = spark.createDataFrame([(g,) for g in GATES], "g string").select("g", standard_gate(F.col("g")).alias("s"))
     assert {r["g"]: r["s"] for r in gates.collect()} == GATES
+
+
+def test_timetable_takes_what_most_sources_say(spark):
+    from sparkscrub.plans.validation import timetable
+    from sparkscrub.schemas import FLIGHT_REPORTS
+
+    rows = [
+        ("a", "F1", "11:50 p.m.", "12:20 a.m.", "B1", "7:10 a.m.", "7:05 a.m.", None),
+        ("a", "F1", "11:50 p.m.", "12:20 a.m.", "B1", "7:10 a.m.", "7:05 a.m.", None),  # repeats don't count
+        ("b", "F1", "11:50 p.m.", "12:20 a.m.", "A9", "7:10 a.m.", "25:10", None),
+        ("c", "F1", "11:40 p.m.", None, "A9", None, "25:10", None),
+        ("a", "F2", "1:00 a.m.", "1:00 p.m.", None, "13:00 p.m.", "1:00 p.m.", "C"),
+    ]
+    df = spark.createDataFrame(rows, FLIGHT_REPORTS)
+    got = sorted(map(tuple, timetable(df).collect()))
+    assert got == [
+        ("F1", "11:50 p.m.", "12:20 a.m.", "A9", "7:10 a.m.", "7:05 a.m.", None, 30, -5, 3),
+        ("F2", "1:00 a.m.", "1:00 p.m.", None, None, "1:00 p.m.", "C", 720, None, 1),
+    ]

@@ -114,18 +114,17 @@ def test_category_ids_over_many_partitions(spark):
 
 
 @SETTINGS
-@given(st.lists(st.sampled_from([0.5, 1.0, 1.0, 2.0, 3.5, 7.0]) | st.floats(-5, 5), max_size=70), st.floats(-6, 8))
-def test_range_lookup_equals_bisect(spark, cuts, v):
-    from bisect import bisect_right
-
+@given(st.lists(st.floats(allow_nan=False), min_size=2, max_size=40), st.sampled_from([1, 64, 4096]))
+def test_slots_keep_the_order_of_values(spark, values, per_doubling):
     from pyspark.sql import functions as F
 
-    from sparkscrub.operators.knn import _cuts_at_or_below
+    from sparkscrub.operators.quantiles import slot_of
 
-    cuts = sorted(cuts)
-    df = spark.createDataFrame([(cuts, v)], "cuts array<double>, v double")
-    got = df.select(_cuts_at_or_below(F.col("cuts"), F.col("v"), len(cuts)).alias("b")).first().b
-    assert got == bisect_right(cuts, v)
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").select("v", slot_of(F.col("v"), per_doubling).alias("slot"))
+    found = sorted((r.v, r.slot) for r in df.collect() if r.v is not None)
+    slots = [slot for _, slot in found]
+    assert slots == sorted(slots)
+    assert df.where("v is null and slot is null").count() == 1
 
 
 def brute_force_fill_report(rows):
