@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkscrub.functions.columns import col
-from sparkscrub.operators.consensus import repair_by_majority
+from sparkscrub.operators.consensus import most_frequent, repair_by_majority
 from sparkscrub.operators.dependencies import column_dependencies
+from sparkscrub.operators.entities import link_entities
 from sparkscrub.operators.labels import near_equal_pairs
 from sparkscrub.plans.validation import pivot_hospital_truth
 from sparkscrub.schemas import QUALITY_ATTRIBUTES
@@ -16,6 +17,8 @@ from sparkscrub.sources.tables import read_table
 # What records of one hospital, and of one measure, have in common.
 OF_HOSPITAL = QUALITY_ATTRIBUTES[QUALITY_ATTRIBUTES.index("hospital_name") : QUALITY_ATTRIBUTES.index("emergency_service") + 1]
 OF_MEASURE = ["condition", "measure_name"]
+# Any two of these identify a hospital.
+IDENTIFYING = ["provider_number", "hospital_name", "zip_code", "phone_number"]
 # Columns of labels in which different spellings of one thing occur.
 LABELS = {"indicator_rows": ["indicator", "place"], "hospital_quality_dirty": ["hospital_name", "measure_name"]}
 
@@ -69,3 +72,16 @@ def near_equal_labels(spark: SparkSession, table_dir: str) -> DataFrame:
         labels = labels.groupBy("column_name", "label").agg(F.count("*").alias("label_rows"))
         counted = labels if counted is None else counted.unionByName(labels)
     return near_equal_pairs(counted)
+
+
+def hospital_registry(records: DataFrame) -> DataFrame:
+    """One master record per hospital, with what most of its records say."""
+    entities = link_entities(records, "tid", IDENTIFYING).withColumnRenamed("entity", "hospital_id")
+    linked = records.join(entities, "tid")
+    columns = ["provider_number", *OF_HOSPITAL]
+    sizes = entities.groupBy("hospital_id").agg(F.count("*").alias("records"))
+    return most_frequent(linked, ["hospital_id"], columns).join(sizes, "hospital_id").select("hospital_id", *columns, "records")
+
+
+def quality_hospital_registry(spark: SparkSession, table_dir: str) -> DataFrame:
+    return hospital_registry(read_table(spark, table_dir, "hospital_quality_dirty"))

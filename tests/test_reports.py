@@ -10,6 +10,7 @@ import pandas as pd
 
 from sparkscrub.operators.consensus import repair_by_majority
 from sparkscrub.operators.dependencies import column_dependencies
+from sparkscrub.operators.entities import link_entities
 from sparkscrub.operators.labels import near_equal_pairs
 from sparkscrub.plans.history import indicator_period_medians
 from sparkscrub.plans.hospitals import knn_scored
@@ -104,3 +105,20 @@ def test_categories_without_values_are_numbered(spark):
     rows = [(1, "S", "a", 1.0), (1, "S", "m", 2.0), (1, "S", "z", None)]
     long = spark.createDataFrame(rows, "provider_id long, state string, category string, value double")
     assert {r["category"]: r["category_id"] for r in knn_scored(long).collect()} == {"a": 3, "m": 2}
+
+
+def test_entities_equal_joining_all_linked_pairs(spark):
+    rng = random.Random(5)
+    rows = [(1, "A", "N", "P"), (2, "A", "N", "x"), (3, "y", "N", "P"), (4, "A", "M", "Q"), (5, None, None, "P"), (6, None, None, "P")]
+    rows += [(10 + i, *(rng.choice([None, *range(12)]) for _ in range(3))) for i in range(60)]
+    rows += [(100 + i, f"c{i // 2}", f"d{(i + 1) // 2}", "chain") for i in range(30)]  # each is linked with the next
+    rows = [(r[0], *(None if c is None else str(c) for c in r[1:])) for r in rows]
+    entity = {r[0]: r[0] for r in rows}
+    for a, b in itertools.combinations(rows, 2):
+        if sum(x == y and x is not None for x, y in zip(a[1:], b[1:])) >= 2:
+            low, high = sorted((entity[a[0]], entity[b[0]]))
+            entity = {k: low if e == high else e for k, e in entity.items()}
+    df = spark.createDataFrame(rows, "tid long, number string, name string, phone string")
+    got = {r["tid"]: r["entity"] for r in link_entities(df, "tid", ["number", "name", "phone"]).collect()}
+    assert got == entity and entity[3] == 1 and entity[4] == 4 and entity[129] == 100
+    assert link_entities(df.limit(0), "tid", ["number", "name", "phone"]).count() == 0
