@@ -94,8 +94,8 @@ def restrict_to_studied(df: DataFrame, config: CityConfig = CITY) -> DataFrame:
 
 
 def ingest_indicator_rows(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw reports typed by the declared schema, NaN values as null."""
-    return indicator_rows(spark, table_dir)
+    """The raw reports typed by the declared schema, NaN values as null, written as a table and read back."""
+    return materialize(indicator_rows(spark, table_dir), "typed-indicators")
 
 
 def clean_indicator_text(spark: SparkSession, table_dir: str) -> DataFrame:
