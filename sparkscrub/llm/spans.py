@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,end:int,match:string,before:string>"
 SPANS = f"array<{SPAN}>"
 CONTEXT = 40
+BLOCK = 200
 
 
 def find_spans(text: Column, pattern: str) -> Column:
@@ -21,6 +22,7 @@ def find_spans(text: Column, pattern: str) -> Column:
     pieces = F.arrays_zip(
         F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
     )
+    none = F.array().cast(SPANS)
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.char_length(piece["gap"])
@@ -38,11 +40,21 @@ def find_spans(text: Column, pattern: str) -> Column:
             .alias("spans"),
         )
 
-    none = F.array().cast(SPANS)
-    found = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda state: state["spans"]
-    )
-    return F.coalesce(found, none)
+    # A list is copied whenever it grows, so the spans are listed in blocks of bounded length.
+    def add_block(state: Column, block: Column) -> Column:
+        listed = F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), add)
+        return F.transform(
+            F.array(listed),
+            lambda b: F.struct(b["at"].alias("at"), F.concat(state["blocks"], F.array(b["spans"])).alias("blocks")),
+        )[0]
+
+    def in_blocks(all_pieces: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_pieces), F.lit(1)), F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda first: F.slice(all_pieces, first, BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
+
+    return F.coalesce(F.transform(F.array(pieces), in_blocks)[0], none)
 
 
 def labelled(spans: Column, kind: str, rank: int) -> Column:
