@@ -23,7 +23,7 @@ from sparkscrub.sources.tables import table_path
 Q = 10
 WINDOW = 120
 EDIT_RATE = 0.08
-SHORTEST = 40
+SHORTEST = 40  # letters from which an item may be edited; shorter ones must occur exactly
 FILTER_BITS = 22
 AT_ONCE = 10_000  # windows aligned together
 POWERS = np.cumprod(np.full(Q, MIX))
@@ -74,7 +74,7 @@ class PassageIndex:
         self.texts, self.items, keys, owner, place = [], [], [], [], []
         for item, text in enumerate(texts):
             codes, _ = letters(text)
-            if len(codes) < SHORTEST:
+            if len(codes) < Q:
                 continue
             grams = qgrams(codes)
             keys.append(grams)
@@ -92,7 +92,7 @@ class PassageIndex:
         lengths = np.array([len(t) for t in self.texts], np.int64)
         self.longest = int(lengths.max(initial=0))
         self.sizes = np.minimum(lengths, WINDOW)
-        self.edits = np.minimum((self.sizes * EDIT_RATE).astype(np.int64), (self.sizes - Q) // Q)
+        self.edits = np.minimum((self.sizes * EDIT_RATE).astype(np.int64), (self.sizes - Q) // Q) * (self.sizes >= SHORTEST)
         # k edits destroy at most k * Q of the q-grams.
         self.least = self.sizes - Q + 1 - self.edits * Q
 
@@ -187,8 +187,9 @@ def find_passages(
     ``end`` (code points) around the passages, and the ``edits`` of the closest
     one.  A passage is a whole item of 40 to 120 letters or any 120-letter
     window of a longer one, in which up to 8 % of the letters may be changed,
-    added or missing; case, space and punctuation do not count.  Shorter items
-    prove nothing and are never found.  Null and empty texts hold nothing.
+    added or missing; case, space and punctuation do not count.  Of an item of 10
+    to 39 letters every letter must agree.  Still shorter ones prove nothing and
+    are never found.  Null and empty texts hold nothing.
     The benchmark is searched in blocks of ``block_chars`` characters, so only
     a block at a time is sent to the executors.
     """

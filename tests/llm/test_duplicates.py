@@ -68,6 +68,16 @@ def test_edited_passages_are_found_and_other_texts_are_not(spark):
     assert (exact["start"], exact["end"], exact["edits"]) == (0, len(items[0]), 0)
 
 
+def test_short_items_must_occur_letter_by_letter(spark):
+    items = [(1, "Name the capital of Peru now"), (2, "too short"), (1, "Name the capital of Peru now")]
+    texts = ["name the capital, of Peru now!", "name the capitol of Peru now", "x " * 99 + items[0][1], "too short", None]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    found = [(r["doc_id"], r["item_id"], r["edits"]) for r in find_passages(docs, benchmark).collect()]
+    assert sorted(found) == [(0, 1, 0), (2, 1, 0), (5, 1, 0)]
+    assert find_passages(docs, benchmark.limit(0)).count() == find_passages(docs.limit(0), benchmark).count() == 0
+
+
 def test_a_passage_is_found_wherever_it_starts_in_its_item(spark):
     rng = random.Random(6)
     item, before, after = ("".join(rng.choices("etaoinshrdlu", k=n)) for n in (400, 150, 150))
