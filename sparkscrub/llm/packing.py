@@ -87,15 +87,15 @@ class TextEncoder:
         self.most = most
         self.tokenizer = Tokenizer.from_str(definition)
         self.words = WordIds(self.tokenizer)
-        one, two, both = (self.whole(text).tolist() for text in ("one", "two", "one \n two"))
-        self.drops_space = both == one + two
+        one, two, both = (self.whole(text).tolist() for text in ("one", "two", "One \n TWO"))
+        self.by_word = both == one + two  # neither case nor space counts
 
     def whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def encode(self, bodies: list[str | None]) -> list[np.ndarray]:
         """The ids of each text; null counts as empty."""
-        if not self.drops_space:
+        if not self.by_word:
             return [self.whole(text or "") for text in bodies]
         if len(self.words) > self.most:
             self.words = WordIds(self.tokenizer)
