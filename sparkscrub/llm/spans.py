@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SPAN = "struct<start:int,end:int,match:string,before:string>"
 SPANS = f"array<{SPAN}>"
 CONTEXT = 40
-BLOCK = 200
+BLOCK = 1000
 
 
 def find_spans(text: Column, pattern: str) -> Column:
