@@ -140,11 +140,26 @@ def can_link(a: Column, b: Column, percent: int) -> Column:
     return alike & ((100 + percent) * least >= percent * (a["n"] + b["n"]))
 
 
+def texts_of(docs: DataFrame, asked: DataFrame) -> DataFrame:
+    """The documents whose id is in ``asked``, shuffling few of the others' texts.
+
+    Each asked id sets one bit in a map of 2**26 bits.  The map has at most
+    2**20 rows of 64 bits, so it is broadcast whatever the size of the tables;
+    only documents whose bit is set go on to the join with the ids themselves.
+    """
+    word = F.shiftrightunsigned(F.xxhash64("id"), 44).alias("word")
+    bit = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
+    bits = asked.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    maybe = docs.select("*", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0)
+    # An inner join, as the optimiser would move a semi-join below the look-up; the asked ids are distinct.
+    return maybe.select(docs.columns).join(asked, "id")
+
+
 def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of document ids whose shingle sets are similar enough, compared in full."""
     began = len(CREATED)
     asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(shingle_table(docs.join(asked, "id", "left_semi")), "shingle-sets")
+    sets = materialize(shingle_table(texts_of(docs, asked)), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
