@@ -130,14 +130,18 @@ def sketch(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(draw, schema)
 
 
+def alike_in_size(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sizes of two points or boxes allow a link: structs with the least (n) and the most shingles."""
+    return 100 * F.least(a["most"], b["most"]) >= percent * F.greatest(a["n"], b["n"])
+
+
 def can_link(a: Column, b: Column, percent: int) -> Column:
     """Whether points or boxes may link: structs of the least and the most shingles in a box, and its highest counts.
 
     The sizes decide first: they rule out most pairs at little cost.
     """
-    alike = 100 * F.least(a["most"], b["most"]) >= percent * F.greatest(a["n"], b["n"])
     least = F.aggregate(F.zip_with(a["counts"], b["counts"], lambda x, y: F.least(x, y)), F.lit(0), lambda s, x: s + x)
-    return alike & ((100 + percent) * least >= percent * (a["n"] + b["n"]))
+    return alike_in_size(a, b, percent) & ((100 + percent) * least >= percent * (a["n"] + b["n"]))
 
 
 def texts_of(docs: DataFrame, asked: DataFrame) -> DataFrame:
@@ -237,23 +241,31 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
     tops = [F.max(F.col("point.counts")[i]) for i in range(GROUPS)]
     bounds = F.struct(F.min("point.n").alias("n"), F.max("point.n").alias("most"), F.array(*tops).alias("counts"))
-    boxes = boxed.groupBy("box").agg(bounds.alias("bounds"))
+    boxes = materialize(boxed.groupBy("box").agg(bounds.alias("bounds")), "box-bounds")
     apart = meetings.select("token", "id").join(boxed.select("id", "box"), "id").select("token", "box").distinct()
     mixed_tokens = apart.groupBy("token").agg(F.min("box").alias("low"), F.max("box").alias("high")).where("low != high")
-    open_boxes = materialize(apart.join(mixed_tokens.select("token"), "token").join(boxes, "box"), "open-boxes")
+    # The boxes of a token are matched by size; the long bounds join once per pair of boxes, not once per token.
+    sizes = boxes.select("box", "bounds.n", "bounds.most")
+    open_boxes = materialize(apart.join(mixed_tokens.select("token"), "token").join(sizes, "box"), "open-boxes")
     left, right = open_boxes.alias("l"), open_boxes.alias("r")
     box_pairs = left.join(
         right,
         (F.col("l.token") == F.col("r.token"))
         & (F.col("l.box") < F.col("r.box"))
-        & can_link(F.col("l.bounds"), F.col("r.bounds"), percent),
+        & alike_in_size(F.struct("l.n", "l.most"), F.struct("r.n", "r.most"), percent),
     ).select(
         F.col("l.box").alias("box"),
         F.col("r.box").alias("other"),
-        F.floor(F.least("l.bounds.n", "r.bounds.n") / MORE_SHARED).alias("more"),
+        F.floor(F.least("l.n", "r.n") / MORE_SHARED).alias("more"),
     )
     # Long texts that share one passage meet in a few shingles, and linked ones in many.
-    box_pairs = box_pairs.groupBy("box", "other", "more").count().where("count > more")
+    box_pairs = materialize(box_pairs.groupBy("box", "other", "more").count().where("count > more"), "box-pairs")
+    box_pairs = (
+        box_pairs.join(boxes.withColumnRenamed("bounds", "l"), "box")
+        .join(boxes.select(F.col("box").alias("other"), F.col("bounds").alias("r")), "other")
+        .where(can_link(F.col("l"), F.col("r"), percent))
+        .select("box", "other")
+    )
     inner = boxed.select("box", F.col("id").alias("a"), F.col("point").alias("p"))
     outer = boxed.select(F.col("box").alias("other"), F.col("id").alias("b"), F.col("point").alias("q"))
     rest = box_pairs.join(inner, "box").join(outer, "other").where(can_link(F.col("p"), F.col("q"), percent))
