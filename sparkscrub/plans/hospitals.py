@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from sparkscrub.config import materialize
 from sparkscrub.functions.columns import col
 from sparkscrub.operators.aggregates import box_stats, group_sum, quartiles, share_of_total
+from sparkscrub.operators.joint import joint_scores
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, z_outliers
 from sparkscrub.operators.quantiles import SLOTS_PER_DOUBLING
@@ -120,6 +121,16 @@ def repair_negatives_sentinel_compat(spark: SparkSession, table_dir: str) -> Dat
     return repair_negatives(merge_hospital_sheets(spark, table_dir), HOSPITAL_MEASURES, null_as=1_000_000.0)
 
 
+def hospital_joint_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How far each hospital lies from its two nearest others over deaths and all estimates together.
+
+    A high score marks a hospital whose measures are odd in combination, even
+    if each of them is ordinary.
+    """
+    scored = joint_scores(repair_hospital_negatives(spark, table_dir), "provider_id", KEPT_MEASURES)
+    return scored.select(*HOSPITAL_IDS, DEATHS, "score")
+
+
 def hospital_long_form(spark: SparkSession, table_dir: str) -> DataFrame:
     return to_long(merge_hospital_sheets(spark, table_dir), HOSPITAL_IDS, HOSPITAL_MEASURES)
 
