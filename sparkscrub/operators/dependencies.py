@@ -21,20 +21,30 @@ FOUND = T.StructType(
 )
 
 
-def count_exceptions(cells: DataFrame, width: int, candidates: Sequence[tuple[int, int, int]]) -> dict[tuple[int, int, int], int]:
+# Groups are counted in so many parts; most candidates are ruled out by the first.
+PARTS = 4
+
+
+def count_exceptions(
+    cells: DataFrame, width: int, candidates: Sequence[tuple[int, int, int]], part: int | None = None
+) -> dict[tuple[int, int, int], int]:
     """For each candidate (two determining columns and a target, by number) how many rows to remove until it holds.
 
     In each group of equal determining values all rows but those with the
     commonest target value have to go.  ``cells`` has an array ``cells`` of
     ``width`` values per distinct row, and the row's number of ``copies``.
+    ``part`` names one of the ``PARTS`` into which the groups are dealt, to count only those.
     """
     if not candidates:
         return {}
     codes = F.explode(F.lit([(a * width + b) * width + t for a, b, t in candidates])).alias("code")
     a, b, t = (F.floor(F.col("code") / width**i).cast("int") % width for i in (2, 1, 0))
     asked = cells.select("cells", "copies", codes)
-    values = asked.select("code", "copies", *[F.col("cells")[i].alias(n) for i, n in ((a, "a"), (b, "b"), (t, "t"))])
-    kept = values.groupBy("code", "a", "b", "t").agg(F.sum("copies").alias("n")).groupBy("code", "a", "b").agg(F.max("n").alias("kept"), F.sum("n").alias("n"))
+    group = F.xxhash64(F.col("cells")[a], F.col("cells")[b]).alias("group")
+    values = asked.select("code", "copies", group, F.col("cells")[t].alias("t"))
+    if part is not None:
+        values = values.where(F.pmod(F.col("group"), F.lit(PARTS)) == part)
+    kept = values.groupBy("code", "group", "t").agg(F.sum("copies").alias("n")).groupBy("code", "group").agg(F.max("n").alias("kept"), F.sum("n").alias("n"))
     found = kept.groupBy("code").agg(F.sum(F.col("n") - F.col("kept")).alias("exceptions")).collect()
     return {(r["code"] // width**2, r["code"] // width % width, r["code"] % width): r["exceptions"] for r in found}
 
@@ -48,8 +58,9 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], most_errors: floa
     rows is left out, as anything determines it.  Null is an ordinary value;
     repeated rows count each time.
 
-    Single columns are measured first, in one job; pairs that they make
-    needless are never counted.  Values are compared by 64-bit hashes, so rows
+    Single columns are measured first; pairs that they make needless are never
+    counted.  Exceptions of different groups add up, so the groups are counted
+    part by part, and a candidate that has too many already is not counted on.  Values are compared by 64-bit hashes, so rows
     stay narrow.  Only one number per pair of columns and target reaches the
     driver.  The work grows with the square of the number of columns.
     """
@@ -61,17 +72,24 @@ def column_dependencies(df: DataFrame, columns: Sequence[str], most_errors: floa
     bound = most_errors * total
     # A target that everything determines is one that a constant determines; column ``width`` is constant.
     cells = cells.withColumn("cells", F.concat("cells", F.array(F.lit(0).cast("long")))).persist()
+
+    def holding(candidates: Sequence[tuple[int, int, int]]) -> dict[tuple[int, int, int], int]:
+        counted = dict.fromkeys(candidates, 0)
+        for part in range(PARTS):
+            more = count_exceptions(cells, width + 1, list(counted), part)
+            counted = {c: n + more.get(c, 0) for c, n in counted.items() if n + more.get(c, 0) <= bound}
+        return counted
+
     try:
         spread = count_exceptions(cells, width + 1, [(width, width, t) for t in range(width)])
         targets = [t for t in range(width) if spread.get((width, width, t), 0) > bound]
-        single = count_exceptions(cells, width + 1, [(a, a, t) for t in targets for a in range(width) if a != t])
-        holds = {key: n for key, n in single.items() if n <= bound}
+        holds = holding([(a, a, t) for t in targets for a in range(width) if a != t])
         open_pairs = [
             (a, b, t)
             for t in targets
             for a, b in combinations([c for c in range(width) if c != t and (c, c, t) not in holds], 2)
         ]
-        holds |= {key: n for key, n in count_exceptions(cells, width + 1, open_pairs).items() if n <= bound}
+        holds |= holding(open_pairs)
     finally:
         cells.unpersist()
     rows = [

@@ -9,6 +9,7 @@ import random
 import pandas as pd
 
 from sparkscrub.operators.consensus import repair_by_majority
+from sparkscrub.operators import dependencies
 from sparkscrub.operators.dependencies import column_dependencies
 from sparkscrub.operators.entities import link_entities
 from sparkscrub.operators.labels import near_equal_pairs
@@ -122,3 +123,20 @@ def test_entities_equal_joining_all_linked_pairs(spark):
     got = {r["tid"]: r["entity"] for r in link_entities(df, "tid", ["number", "name", "phone"]).collect()}
     assert got == entity and entity[3] == 1 and entity[4] == 4 and entity[129] == 100
     assert link_entities(df.limit(0), "tid", ["number", "name", "phone"]).count() == 0
+
+
+def test_candidates_with_too_many_exceptions_are_not_counted_on(spark, monkeypatch):
+    rows = [(f"k{i}", f"n{i}" if i else "n1", str(i * 7919 % 13), str(i * 104729 % 11)) for i in range(400) for _ in range(2)]
+    asked = []
+    count = dependencies.count_exceptions
+
+    def counting(cells, width, candidates, part=None):
+        asked.append((part, len(candidates)))
+        return count(cells, width, candidates, part)
+
+    monkeypatch.setattr(dependencies, "count_exceptions", counting)
+    df = spark.createDataFrame(rows, "key string, name string, x string, y string")
+    got = {(r["determinant"], r["target"]): r["exceptions"] for r in column_dependencies(df, df.columns).collect()}
+    assert got == {("key", "name"): 0, ("key", "x"): 0, ("key", "y"): 0, ("name", "key"): 2, ("name", "x"): 2, ("name", "y"): 2}
+    single = [n for part, n in asked if part is not None][: dependencies.PARTS]
+    assert single[0] == 12 and single[-1] == 6
