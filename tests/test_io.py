@@ -7,6 +7,7 @@ import re
 
 import pytest
 from pyspark.errors import NumberFormatException
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkscrub.schemas import INDICATOR_ROWS
@@ -91,3 +92,12 @@ def test_materialized_tables_live_in_the_checkpoint_folder(spark):
     back = materialize(df, "copy")
     assert back.inputFiles() and all(folder in f for f in back.inputFiles())
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch_dir):
+    df = spark.range(1000).coalesce(1).select("id", F.lit("two\nlines").alias("text"))
+    write_csv(df, f"{scratch_dir}/csv", rows_per_file=300)
+    files = [f for f in os.listdir(f"{scratch_dir}/csv") if f.endswith(".csv")]
+    assert len(files) == 4
+    back = read_csv(spark, f"{scratch_dir}/csv")
+    assert sorted(back.collect()) == sorted(df.collect())
