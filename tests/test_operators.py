@@ -18,6 +18,7 @@ from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long, to_wide
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.operators.scores import category_ids, zscore
+from sparkscrub.operators.text import clean_text
 from sparkscrub.operators.validation import changed_cells
 from sparkscrub.operators.validation import flag_correct
 
@@ -323,3 +324,22 @@ def test_repair_report_counts_what_the_repair_changes(spark):
     assert got == {"a": (5, 1, 1, 4.0), "b": (5, 2, 3, None)}
     repaired = {r.id: r.a for r in repair_negatives(df, ["a", "b"]).collect()}
     assert repaired[2] == got["a"][3]
+
+
+def test_repeated_texts_do_not_move_the_rows(spark):
+    # Made-up reports: most rows share one long text or have none.
+    long_text = "The <b>rates</b> of 2012 " * 40
+    rows = [(i, long_text if i % 3 else None, f"from http://x.org/{i} table {i % 5}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, source string, methods string")
+    want = clean_text(df, ["source", "methods"], ["the"]).collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = clean_text(df, ["source", "methods"], ["the"], distinct=True)
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
+        assert sorted(cleaned.collect(), key=lambda r: r["id"]) == sorted(want, key=lambda r: r["id"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    nan = clean_text(df, ["source"], ["the"], null_as="nan", distinct=True)
+    assert {r["source"] for r in nan.where("id % 3 = 0").collect()} == {"nan"}
