@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
+from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.plans import indicators
-from sparkscrub.schemas import INDICATOR_ROWS, STOP_WORDS
+from sparkscrub.schemas import INDICATOR_ROWS, K6, STOP_WORDS
 
 
 @pytest.fixture
@@ -39,3 +40,13 @@ def test_cleaning_decides_without_texts(spark, made_up_tables, monkeypatch):
     seen = types_seen(monkeypatch, "impute_then_resolve")
     cleaned = indicators.clean_city_indicators(spark, made_up_tables)
     assert seen == [{"binary"}] and {dict(cleaned.dtypes)[c] for c in indicators.TEXT_COLUMNS} == {"string"}
+
+
+
+def test_the_copy_kept_has_the_smallest_text(spark, made_up_tables, monkeypatch):
+    seen = types_seen(monkeypatch, "resolve_duplicates")
+    got = indicators.resolve_indicator_duplicates_keep_one(spark, made_up_tables).collect()
+    plain = resolve_duplicates(
+        indicators.indicator_rows(spark, made_up_tables), K6, "value", exact="keep_one", order=["source", "methods", "reported_at"]
+    )
+    assert seen == [{"bigint"}] and sorted(map(str, got)) == sorted(map(str, plain.collect()))
