@@ -42,6 +42,12 @@ def test_cleaning_decides_without_texts(spark, made_up_tables, monkeypatch):
     assert seen == [{"binary"}] and {dict(cleaned.dtypes)[c] for c in indicators.TEXT_COLUMNS} == {"string"}
 
 
+def test_distinct_rows_compare_keys_of_texts(spark, made_up_tables, monkeypatch):
+    seen = types_seen(monkeypatch, "distinct_rows")
+    got = indicators.distinct_indicator_rows(spark, made_up_tables).collect()
+    assert seen == [{"binary"}] and len(got) == len(set(got))
+    assert set(got) == set(indicators.indicator_rows(spark, made_up_tables).collect())
+
 
 def test_the_copy_kept_has_the_smallest_text(spark, made_up_tables, monkeypatch):
     seen = types_seen(monkeypatch, "resolve_duplicates")
