@@ -9,6 +9,7 @@ import pytest
 from sparkscrub.operators.resolve import resolve_duplicates
 from sparkscrub.plans import indicators
 from sparkscrub.schemas import INDICATOR_ROWS, K6, STOP_WORDS
+from sparkscrub.streaming.indicators import start_indicator_stream
 
 
 @pytest.fixture
@@ -56,3 +57,10 @@ def test_the_copy_kept_has_the_smallest_text(spark, made_up_tables, monkeypatch)
         indicators.indicator_rows(spark, made_up_tables), K6, "value", exact="keep_one", order=["source", "methods", "reported_at"]
     )
     assert seen == [{"bigint"}] and sorted(map(str, got)) == sorted(map(str, plain.collect()))
+
+
+def test_stream_stores_each_text_once(spark, made_up_tables):
+    work = f"{made_up_tables}/work"
+    start_indicator_stream(spark, made_up_tables, ["the"], work, f"{made_up_tables}/checkpoint", buckets=2).awaitTermination()
+    assert {dict(spark.read.parquet(f"{work}/raw").dtypes)[c] for c in indicators.TEXT_COLUMNS} == {"binary"}
+    assert sorted(r["text"] for r in spark.read.parquet(f"{work}/texts").collect()) == ["rates", "table"]
