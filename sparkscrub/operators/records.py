@@ -1,14 +1,14 @@
-"""Imputation followed by duplicate resolution, decided on distinct key-value pairs.
+"""Imputation followed by duplicate resolution, in one go.
 
-Both steps depend only on the multiset of ``(record key, value)`` pairs:
-group medians, the pooled median, repeat counts, conflict counts and the
-pooled z-scores can all be computed from the pairs and their multiplicities.
-So the whole decision runs on that narrow table -- no free text, one partial
-aggregate to build it -- and the full rows are touched by a single join at
-the end, which keeps each surviving row and gives it its final value.  The
-pair table is written to the shared folder twice (as counted, and with its
-filled values), which cuts the lineage the later decisions would otherwise
-recompute.
+Most record keys are reported once.  Their rows have neither repeats nor
+conflicts, so one aggregate per key both finds them and carries them whole.
+Only the rows of the other keys are looked at again: all decisions about them
+depend on the distinct ``(record key, value)`` pairs and their counts.  A pair
+that stands for a single row carries that row's other columns along, so the
+full rows are never joined to the decisions.
+
+Likewise only groups with a missing value need a median, and only missing
+values are joined to it.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from sparkscrub.config import materialize
 from sparkscrub.functions.columns import all_not_null, col, scalar_values
 from sparkscrub.operators.quantiles import exact_quantiles, pooled_median
-from sparkscrub.operators.relational import join_null_safe
+from sparkscrub.operators.relational import join_few, join_null_safe
+from sparkscrub.operators.text_keys import split_keys, whole_keys
 
 
 def impute_then_resolve(
@@ -31,75 +32,70 @@ def impute_then_resolve(
     value: str,
     stat: str = "median",
     max_z: float = 1.0,
+    text_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Same rows as ``resolve_duplicates(impute(df, value, group_keys, stat), record_keys, value)``.
 
     ``group_keys`` must be a subset of ``record_keys`` (the imputation group
-    is coarser than the record key), so every pair belongs to one group.
+    is coarser than the record key), so every pair belongs to one group.  The
+    other columns need an order.  ``text_keys`` names those that hold keys of
+    texts (``with_text_keys``); they are carried as numbers, which need no sorting.
     """
     rk, gk = list(record_keys), list(group_keys)
     if not set(gk) <= set(rk):
         raise ValueError("group_keys must be a subset of record_keys")
-    v, m = col(value), F.col("__m")
-    # The narrow pair table feeds every later decision; it is written once so
-    # the raw rows are scanned for it a single time.
-    pairs = materialize(
-        df.groupBy(*[col(c) for c in rk], v.alias("__v")).agg(F.count(F.lit(1)).alias("__m")),
-        "record-pairs",
-    )
-    pv = F.col("__v")
+    columns = [col(c) for c in df.columns]
+    df = split_keys(df, text_keys)
+    v, m, fill = col(value), F.col("__m"), F.col("__fill")
+    by_record = [col(c) for c in rk]
+    others = [c for c in df.columns if c not in (*rk, value)]
+    # Of a single row, the largest value of each column is that row's own.
+    carried = [F.max(col(c)).alias(c) for c in others]
 
-    # Imputation: group statistics weighted by how often each value occurs.
-    grouped = pairs.where(all_not_null(gk))
+    records = materialize(df.groupBy(*by_record).agg(F.count("*").alias("__m"), F.max(v).alias(value), *carried), "records")
+    once = records.where(m == 1)
+    repeated = join_few(df, records.where(m > 1).select(*by_record), rk)
+    repeated = materialize(repeated.groupBy(*by_record, v).agg(F.count("*").alias("__m"), *carried), "repeated-records")
+
+    # Imputation: statistics of the groups with missing values, weighted by how often each value occurs.
+    pairs = once.select(*by_record, v, m).unionByName(repeated.select(*by_record, v, m))
+    lacking = pairs.where(all_not_null(gk) & v.isNull()).select(*[col(c) for c in gk]).distinct()
+    lacking = materialize(lacking.withColumn("__group", F.monotonically_increasing_id()), "groups-with-gaps")
+    reported = materialize(join_few(pairs, lacking, gk).select("__group", v.alias("__v"), "__m"), "values-of-groups-with-gaps")
+    pv = F.col("__v")
     if stat == "median":
-        stats = exact_quantiles(grouped, gk, "__v", [0.5], "__m").select(
-            *[col(c) for c in gk],
-            F.col("quantiles")[0].alias("__fill"),
-            F.col("n").alias("__nn"),
-            F.col("missing").alias("__nnull"),
+        stats = exact_quantiles(reported, ["__group"], "__v", [0.5], "__m").select(
+            "__group", F.col("quantiles")[0].alias("__fill"), F.col("missing").alias("__missing")
         )
     else:
-        observed = F.sum(F.when(pv.isNotNull(), m))
-        stats = grouped.groupBy(*[col(c) for c in gk]).agg(
-            F.try_divide(F.sum(pv * m), observed).alias("__fill"),
-            F.coalesce(observed, F.lit(0)).alias("__nn"),
-            F.coalesce(F.sum(F.when(pv.isNull(), m)), F.lit(0)).alias("__nnull"),
+        stats = reported.groupBy("__group").agg(
+            F.try_divide(F.sum(pv * m), F.sum(F.when(pv.isNotNull(), m))).alias("__fill"),
+            F.sum(F.when(pv.isNull(), m)).alias("__missing"),
         )
-    # Written once more with the group's fill: the pooled median needs it before the rest can go on.
-    with_fill = materialize(join_null_safe(pairs, stats, gk, "left"), "record-pairs-filled")
-    in_pool = (F.col("__nnull") > 0) & (F.col("__nn") > 0)
-    pool = with_fill.where(in_pool).select(
-        F.coalesce(pv, F.col("__fill")).alias("__pv"), m.alias("__pw")
-    )
+    stats = materialize(stats.where(fill.isNotNull()), "group-fills")
+    pool = reported.where(pv.isNotNull()).select("__v", "__m").union(stats.select("__fill", "__missing"))
     if stat == "median":
-        pool_value = pooled_median(pool, "__pv", "__pw")
+        pool_value = pooled_median(pool, "__v", "__m")
     else:
-        pooled = pool.agg(F.try_divide(F.sum(F.col("__pv") * F.col("__pw")), F.sum("__pw")).alias("p"))
-        pool_value = scalar_values(pooled)["p"]
-    filled = with_fill.select(*[col(c) for c in rk], "__v", "__m", F.coalesce(pv, F.col("__fill"), pool_value).alias("__f"))
+        pool_value = scalar_values(pool.agg(F.try_divide(F.sum(pv * m), F.sum("__m")).alias("p")))["p"]
+    fills = lacking.join(stats, "__group").select(*[col(c) for c in gk], "__fill")
+
+    def filled(rows: DataFrame) -> DataFrame:
+        gaps = join_null_safe(rows.where(v.isNull()), fills, gk, "left").withColumn(value, F.coalesce(fill, pool_value))
+        return rows.where(v.isNotNull()).unionByName(gaps.drop("__fill"))
 
-    # Resolution over the filled values.
-    counted = filled.groupBy(*[col(c) for c in rk], "__f").agg(F.sum("__m").alias("__c"))
-    single = counted.where(F.col("__c") == 1).drop("__c")
-    key_n = single.groupBy(*[col(c) for c in rk]).agg(F.count(F.lit(1)).alias("__kn"))
-    conflicting = join_null_safe(single, key_n.where(F.col("__kn") > 1).drop("__kn"), rk, "left_semi")
-    f = F.col("__f")
-    st = scalar_values(conflicting.agg(F.avg(f).alias("m"), F.stddev_pop(f).alias("s")))
-    z = F.try_divide(f - st["m"], F.nullif(st["s"], F.lit(0.0)))
+    # Resolution of the repeated keys over the filled values.
+    counted = filled(repeated).groupBy(*by_record, v).agg(F.sum("__m").alias("__m"), *carried)
+    single = materialize(counted.where(m == 1).drop("__m"), "single-reports")
+    key_n = single.groupBy(*by_record).agg(F.count("*").alias("__kn")).where("__kn > 1").drop("__kn")
+    conflicting = join_null_safe(single.select(*by_record, v), key_n, rk, "left_semi")
+    st = scalar_values(conflicting.agg(F.avg(v).alias("m"), F.stddev_pop(v).alias("s")))
+    z = F.try_divide(v - st["m"], F.nullif(st["s"], F.lit(0.0)))
     averaged = (
-        conflicting.where(all_not_null(rk) & (F.abs(z) < F.lit(max_z * (1 - 1e-9))))
-        .groupBy(*[col(c) for c in rk])
-        .agg(F.avg(f).alias(value))
+        conflicting.where(all_not_null(rk) & (F.abs(z) < F.lit(max_z * (1 - 1e-9)))).groupBy(*by_record).agg(F.avg(v).alias(value))
     )
-    keep = join_null_safe(single, averaged.select(*[col(c) for c in rk]), rk, "left_anti")
-    # Each kept pair stands for exactly one original row: map it back to that
-    # row's original value, which is the join key into the full rows.
-    decisions = join_null_safe(filled, keep, rk + ["__f"], "left_semi").select(
-        *[col(c) for c in rk], F.col("__v").alias(value), "__f"
-    )
-    kept_rows = join_null_safe(df, decisions, rk + [value], "inner").withColumn(value, F.col("__f")).drop("__f")
+    keep = join_null_safe(single, averaged.select(*by_record), rk, "left_anti")
     types = {fld.name: fld.dataType for fld in df.schema.fields}
-    new_rows = averaged.select(
-        *[col(c) if c in rk + [value] else F.lit(None).cast(types[c]).alias(c) for c in df.columns]
-    )
-    return kept_rows.select(*[col(c) for c in df.columns]).unionByName(new_rows)
+    new_rows = averaged.select(*[F.lit(None).cast(types[c]).alias(c) if c in others else col(c) for c in df.columns])
+    resolved = filled(once).drop("__m").unionByName(keep).unionByName(new_rows)
+    return whole_keys(resolved, text_keys).select(*columns)
