@@ -18,6 +18,7 @@ from sparkscrub.llm.jaccard_join import link_documents
 from sparkscrub.llm.language_id import UNKNOWN, fit_language_model, identify_languages
 from sparkscrub.llm.line_dedup import drop_repeated_lines
 from sparkscrub.llm.packing import pack_documents, tokenizer_definition
+from sparkscrub.operators.relational import drop_few, join_few
 from sparkscrub.sources.tables import table_path
 
 
@@ -37,16 +38,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, table_dir: str)
 
     Rows with the same id and text are copies, of which one stays; rows that
     share an id but not the text are documents of their own, and so are rows
-    without an id.  What has to go is written first: it is narrow and mostly
-    small enough to broadcast, so the documents stay where they are.
+    without an id.  What has to go is written first: it is narrow, and all
+    other documents stay where they are.
     """
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))
     groups = link_documents(docs.select(key.alias("doc_id"), "text"))
     linked = materialize(groups.where("id != component").select("id").distinct(), "near-duplicates")
     repeated = materialize(groups.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1").select("id"), "repeated-rows")
-    kept = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("id")).join(linked, "id", "left_anti")
-    copies = kept.join(repeated, "id", "left_semi").dropDuplicates(["id"])
-    return kept.join(repeated, "id", "left_anti").unionByName(copies).select("doc.*")
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("id"))
+    copies = join_few(keyed, repeated.join(linked, "id", "left_anti"), ["id"]).dropDuplicates(["id"])
+    return drop_few(keyed, linked.union(repeated), ["id"]).unionByName(copies).select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, table_dir: str
     benchmark = spark.read.parquet(table_path(table_dir, "benchmark"))
     found = find_passages(docs.select(key, "text"), benchmark, id_col="key").select(F.col("doc_id").alias("key"))
     found = materialize(found.distinct(), "benchmark-hits")
-    return docs.select(F.struct(*docs.columns).alias("doc"), key).join(found, "key", "left_anti").select("doc.*")
+    return drop_few(docs.select(F.struct(*docs.columns).alias("doc"), key), found, ["key"]).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -18,12 +18,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkscrub.config import CREATED, materialize, remove_intermediate
 from sparkscrub.functions.columns import col
 from sparkscrub.llm.features import MIX, mixed
+from sparkscrub.operators.relational import drop_few, keep_probable
 from sparkscrub.sources.tables import table_path
 
 SHINGLE = 5
@@ -144,26 +145,12 @@ def can_link(a: Column, b: Column, percent: int) -> Column:
     return alike_in_size(a, b, percent) & ((100 + percent) * least >= percent * (a["n"] + b["n"]))
 
 
-def texts_of(docs: DataFrame, asked: DataFrame) -> DataFrame:
-    """The documents whose id is in ``asked``, shuffling few of the others' texts.
-
-    Each asked id sets one bit in a map of 2**26 bits.  The map has at most
-    2**20 rows of 64 bits, so it is broadcast whatever the size of the tables;
-    only documents whose bit is set go on to the join with the ids themselves.
-    """
-    word = F.shiftrightunsigned(F.xxhash64("id"), 44).alias("word")
-    bit = F.expr("shiftleft(1L, cast(xxhash64(id) & 63 as int))")
-    bits = asked.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    maybe = docs.select("*", word).join(F.broadcast(bits), "word").where(F.col("bits").bitwiseAND(bit) != 0)
-    # An inner join, as the optimiser would move a semi-join below the look-up; the asked ids are distinct.
-    return maybe.select(docs.columns).join(asked, "id")
-
-
 def linked(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of document ids whose shingle sets are similar enough, compared in full."""
     began = len(CREATED)
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = materialize(shingle_table(texts_of(docs, asked)), "shingle-sets")
+    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
+    # The few documents too many find no pair below.
+    sets = materialize(shingle_table(keep_probable(docs, asked, ["id"])), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
     )
@@ -209,14 +196,17 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     texts = docs.select(col(id_col).alias("id"), col(text).alias("text"))
     known = texts.where("id is not null")
     sketches = materialize(sketch(texts, frequent_shingles(known), percent), "sketches")
-    sets = sketches.where("n > 0 and id is not null").groupBy("set").agg(F.min("id").alias("node"))
-    sets = materialize(sets, "shingle-set-groups")
-    points = sketches.where("n > 0").join(sets, (sketches["set"] == sets["set"]) & (F.col("id") == F.col("node")), "left_semi")
-    points = points.select("id", "n", "counts", "common", "first")
+    members = materialize(sketches.select("id", "n", "set"), "members")
+    worded = "n > 0 and id is not null"
+    sets = materialize(members.where(worded).groupBy("set").agg(F.min("id").alias("node")), "shingle-set-groups")
+    # One document stands for all with the same set; the long sketches of the others are dropped.
+    copies = materialize(members.where(worded).join(sets, "set").where("id != node").select("set", "id"), "copies")
+    points = materialize(drop_few(sketches.where(worded), copies, ["set", "id"]).drop("set"), "points")
+    remove_intermediate(docs.sparkSession, began, keep=["members", "shingle-set-groups", "points"])
     tokens = points.select("id", F.explode("first").alias("token"))
     # Most shingles occur once; only the others are worth carrying further.
-    repeated = tokens.groupBy("token").count().where("count > 1").select("token")
-    meetings = materialize(tokens.join(repeated, "token"), "meetings")
+    repeated = F.count("*").over(Window.partitionBy("token"))
+    meetings = materialize(tokens.withColumn("rows", repeated).where("rows > 1").drop("rows"), "meetings")
 
     # The document with most of its text in common with others is its group's centre; most link to it.
     rated = meetings.join(points.select("id", (F.col("common") / F.col("n")).alias("common")), "id")
@@ -260,22 +250,22 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     )
     # Long texts that share one passage meet in a few shingles, and linked ones in many.
     box_pairs = materialize(box_pairs.groupBy("box", "other", "more").count().where("count > more"), "box-pairs")
-    box_pairs = (
-        box_pairs.join(boxes.withColumnRenamed("bounds", "l"), "box")
-        .join(boxes.select(F.col("box").alias("other"), F.col("bounds").alias("r")), "other")
-        .where(can_link(F.col("l"), F.col("r"), percent))
-        .select("box", "other")
+    low = keep_probable(boxes, box_pairs, ["box"]).withColumnRenamed("bounds", "l")
+    high = keep_probable(boxes.select(F.col("box").alias("other"), F.col("bounds").alias("r")), box_pairs, ["other"])
+    near_boxes = box_pairs.join(low, "box").join(high, "other").where(can_link(F.col("l"), F.col("r"), percent))
+    near_boxes = materialize(near_boxes.select("box", "other"), "near-boxes")
+    inner = keep_probable(boxed.select("box", F.col("id").alias("a"), F.col("point").alias("p")), near_boxes, ["box"])
+    outer = keep_probable(
+        boxed.select(F.col("box").alias("other"), F.col("id").alias("b"), F.col("point").alias("q")), near_boxes, ["other"]
     )
-    inner = boxed.select("box", F.col("id").alias("a"), F.col("point").alias("p"))
-    outer = boxed.select(F.col("box").alias("other"), F.col("id").alias("b"), F.col("point").alias("q"))
-    rest = box_pairs.join(inner, "box").join(outer, "other").where(can_link(F.col("p"), F.col("q"), percent))
+    rest = near_boxes.join(inner, "box").join(outer, "other").where(can_link(F.col("p"), F.col("q"), percent))
     more = linked(materialize(rest.select("a", "b"), "candidates"), known, percent)
     final = connected(links.unionByName(more))
 
     nodes = sets.join(final.withColumnRenamed("id", "node"), "node", "left").select(
         "set", F.coalesce("component", "node").alias("component")
     )
-    groups = sketches.select("id", F.col("n").alias("n_shingles"), "set").join(nodes, "set", "left").select(
+    groups = members.select("id", F.col("n").alias("n_shingles"), "set").join(nodes, "set", "left").select(
         "id", "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component")
     )
     groups = materialize(groups, "near-duplicate-groups")

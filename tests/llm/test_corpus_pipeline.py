@@ -46,3 +46,29 @@ def test_rows_with_one_id_and_two_texts_both_stay(spark, small_dir):
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted({rows[0], rows[1], rows[4], rows[5]}, key=str)
     assert kept.columns == docs.columns
     assert keep_one_of_each_group(spark, docs.limit(0), small_dir).count() == 0
+
+
+def test_documents_that_stay_are_not_shuffled(spark, small_dir):
+    # Made-up texts: ten near copies among 200 that have nothing in common.
+    rng = random.Random(5)
+    texts = [" ".join("".join(rng.choices(LETTERS, k=6)) for _ in range(60)) for _ in range(200)]
+    texts += [texts[0] + f" end{i}" for i in range(10)]
+    docs = materialize(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "documents")
+    kept = keep_one_of_each_group(spark, docs, small_dir)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(200))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+    def shuffled(node):
+        """Rows with a text that the shuffles below ``node`` moved."""
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return shuffled(node.executedPlan())
+        if not node.nodeName().endswith("QueryStage"):
+            return sum(shuffled(node.children().apply(i)) for i in range(node.children().size()))
+        moved = node.nodeName() == "ShuffleQueryStage" and "doc" in node.output().mkString()
+        return shuffled(node.plan()) + (node.getRuntimeStatistics().rowCount().get() if moved else 0)
+
+    assert shuffled(kept._jdf.queryExecution().executedPlan()) <= 20

@@ -13,7 +13,7 @@ from sparkscrub.operators.duplicates import drop_all_duplicates, duplicate_rows,
 from sparkscrub.operators.impute import fill_report, impute
 from sparkscrub.operators.knn import knn_scores
 from sparkscrub.operators.outliers import drop_knn_outliers, drop_z_outliers, keep_z_inliers
-from sparkscrub.operators.relational import anti_join, drop_incomplete, exclude_values, keep_groups
+from sparkscrub.operators.relational import anti_join, drop_few, drop_incomplete, exclude_values, keep_groups
 from sparkscrub.operators.repair import nullify, repair_negatives, repair_report
 from sparkscrub.operators.reshape import to_long, to_wide
 from sparkscrub.operators.resolve import resolve_duplicates
@@ -343,3 +343,12 @@ def test_repeated_texts_do_not_move_the_rows(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     nan = clean_text(df, ["source"], ["the"], null_as="nan", distinct=True)
     assert {r["source"] for r in nan.where("id % 3 = 0").collect()} == {"nan"}
+
+
+def test_drop_few_equals_the_anti_join(spark):
+    left = spark.createDataFrame([(i % 40 or None, f"t{i % 7}", i) for i in range(200)], "a int, b string, c int")
+    right = spark.createDataFrame([(None, "t0"), (3, "t3"), (3, "t3"), (5, None), (99, "t1")], "a int, b string")
+    for gone in (right, right.limit(0)):
+        got, want = drop_few(left, gone, ["a", "b"]), anti_join(left, gone, ["a", "b"])
+        assert got.columns == left.columns
+        assert sorted(r["c"] for r in got.collect()) == sorted(r["c"] for r in want.collect())
